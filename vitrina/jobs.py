@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.plans import sales
 from vitrina.plans import warehouse as wh
 from vitrina.sources.tables import read_store_orders
 
@@ -52,6 +53,8 @@ def ensure_warehouse(spark: SparkSession, source_dir: str) -> str:
     loc = warehouse_location(spark, db)
     wh.create_warehouse(spark, db, loc)
     if spark.table(f"`{db}`.`{wh.FACT_TABLE}`").limit(1).count() == 0:
+        wh.drop_warehouse(spark, db)
+        wh.drop_quarantine(spark, db)
         wh.load_warehouse(spark, _orders(spark, source_dir), db, loc)
     return db
 
@@ -124,6 +127,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     loc = warehouse_location(spark, db)
     wh.create_warehouse(spark, db, loc)
     wh.drop_warehouse(spark, db)
+    wh.drop_quarantine(spark, db)
     wh.load_warehouse(spark, _orders(spark, source_dir), db, loc)
     return spark.table(f"`{db}`.`{wh.FACT_TABLE}`")
 
@@ -149,3 +153,96 @@ def star_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star join computed straight from the export rows, without storing the star."""
     dims, fact, _, _ = _star_parts(spark, source_dir)
     return wh.star_join(fact, dims)
+
+
+# --------------------------------------------------------------------------- sales analysis
+
+def _star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star rows for the analyses: read through the star join of the stored tables."""
+    return star_join(spark, source_dir)
+
+
+def basic_order_stats(spark, source_dir):
+    return sales.basic_order_stats(_star(spark, source_dir))
+
+
+def sales_by_category(spark, source_dir):
+    return sales.sales_by_category(_star(spark, source_dir))
+
+
+def sales_by_region(spark, source_dir):
+    return sales.sales_by_region(_star(spark, source_dir))
+
+
+def sales_by_payment_method(spark, source_dir):
+    return sales.sales_by_payment_method(_star(spark, source_dir))
+
+
+def monthly_sales(spark, source_dir):
+    return sales.monthly_sales(_star(spark, source_dir))
+
+
+def monthly_sales_by_category(spark, source_dir):
+    return sales.monthly_sales_by_category(_star(spark, source_dir))
+
+
+def units_by_product(spark, source_dir):
+    return sales.units_by_product(_star(spark, source_dir))
+
+
+def avg_order_by_gender(spark, source_dir):
+    return sales.avg_order_by_gender(_star(spark, source_dir))
+
+
+def order_correlation(spark, source_dir):
+    return sales.order_correlation(_star(spark, source_dir))
+
+
+def age_total_scatter(spark, source_dir):
+    return sales.age_total_scatter(_star(spark, source_dir))
+
+
+def order_total_box_by_gender(spark, source_dir):
+    return sales.order_total_box_by_gender(_star(spark, source_dir))
+
+
+def order_total_outliers_by_gender(spark, source_dir):
+    return sales.order_total_outliers_by_gender(_star(spark, source_dir))
+
+
+def order_total_histogram(spark, source_dir):
+    return sales.order_total_histogram(_star(spark, source_dir))
+
+
+def approx_order_total_quartiles(spark, source_dir):
+    return sales.approx_order_total_quartiles(_star(spark, source_dir))
+
+
+def top_products(spark, source_dir):
+    return sales.top_products(_star(spark, source_dir))
+
+
+def top_category(spark, source_dir):
+    return sales.top_category(_star(spark, source_dir))
+
+
+def top_region(spark, source_dir):
+    return sales.top_region(_star(spark, source_dir))
+
+
+def top_gender_by_avg_order(spark, source_dir):
+    return sales.top_gender_by_avg_order(_star(spark, source_dir))
+
+
+def best_worst_month(spark, source_dir):
+    return sales.best_worst_month(_star(spark, source_dir))
+
+
+def sales_insights(spark, source_dir):
+    return sales.sales_insights(_star(spark, source_dir))
+
+
+def sales_analysis_report(spark, source_dir):
+    """Write the analysis tables into ``<warehouse>_report`` and return the findings."""
+    db = warehouse_database(spark, source_dir) + "_report"
+    return sales.sales_analysis_report(_star(spark, source_dir), db, warehouse_location(spark, db))

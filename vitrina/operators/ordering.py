@@ -5,6 +5,11 @@ range-partitioned on the ordering, each range bucket numbers its own rows, a tin
 table of per-bucket totals is prefix-summed, and every row adds its bucket's offset.
 Every step is a shuffle or a partition-local window, so the work spreads over the
 cluster; the only unpartitioned step runs over one row per bucket.
+
+Range bounds come from sampling the input, and an aggregate's output has no fixed row
+order, so two evaluations could bucket a row differently. The bucketed rows are
+therefore checkpointed once (into the cluster's checkpoint folder) and both the
+per-row numbering and the per-bucket totals read that copy.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.session import default_buckets
+from vitrina.session import cut_lineage, default_buckets
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -38,9 +43,9 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
     order_cols = _as_cols(order_by)
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
 
-    ranged = (df.withColumn("_w", w)
-              .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
-              .withColumn("_bucket", F.spark_partition_id()))
+    ranged = cut_lineage(df.withColumn("_w", w)
+                         .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
+                         .withColumn("_bucket", F.spark_partition_id()))
     local = (Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
              .rowsBetween(_UNBOUNDED, Window.currentRow))
     ranged = ranged.withColumn("_local", F.sum("_w").over(local))

@@ -377,6 +377,13 @@ def drop_warehouse(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(existed, "table_name STRING, existed BOOLEAN")
 
 
+def drop_quarantine(spark: SparkSession, database: str) -> None:
+    """Drop the quarantine kept beside ``database``, when present."""
+    side = quarantine_database(database)
+    if spark.catalog.databaseExists(side):
+        spark.sql(f"DROP TABLE IF EXISTS {_qualified(side, QUARANTINE_TABLE)}")
+
+
 def read_star(spark: SparkSession, database: str) -> tuple[dict[str, DataFrame], DataFrame]:
     dims = {t: spark.table(_qualified(database, t)) for t in DIMENSION_TABLES}
     return dims, spark.table(_qualified(database, FACT_TABLE))
