@@ -13,7 +13,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.plans import sales
+from vitrina.plans import sales, wine
+from vitrina.sources.csv import csv_scan_delimited
+from vitrina.sources.tables import WINE_COLUMNS, WINE_FILE_HEADERS, WINE_SCHEMA, read_wine_samples
 from vitrina.plans import warehouse as wh
 from vitrina.sources.tables import read_store_orders
 
@@ -246,3 +248,56 @@ def sales_analysis_report(spark, source_dir):
     """Write the analysis tables into ``<warehouse>_report`` and return the findings."""
     db = warehouse_database(spark, source_dir) + "_report"
     return sales.sales_analysis_report(_star(spark, source_dir), db, warehouse_location(spark, db))
+
+
+# --------------------------------------------------------------------------- wine profiling
+
+def _distinct_wine(spark, source_dir):
+    return wine.distinct_samples(read_wine_samples(spark, source_dir))
+
+
+def distinct_wine_samples(spark, source_dir):
+    return _distinct_wine(spark, source_dir)
+
+
+def wine_describe(spark, source_dir):
+    return wine.describe(_distinct_wine(spark, source_dir))
+
+
+def wine_correlation(spark, source_dir):
+    return wine.correlation(_distinct_wine(spark, source_dir))
+
+
+def wine_histograms(spark, source_dir):
+    return wine.histograms(_distinct_wine(spark, source_dir))
+
+
+def wine_density_curves(spark, source_dir):
+    return wine.density_curves(_distinct_wine(spark, source_dir))
+
+
+def wine_box_stats(spark, source_dir):
+    return wine.box_stats(_distinct_wine(spark, source_dir))
+
+
+def wine_box_outliers(spark, source_dir):
+    return wine.box_outliers(_distinct_wine(spark, source_dir))
+
+
+def alcohol_quality_scatter(spark, source_dir):
+    return wine.alcohol_quality_scatter(_distinct_wine(spark, source_dir))
+
+
+def approx_wine_quartiles(spark, source_dir):
+    return wine.approx_quartiles(_distinct_wine(spark, source_dir))
+
+
+def profile_database(source_dir: str) -> str:
+    tail = source_dir.rstrip("/").rsplit("/", 1)[-1]
+    return "perfil_" + re.sub(r"[^0-9a-zA-Z]+", "_", tail).strip("_").lower()
+
+
+def wine_profile_from_file(spark: SparkSession, csv_path: str, database: str) -> DataFrame:
+    """The profiling job over the lab's semicolon file (header names with spaces)."""
+    samples = csv_scan_delimited(spark, csv_path, WINE_FILE_HEADERS, WINE_COLUMNS, WINE_SCHEMA)
+    return wine.wine_profile(samples, database, warehouse_location(spark, database))
