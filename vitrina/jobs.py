@@ -13,9 +13,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.plans import sales, wine
-from vitrina.sources.csv import csv_scan_delimited
-from vitrina.sources.tables import WINE_COLUMNS, WINE_FILE_HEADERS, WINE_SCHEMA, read_wine_samples
+from vitrina.plans import erp, sales, wine
+from vitrina.session import fresh_checkpoint_path
+from vitrina.sources.csv import csv_scan_delimited, csv_scan_text, read_csv_with_bom, write_csv_with_bom
+from vitrina.sources.tables import (PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS,
+                                    WINE_SCHEMA, read_table, read_wine_samples)
 from vitrina.plans import warehouse as wh
 from vitrina.sources.tables import read_store_orders
 
@@ -301,3 +303,110 @@ def wine_profile_from_file(spark: SparkSession, csv_path: str, database: str) ->
     """The profiling job over the lab's semicolon file (header names with spaces)."""
     samples = csv_scan_delimited(spark, csv_path, WINE_FILE_HEADERS, WINE_COLUMNS, WINE_SCHEMA)
     return wine.wine_profile(samples, database, warehouse_location(spark, database))
+
+
+# --------------------------------------------------------------------------- ERP imports
+
+def _import(spark, source_dir, flow):
+    feed_name = "purchase_feed" if flow is erp.PURCHASES else "sales_feed"
+    return erp.import_rows(read_table(spark, source_dir, feed_name), read_table(spark, source_dir, "partners"),
+                           read_table(spark, source_dir, "product_catalog"), flow)
+
+
+def vendor_upsert(spark, source_dir):
+    return _import(spark, source_dir, erp.PURCHASES).partners
+
+
+def customer_upsert(spark, source_dir):
+    return _import(spark, source_dir, erp.SALES).partners
+
+
+def resolve_purchase_products(spark, source_dir):
+    return _import(spark, source_dir, erp.PURCHASES).resolved
+
+
+def rejected_purchase_rows(spark, source_dir):
+    return _import(spark, source_dir, erp.PURCHASES).rejected
+
+
+def rejected_sales_rows(spark, source_dir):
+    return _import(spark, source_dir, erp.SALES).rejected
+
+
+def purchase_orders(spark, source_dir):
+    return _import(spark, source_dir, erp.PURCHASES).orders
+
+
+def sales_orders(spark, source_dir):
+    return _import(spark, source_dir, erp.SALES).orders
+
+
+def purchase_order_lines(spark, source_dir):
+    return erp.purchase_order_lines(_import(spark, source_dir, erp.PURCHASES))
+
+
+def sales_order_lines(spark, source_dir):
+    return erp.sales_order_lines(_import(spark, source_dir, erp.SALES))
+
+
+def goods_receipts(spark, source_dir):
+    return erp.goods_receipts(_import(spark, source_dir, erp.PURCHASES))
+
+
+def vendor_bills(spark, source_dir):
+    return erp.vendor_bills(_import(spark, source_dir, erp.PURCHASES))
+
+
+def purchase_import_status(spark, source_dir):
+    return _import(spark, source_dir, erp.PURCHASES).status
+
+
+def sales_import_status(spark, source_dir):
+    return _import(spark, source_dir, erp.SALES).status
+
+
+def vendor_spend(spark, source_dir):
+    result = _import(spark, source_dir, erp.PURCHASES)
+    return erp.vendor_spend(erp.vendor_bills(result), result.partners)
+
+
+def received_units_by_product(spark, source_dir):
+    result = _import(spark, source_dir, erp.PURCHASES)
+    return erp.received_units_by_product(erp.goods_receipts(result),
+                                         read_table(spark, source_dir, "product_catalog"))
+
+
+def product_margin(spark, source_dir):
+    bought = erp.purchase_order_lines(_import(spark, source_dir, erp.PURCHASES))
+    sold = erp.sales_order_lines(_import(spark, source_dir, erp.SALES))
+    return erp.product_margin(bought, sold)
+
+
+def erp_database(source_dir: str) -> str:
+    tail = source_dir.rstrip("/").rsplit("/", 1)[-1]
+    return "erp_" + re.sub(r"[^0-9a-zA-Z]+", "_", tail).strip("_").lower()
+
+
+def import_feed_file(spark: SparkSession, feed_csv: str, source_dir: str, purchases: bool) -> DataFrame:
+    """Import a feed CSV (text with a header) against the ERP snapshot in ``source_dir``."""
+    flow = erp.PURCHASES if purchases else erp.SALES
+    schema = PURCHASE_FEED_SCHEMA if purchases else SALES_FEED_SCHEMA
+    columns = [c.split()[0] for c in schema.split(", ")]
+    text = csv_scan_text(spark, feed_csv, columns)
+    feed = text.withColumn("line_no", F.col("line_no").cast("long"))
+    db = erp_database(source_dir)
+    return erp.run_import(spark, feed, read_table(spark, source_dir, "partners"),
+                          read_table(spark, source_dir, "product_catalog"), flow, db,
+                          warehouse_location(spark, db))
+
+
+def purchase_feed_csv_roundtrip_at(spark: SparkSession, source_dir: str, csv_dir: str) -> DataFrame:
+    """Write the purchase feed as a BOM-prefixed CSV under ``csv_dir`` and read it back."""
+    feed = read_table(spark, source_dir, "purchase_feed")
+    write_csv_with_bom(feed, csv_dir)
+    return read_csv_with_bom(spark, csv_dir, PURCHASE_FEED_SCHEMA)
+
+
+def purchase_feed_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Round trip into a fresh folder under the session's checkpoint folder."""
+    return purchase_feed_csv_roundtrip_at(spark, source_dir, fresh_checkpoint_path(spark, "purchase_feed_csv"))
