@@ -78,7 +78,7 @@ def order_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, quarantine, _ = _star_parts(spark, source_dir)
+    _, quarantine = wh.classify(wh.clean_store_orders(_orders(spark, source_dir)))
     return quarantine.select("source_file", "line_no", "order_id", "purchase_date", "reason")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.dates import date_parts, parse_day_first, weekday_name
 from vitrina.operators.ordering import dense_ids_by_first_seen, distinct_keep_first, keep_first
+from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS
 
 ORD = ["source_file", "line_no"]
@@ -242,6 +243,8 @@ def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrem
         # ``seen`` holds filled values; compare filled to filled.
         clean = clean.join(seen, cond, "left_anti")
     loaded, quarantine = classify(clean, state.fact_ids)
+    # Five dimensions and the fact all read the loaded rows: materialise them once.
+    loaded = cut_lineage(loaded)
     new_dims = {name: build(loaded, state.dims.get(name)) for name, build in _DIM_BUILDERS.items()}
     return StarIncrement(clean=clean, loaded=loaded, quarantine=quarantine, new_dims=new_dims)
 
@@ -411,8 +414,6 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
     Dimension keys already stored keep their ids; new keys continue after the highest id.
     Returns the stored fact rows of this load.
     """
-    from vitrina.session import cut_lineage
-
     create_warehouse(spark, database, location)
     dims_before, fact_before = read_star(spark, database)
     clean = cut_lineage(clean_store_orders(raw))
