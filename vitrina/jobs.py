@@ -410,3 +410,10 @@ def purchase_feed_csv_roundtrip_at(spark: SparkSession, source_dir: str, csv_dir
 def purchase_feed_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Round trip into a fresh folder under the session's checkpoint folder."""
     return purchase_feed_csv_roundtrip_at(spark, source_dir, fresh_checkpoint_path(spark, "purchase_feed_csv"))
+
+
+def fact_foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored fact rows whose dimension key has no parent row (empty for a sound load)."""
+    db = ensure_warehouse(spark, source_dir)
+    dims, fact = wh.read_star(spark, db)
+    return wh.foreign_key_violations(fact, dims)

@@ -160,3 +160,16 @@ FROM dim_producto GROUP BY nombre_producto HAVING count(*) > 1
 """
 
 WAREHOUSE_LOAD_SQL = FACT_SALES_SQL
+
+FACT_FOREIGN_KEY_VIOLATIONS_SQL = STAR_CHAIN + """
+SELECT order_id, 'fecha_id' AS key, fecha_id AS value FROM facts_ventas
+WHERE fecha_id IS NOT NULL AND fecha_id NOT IN (SELECT fecha_id FROM dim_fecha)
+UNION ALL SELECT order_id, 'cliente_id', cliente_id FROM facts_ventas
+WHERE cliente_id IS NOT NULL AND cliente_id NOT IN (SELECT cliente_id FROM dim_cliente)
+UNION ALL SELECT order_id, 'producto_id', producto_id FROM facts_ventas
+WHERE producto_id IS NOT NULL AND producto_id NOT IN (SELECT producto_id FROM dim_producto)
+UNION ALL SELECT order_id, 'metodo_pago_id', metodo_pago_id FROM facts_ventas
+WHERE metodo_pago_id IS NOT NULL AND metodo_pago_id NOT IN (SELECT metodo_pago_id FROM dim_metodo_pago)
+UNION ALL SELECT order_id, 'region_envio_id', region_envio_id FROM facts_ventas
+WHERE region_envio_id IS NOT NULL AND region_envio_id NOT IN (SELECT region_envio_id FROM dim_region_envio)
+"""
