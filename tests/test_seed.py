@@ -1,0 +1,57 @@
+"""Seed tables: schema, ranges and invariants, and the same rows under any partitioning."""
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from vitrina.plans import seed
+
+
+def test_employees(spark):
+    df = seed.gen_employees(spark, 35)
+    rows = df.collect()
+    assert len(rows) == 35 and df.columns == ["Nombre", "Correo electrónico", "Teléfono", "Puesto de trabajo",
+                                              "Departamento"]
+    assert {r["Departamento"] for r in rows} <= set(seed.DEPARTMENTS)
+    assert {r["Puesto de trabajo"] for r in rows} <= set(seed.JOB_POSITIONS)
+    assert all("@" in r["Correo electrónico"] for r in rows)
+
+
+def test_products_and_purchases(spark):
+    products = seed.gen_products(spark, 500)
+    rows = products.collect()
+    assert len({r.Nombre for r in rows}) == 500
+    assert all(Decimal("50") <= r.Costo <= Decimal("800") for r in rows)
+    assert all(r.Costo * Decimal("1.2") - Decimal("0.01") <= r.Precio <= r.Costo * Decimal("1.5") + Decimal("0.01")
+               for r in rows)
+    assert {r.Nombre.split(" ", 1)[1] for r in rows} <= set(seed.DEVICES)
+    purchases = seed.gen_purchases(products)
+    p = purchases.collect()
+    assert len(p) == 500 and all(10 <= r.Cantidad <= 100 for r in p)
+    assert all(r["Precio Total"] == (r.Cantidad * r["Precio Unitario"]).quantize(Decimal("0.01")) for r in p)
+    assert all(dt.date(2024, 1, 1) <= dt.date.fromisoformat(r["Fecha Orden"]) <= dt.date(2024, 12, 31) for r in p)
+    more = seed.gen_reorders(purchases, 10)
+    assert more.count() == 510
+    assert more.join(purchases.select("Producto", "Proveedor"), ["Producto", "Proveedor"], "left_anti").count() == 0
+
+
+def test_sales_and_baskets(spark):
+    flat = seed.gen_products_flat_price(spark, 40)
+    assert "Tipo" not in flat.columns
+    assert all(Decimal("60") <= r.Precio <= Decimal("1200") for r in flat.collect())
+    sales = seed.gen_sales(spark, flat, 100)
+    s = sales.collect()
+    assert len(s) == 100 and all(1 <= r.Cantidad <= 10 for r in s)
+    baskets = seed.gen_baskets(spark, flat, 100)
+    per = baskets.groupBy("Cliente").agg(F.count("*").alias("n"), F.countDistinct("Producto").alias("d")).collect()
+    assert all(r.n == r.d and r.n in (1, 2) for r in per)
+    assert all(r.Cantidad == 1 and Decimal("100") <= r["Precio Unitario"] <= Decimal("1200") for r in baskets.collect())
+
+
+def test_same_rows_under_any_partitioning(spark):
+    a = seed.gen_products(spark, 300).repartition(1).collect()
+    b = seed.gen_products(spark, 300).repartition(17).collect()
+    assert sorted(a) == sorted(b)
+    assert sorted(seed.gen_employees(spark, 50, seed=7).collect()) == sorted(seed.gen_employees(spark, 50, seed=7).collect())
+    assert sorted(seed.gen_employees(spark, 50, seed=7).collect()) != sorted(seed.gen_employees(spark, 50, seed=8).collect())

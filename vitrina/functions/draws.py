@@ -1,0 +1,49 @@
+"""Seeded draws that depend only on (seed, row id, field name).
+
+A draw hashes its three inputs, so the same seed gives the same rows whatever the
+partitioning or the number of executors, unlike ``rand()`` which depends on the
+partition layout. The first 12 hex digits of an MD5 give a 48-bit integer.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SPAN = float(1 << 48)
+
+
+def draw_int(seed: int, row_id: Column, field: str) -> Column:
+    """A 48-bit integer drawn for one row and one field."""
+    key = F.concat_ws(":", F.lit(str(seed)), row_id.cast("string"), F.lit(field))
+    return F.conv(F.substring(F.md5(key), 1, 12), 16, 10).cast("long")
+
+
+def draw_unit(seed: int, row_id: Column, field: str) -> Column:
+    """Uniform in [0, 1)."""
+    return draw_int(seed, row_id, field).cast("double") / F.lit(_SPAN)
+
+
+def draw_between(seed: int, row_id: Column, field: str, low: int, high: int) -> Column:
+    """Integer in [low, high], both ends included."""
+    return (F.lit(low) + F.pmod(draw_int(seed, row_id, field), F.lit(high - low + 1))).cast("int")
+
+
+def draw_uniform(seed: int, row_id: Column, field: str, low: float, high: float) -> Column:
+    """Uniform in [low, high) as a double."""
+    return F.lit(low) + F.lit(high - low) * draw_unit(seed, row_id, field)
+
+
+def draw_choice(seed: int, row_id: Column, field: str, values: Sequence[str]) -> Column:
+    """One of ``values``, each equally likely."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.pmod(draw_int(seed, row_id, field), F.lit(len(values))) + 1).cast("int"))
+
+
+def draw_date(seed: int, row_id: Column, field: str, start: dt.date, end: dt.date) -> Column:
+    """A date in [start, end]."""
+    days = (end - start).days
+    return F.date_add(F.lit(start), F.pmod(draw_int(seed, row_id, field), F.lit(days + 1)).cast("int"))
