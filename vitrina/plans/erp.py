@@ -66,8 +66,8 @@ def upsert_partners(readable_rows: DataFrame, partners: DataFrame, flow: Flow) -
     names = (readable_rows.groupBy(F.col(flow.party).alias("name"))
              .agg(F.min("line_no").alias("line_no"))
              .join(partners.select("name"), "name", "left_anti"))
-    top = partners.agg(F.max("partner_id")).first()[0] or 0
-    created = number_rows(names, ["line_no"], "partner_id", start=int(top) + 1)
+    first_free = F.coalesce(partners.select(F.max("partner_id")).scalar(), F.lit(0)) + 1
+    created = number_rows(names, ["line_no"], "partner_id", start=first_free)
     created = created.select("partner_id", "name",
                              F.lit(flow.customer_rank).cast("int").alias("customer_rank"),
                              F.lit(flow.supplier_rank).cast("int").alias("supplier_rank"))
@@ -98,7 +98,7 @@ class ImportResult:
 
 
 def import_rows(feed: DataFrame, partners: DataFrame, catalog: DataFrame, flow: Flow,
-                first_order: int = 1) -> ImportResult:
+                first_order: int | F.Column = 1) -> ImportResult:
     """Plan the import of ``feed`` against ``partners`` and ``catalog``."""
     from vitrina.session import cut_lineage
 

@@ -176,11 +176,11 @@ def classify(clean: DataFrame, loaded_ids: DataFrame | None = None) -> tuple[Dat
 
 # --------------------------------------------------------------------------- dimensions
 
-def _max_id(dim: DataFrame | None, id_col: str) -> int:
+def _next_id(dim: DataFrame | None, id_col: str) -> F.Column | int:
+    """First free id after ``dim``: a scalar subquery, so no value travels to the driver."""
     if dim is None:
-        return 0
-    value = dim.agg(F.max(id_col)).first()[0]
-    return int(value or 0)
+        return 1
+    return F.coalesce(dim.select(F.max(id_col)).scalar(), F.lit(0)) + 1
 
 
 def _new_keys(loaded: DataFrame, prior: DataFrame | None, keys: list[str], prior_keys: list[str]) -> DataFrame:
@@ -192,7 +192,7 @@ def _new_keys(loaded: DataFrame, prior: DataFrame | None, keys: list[str], prior
 
 def _numbered_dim(loaded, prior, keys, prior_keys, id_col):
     fresh = _new_keys(loaded, prior, keys, prior_keys)
-    start = _max_id(prior, id_col) + 1
+    start = _next_id(prior, id_col)
     numbered = dense_ids_by_first_seen(fresh, keys, ORD, id_col, start=start)
     return numbered.select(id_col, *[F.col(k).alias(p) for k, p in zip(keys, prior_keys)])
 
@@ -242,6 +242,8 @@ def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrem
         cond = [clean[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
         # ``seen`` holds filled values; compare filled to filled.
         clean = clean.join(seen, cond, "left_anti")
+    # Loaded rows, the quarantine and the de-duplication state all read the clean rows.
+    clean = cut_lineage(clean)
     loaded, quarantine = classify(clean, state.fact_ids)
     # Five dimensions and the fact all read the loaded rows: materialise them once.
     loaded = cut_lineage(loaded)

@@ -42,8 +42,8 @@ def import_batch(batch: DataFrame, batch_id: int, partners: DataFrame, catalog:
     created = read_table(spark, state_root, "new_partners", PARTNERS_SCHEMA, before=batch_id)
     known = partners if created is None else partners.unionByName(created)
     orders = read_table(spark, state_root, "purchase_orders", ORDERS_SCHEMA, before=batch_id)
-    last = orders.agg(F.max("order_id")).first()[0] if orders is not None else None
-    result = erp.import_rows(batch, known, catalog, erp.PURCHASES, first_order=int(last or 0) + 1)
+    first_order = 1 if orders is None else F.coalesce(orders.select(F.max("order_id")).scalar(), F.lit(0)) + 1
+    result = erp.import_rows(batch, known, catalog, erp.PURCHASES, first_order=first_order)
     new_partners = result.partners.join(known.select("partner_id"), "partner_id", "left_anti")
     outputs = {
         "new_partners": new_partners,
