@@ -4,6 +4,10 @@ The SQL constants live beside each plan (``*_sql`` modules); a constant named
 ``NAME_SQL`` states what ``vitrina.jobs.name`` returns.
 """
 
+import os
+import tempfile
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import tables_dir
@@ -17,10 +21,20 @@ CASES = sorted({(attr[:-4].lower(), getattr(mod, attr))
                 if attr.endswith("_SQL") and hasattr(jobs, attr[:-4].lower())})
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.fixture(scope="module")
+def empty_tables():
+    """Empty copies of the six tables, same schemas."""
+    folder = tempfile.mkdtemp(prefix="vitrina-empty-")
+    for t in ("store_orders", "wine_samples", "purchase_feed", "sales_feed", "product_catalog", "partners"):
+        pq.write_table(pq.read_table(os.path.join(tables_dir("sf0.001"), f"{t}.parquet")).slice(0, 0),
+                       os.path.join(folder, f"{t}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "empty"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, scale, name, sql):
-    folder = tables_dir(scale)
+def test_job_matches_reference_sql(spark, scale, name, sql, empty_tables):
+    folder = empty_tables if scale == "empty" else tables_dir(scale)
     got_cols, got = spark_rows(getattr(jobs, name)(spark, folder))
     want_cols, want = duck_rows(sql, folder)
     problems = compare_rows(got_cols, got, want_cols, want)

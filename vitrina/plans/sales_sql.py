@@ -71,10 +71,12 @@ long AS (
   SELECT a.name AS col_a, b.name AS col_b, a.v AS x, b.v AS y
   FROM long a JOIN long b ON a.order_id = b.order_id
 )
-SELECT col_a, col_b,
-  CASE WHEN col_a = col_b THEN CASE WHEN var_pop(x) > 0 THEN 1.0 END
-       WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS pearson
-FROM pairs GROUP BY col_a, col_b
+SELECT g.col_a, g.col_b,
+  CASE WHEN g.col_a = g.col_b THEN CASE WHEN var_pop(p.x) > 0 THEN 1.0 END
+       WHEN var_pop(p.x) > 0 AND var_pop(p.y) > 0 THEN corr(p.x, p.y) END AS pearson
+FROM (SELECT a.name AS col_a, b.name AS col_b FROM cols a, cols b) g
+LEFT JOIN pairs p USING (col_a, col_b)
+GROUP BY g.col_a, g.col_b
 """
 
 AGE_TOTAL_SCATTER_SQL = STAR_CHAIN + """

@@ -22,7 +22,8 @@ SELECT c.column_name, count(v.v) AS n, avg(v.v) AS media,
        CASE WHEN count(v.v) >= 2 THEN stddev_samp(v.v) END AS desviacion, min(v.v) AS minimo,
        quantile_cont(v.v, 0.25) AS q25, quantile_cont(v.v, 0.5) AS q50, quantile_cont(v.v, 0.75) AS q75,
        max(v.v) AS maximo
-FROM (SELECT DISTINCT column_name FROM long) c LEFT JOIN vals v USING (column_name)
+FROM (VALUES """ + ", ".join(f"('{c}')" for c in _COLS) + """) c(column_name)
+LEFT JOIN vals v USING (column_name)
 GROUP BY c.column_name
 """
 
@@ -44,7 +45,10 @@ pairs AS (
 SELECT p.col_a, p.col_b,
   CASE WHEN p.col_a = p.col_b THEN CASE WHEN var_pop(b.x) > 0 THEN 1.0 END
        WHEN var_pop(b.x) > 0 AND var_pop(b.y) > 0 THEN corr(b.y, b.x) END AS pearson
-FROM (SELECT DISTINCT col_a, col_b FROM pairs) p LEFT JOIN both_ b USING (col_a, col_b)
+FROM (SELECT a.n AS col_a, b.n AS col_b
+      FROM (VALUES """ + ", ".join(f"('{c}')" for c in _COLS) + """) a(n),
+           (VALUES """ + ", ".join(f"('{c}')" for c in _COLS) + """) b(n)) p
+LEFT JOIN both_ b USING (col_a, col_b)
 GROUP BY p.col_a, p.col_b
 """
 
