@@ -41,7 +41,9 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
     n = buckets or default_buckets(spark)
     group_cols = list(group_by)
     order_cols = _as_cols(order_by)
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    if weight is None:
+        return _running_counts(df, order_cols, group_cols, n, upto, total)
+    w = F.col(weight).cast("long")
 
     ranged = cut_lineage(df.withColumn("_w", w)
                          .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
@@ -118,3 +120,33 @@ def distinct_keep_first(df: DataFrame, columns: Sequence[str], order_by: Sequenc
     Returns ``columns`` plus the ``order_by`` columns of the kept copy.
     """
     return first_seen_order(df, columns, order_by)
+
+
+def _running_counts(df: DataFrame, order_cols: list[Column], group_cols: list[str], n: int,
+                    upto: str, total: str) -> DataFrame:
+    """Unweighted running counts with no shuffle beyond the range exchange.
+
+    After the range exchange each partition is sorted, and a row's position in its
+    bucket is read from ``monotonically_increasing_id`` (partition index in the high
+    bits, record number in the low 33 bits). The checkpoint fixes those positions, and
+    a table with one row per (bucket, group) supplies each group's first position in
+    the bucket and the offsets of earlier buckets.
+    """
+    keys = [F.col(g) for g in group_cols] + order_cols
+    ranged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn("_bucket", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id()
+                                     - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    per_bucket = ranged.groupBy("_bucket", *group_cols).agg(F.min("_pos").alias("_start"),
+                                                            F.count(F.lit(1)).alias("_btotal"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+    per_bucket = (per_bucket
+                  .withColumn("_offset", F.coalesce(F.sum("_btotal").over(before), F.lit(0)))
+                  .withColumn(total, F.sum("_btotal").over(Window.partitionBy(*group_cols)))
+                  .drop("_btotal"))
+    if not group_cols:
+        # Size is bounded by the bucket count, so the broadcast is safe at any scale.
+        per_bucket = F.broadcast(per_bucket)
+    out = ranged.join(per_bucket, ["_bucket", *group_cols])
+    out = out.withColumn(upto, (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("long"))
+    return out.drop("_bucket", "_pos", "_start", "_offset")
