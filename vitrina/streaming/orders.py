@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.plans import warehouse as wh
+from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS, STORE_ORDERS_SCHEMA
 from vitrina.streaming.batches import read_or_empty, read_table, write_once
 
@@ -28,6 +29,7 @@ SEEN_SCHEMA = ("order_id BIGINT, purchase_date STRING, customer_id BIGINT, custo
                "product_price DECIMAL(10,2), quantity INT, order_total DECIMAL(10,2), "
                "payment_method STRING, shipping_region STRING")
 LOADED_SALES_SCHEMA = "order_id BIGINT, fecha DATE, total_orden DECIMAL(10,2)"
+STORE_ORDERS_COLUMNS = [c.split()[0] for c in STORE_ORDERS_SCHEMA.split(", ")]
 DIM_SCHEMAS = {name: ddl.replace("VARCHAR(10)", "STRING").replace("VARCHAR(20)", "STRING")
                .replace("VARCHAR(50)", "STRING").replace("VARCHAR(100)", "STRING")
                for name, ddl in wh.STAR_DDL.items()}
@@ -41,9 +43,7 @@ def load_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
         fact_ids=read_table(spark, state_root, wh.FACT_TABLE, DIM_SCHEMAS[wh.FACT_TABLE], before=batch_id),
         dims={d: read_table(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id)
               for d in wh.DIMENSION_TABLES})
-    from vitrina.session import cut_lineage
-
-    raw = cut_lineage(batch.select(*STORE_ORDERS_SCHEMA_COLUMNS))
+    raw = cut_lineage(batch.select(*STORE_ORDERS_COLUMNS))
     inc = wh.plan_increment(raw, prior)
     loaded = cut_lineage(inc.loaded)
     write_once(inc.quarantine, state_root, "order_quarantine", batch_id)
@@ -57,8 +57,6 @@ def load_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
                state_root, "loaded_sales", batch_id)
 
 
-STORE_ORDERS_SCHEMA_COLUMNS = [c.split()[0] for c in STORE_ORDERS_SCHEMA.split(", ")]
-
 
 def start_order_stream(spark: SparkSession, export_dir: str, state_root: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
