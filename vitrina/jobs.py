@@ -167,82 +167,102 @@ def _star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def basic_order_stats(spark, source_dir):
+    """Mean, exact median and mode of age, unit price, quantity and order total."""
     return sales.basic_order_stats(_star(spark, source_dir))
 
 
 def sales_by_category(spark, source_dir):
+    """Exact sales total per product category."""
     return sales.sales_by_category(_star(spark, source_dir))
 
 
 def sales_by_region(spark, source_dir):
+    """Exact sales total per shipping region."""
     return sales.sales_by_region(_star(spark, source_dir))
 
 
 def sales_by_payment_method(spark, source_dir):
+    """Orders and exact sales total per payment method."""
     return sales.sales_by_payment_method(_star(spark, source_dir))
 
 
 def monthly_sales(spark, source_dir):
+    """Exact sales total per calendar month of purchase."""
     return sales.monthly_sales(_star(spark, source_dir))
 
 
 def monthly_sales_by_category(spark, source_dir):
+    """Exact sales total per month and category, for category trends."""
     return sales.monthly_sales_by_category(_star(spark, source_dir))
 
 
 def units_by_product(spark, source_dir):
+    """Units sold per product name, price variants merged."""
     return sales.units_by_product(_star(spark, source_dir))
 
 
 def avg_order_by_gender(spark, source_dir):
+    """Average order total per customer gender."""
     return sales.avg_order_by_gender(_star(spark, source_dir))
 
 
 def order_correlation(spark, source_dir):
+    """Pearson correlation of age, unit price, quantity and order total, all 16 pairs."""
     return sales.order_correlation(_star(spark, source_dir))
 
 
 def age_total_scatter(spark, source_dir):
+    """Scatter points of age against order total with their counts."""
     return sales.age_total_scatter(_star(spark, source_dir))
 
 
 def order_total_box_by_gender(spark, source_dir):
+    """Box-plot statistics of order totals per gender."""
     return sales.order_total_box_by_gender(_star(spark, source_dir))
 
 
 def order_total_outliers_by_gender(spark, source_dir):
+    """Orders beyond their gender's box-plot whiskers."""
     return sales.order_total_outliers_by_gender(_star(spark, source_dir))
 
 
 def order_total_histogram(spark, source_dir):
+    """20-bin equal-width histogram of order totals."""
     return sales.order_total_histogram(_star(spark, source_dir))
 
 
 def approx_order_total_quartiles(spark, source_dir):
+    """Approximate quartiles of order totals per gender (mergeable sketch)."""
     return sales.approx_order_total_quartiles(_star(spark, source_dir))
 
 
 def top_products(spark, source_dir):
+    """The ten product names with the most units."""
     return sales.top_products(_star(spark, source_dir))
 
 
 def top_category(spark, source_dir):
+    """The category with the highest sales total."""
     return sales.top_category(_star(spark, source_dir))
 
 
 def top_region(spark, source_dir):
+    """The region with the highest sales total."""
     return sales.top_region(_star(spark, source_dir))
 
 
 def top_gender_by_avg_order(spark, source_dir):
+    """The gender with the highest average order total."""
     return sales.top_gender_by_avg_order(_star(spark, source_dir))
 
 
 def best_worst_month(spark, source_dir):
+    """The best and worst month by sales total, labelled like 'October 2023'."""
     return sales.best_worst_month(_star(spark, source_dir))
 
 
 def sales_insights(spark, source_dir):
+    """The sales report's findings as (insight, label, value) rows."""
     return sales.sales_insights(_star(spark, source_dir))
 
 
@@ -259,38 +279,47 @@ def _distinct_wine(spark, source_dir):
 
 
 def distinct_wine_samples(spark, source_dir):
+    """Wine samples with exact repeats removed."""
     return _distinct_wine(spark, source_dir)
 
 
 def wine_describe(spark, source_dir):
+    """Count, mean, std, min, quartiles and max of every wine column."""
     return wine.describe(_distinct_wine(spark, source_dir))
 
 
 def wine_correlation(spark, source_dir):
+    """Pairwise Pearson correlation matrix of the wine columns."""
     return wine.correlation(_distinct_wine(spark, source_dir))
 
 
 def wine_histograms(spark, source_dir):
+    """Equal-width histograms of alcohol, quality and pH."""
     return wine.histograms(_distinct_wine(spark, source_dir))
 
 
 def wine_density_curves(spark, source_dir):
+    """Gaussian density curves over the alcohol, quality and pH histograms."""
     return wine.density_curves(_distinct_wine(spark, source_dir))
 
 
 def wine_box_stats(spark, source_dir):
+    """Box-plot statistics of volatile acidity and total sulfur dioxide."""
     return wine.box_stats(_distinct_wine(spark, source_dir))
 
 
 def wine_box_outliers(spark, source_dir):
+    """Distinct values beyond those box plots' whiskers, with their counts."""
     return wine.box_outliers(_distinct_wine(spark, source_dir))
 
 
 def alcohol_quality_scatter(spark, source_dir):
+    """Scatter points of alcohol against quality with their counts."""
     return wine.alcohol_quality_scatter(_distinct_wine(spark, source_dir))
 
 
 def approx_wine_quartiles(spark, source_dir):
+    """Approximate quartiles of every wine column (mergeable sketch)."""
     return wine.approx_quartiles(_distinct_wine(spark, source_dir))
 
 
@@ -314,69 +343,85 @@ def _import(spark, source_dir, flow):
 
 
 def vendor_upsert(spark, source_dir):
+    """Partners after the purchase import: existing ones plus the vendors it creates."""
     return _import(spark, source_dir, erp.PURCHASES).partners
 
 
 def customer_upsert(spark, source_dir):
+    """Partners after the sales import: existing ones plus the customers it creates."""
     return _import(spark, source_dir, erp.SALES).partners
 
 
 def resolve_purchase_products(spark, source_dir):
+    """The catalog product id of each readable purchase row."""
     return _import(spark, source_dir, erp.PURCHASES).resolved
 
 
 def rejected_purchase_rows(spark, source_dir):
+    """Purchase rows the import skips, with the reason."""
     return _import(spark, source_dir, erp.PURCHASES).rejected
 
 
 def rejected_sales_rows(spark, source_dir):
+    """Sales rows the import skips, with the reason."""
     return _import(spark, source_dir, erp.SALES).rejected
 
 
 def purchase_orders(spark, source_dir):
+    """One confirmed purchase order per accepted purchase row."""
     return _import(spark, source_dir, erp.PURCHASES).orders
 
 
 def sales_orders(spark, source_dir):
+    """One draft sales order per accepted sales row."""
     return _import(spark, source_dir, erp.SALES).orders
 
 
 def purchase_order_lines(spark, source_dir):
+    """The single line of each purchase order."""
     return erp.purchase_order_lines(_import(spark, source_dir, erp.PURCHASES))
 
 
 def sales_order_lines(spark, source_dir):
+    """The single line of each sales order."""
     return erp.sales_order_lines(_import(spark, source_dir, erp.SALES))
 
 
 def goods_receipts(spark, source_dir):
+    """One validated receipt per purchase order, for the full quantity."""
     return erp.goods_receipts(_import(spark, source_dir, erp.PURCHASES))
 
 
 def vendor_bills(spark, source_dir):
+    """One posted bill per purchase order, dated and due on the order date."""
     return erp.vendor_bills(_import(spark, source_dir, erp.PURCHASES))
 
 
 def purchase_import_status(spark, source_dir):
+    """Outcome of every purchase feed row: billed, product not found or unreadable."""
     return _import(spark, source_dir, erp.PURCHASES).status
 
 
 def sales_import_status(spark, source_dir):
+    """Outcome of every sales feed row: created, product not found or unreadable."""
     return _import(spark, source_dir, erp.SALES).status
 
 
 def vendor_spend(spark, source_dir):
+    """Bill count and exact billed amount per vendor."""
     result = _import(spark, source_dir, erp.PURCHASES)
     return erp.vendor_spend(erp.vendor_bills(result), result.partners)
 
 
 def received_units_by_product(spark, source_dir):
+    """Receipts and units received per catalog product."""
     result = _import(spark, source_dir, erp.PURCHASES)
     return erp.received_units_by_product(erp.goods_receipts(result),
                                          read_table(spark, source_dir, "product_catalog"))
 
 
 def product_margin(spark, source_dir):
+    """Units bought and sold per product with average cost, average price and margin."""
     bought = erp.purchase_order_lines(_import(spark, source_dir, erp.PURCHASES))
     sold = erp.sales_order_lines(_import(spark, source_dir, erp.SALES))
     return erp.product_margin(bought, sold)

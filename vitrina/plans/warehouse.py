@@ -426,6 +426,9 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
         raise LoadRefused(f"order ids of this load are already stored in {database}.{FACT_TABLE}")
     new_dims = {name: cut_lineage(build(loaded, dims_before[name])) for name, build in _DIM_BUILDERS.items()}
 
+    # A re-run after an interrupted load must not quarantine the same rows twice.
+    side = _qualified(quarantine_database(database), QUARANTINE_TABLE)
+    quarantine = quarantine.join(spark.table(side).select(*ORD), ORD, "left_anti")
     _append(quarantine, quarantine_database(database), QUARANTINE_TABLE)
     for name in DIMENSION_TABLES:
         _append(new_dims[name], database, name)
