@@ -11,7 +11,7 @@ from vitrina.operators.ordering import (dense_ids_by_first_seen, distinct_keep_f
 def test_number_rows_matches_sequential_numbering(spark):
     rows = [(f"f{random.Random(i).randint(0, 50):03d}", i) for i in range(2000)]
     df = spark.createDataFrame(rows, "source_file string, line_no long").repartition(7)
-    for buckets in (1, 3, 16):
+    for buckets in (1, 3, 16, None):
         got = number_rows(df, ["source_file", "line_no"], "rid", buckets=buckets, start=10)
         got = {(r.source_file, r.line_no): r.rid for r in got.collect()}
         want = {key: 10 + i for i, key in enumerate(sorted(rows))}

@@ -19,11 +19,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.session import cut_lineage, default_buckets
+from vitrina.session import cut_lineage
 
 _UNBOUNDED = Window.unboundedPreceding
 
 
+def _range(df: DataFrame, n: int | None, keys: list[Column]) -> DataFrame:
+    """Range-partition on ``keys``.
+
+    Without an explicit count the shuffle width applies and adaptive execution may merge
+    neighbouring ranges of small data; merged partitions stay contiguous, so partition
+    ids still follow the ordering.
+    """
+    return df.repartitionByRange(n, *keys) if n else df.repartitionByRange(*keys)
+
+
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -37,16 +47,14 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
     ``total`` the group's full sum. Rows that tie on ``group_by`` + ``order_by`` land in
     the same range bucket; their relative order is then arbitrary.
     """
-    spark = df.sparkSession
-    n = buckets or default_buckets(spark)
+    n = buckets
     group_cols = list(group_by)
     order_cols = _as_cols(order_by)
     if weight is None:
         return _running_counts(df, order_cols, group_cols, n, upto, total)
     w = F.col(weight).cast("long")
 
-    ranged = cut_lineage(df.withColumn("_w", w)
-                         .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
+    ranged = cut_lineage(_range(df.withColumn("_w", w), n, [F.col(g) for g in group_cols] + order_cols)
                          .withColumn("_bucket", F.spark_partition_id()))
     local = (Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
              .rowsBetween(_UNBOUNDED, Window.currentRow))
@@ -122,7 +130,7 @@ def distinct_keep_first(df: DataFrame, columns: Sequence[str], order_by: Sequenc
     return first_seen_order(df, columns, order_by)
 
 
-def _running_counts(df: DataFrame, order_cols: list[Column], group_cols: list[str], n: int,
+def _running_counts(df: DataFrame, order_cols: list[Column], group_cols: list[str], n: int | None,
                     upto: str, total: str) -> DataFrame:
     """Unweighted running counts with no shuffle beyond the range exchange.
 
@@ -133,7 +141,7 @@ def _running_counts(df: DataFrame, order_cols: list[Column], group_cols: list[st
     the bucket and the offsets of earlier buckets.
     """
     keys = [F.col(g) for g in group_cols] + order_cols
-    ranged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = cut_lineage(_range(df, n, keys).sortWithinPartitions(*keys)
                          .withColumn("_bucket", F.spark_partition_id())
                          .withColumn("_pos", F.monotonically_increasing_id()
                                      - F.shiftleft(F.spark_partition_id().cast("long"), 33)))

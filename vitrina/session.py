@@ -60,8 +60,3 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def default_buckets(spark: SparkSession) -> int:
-    """How many range buckets to use for ordered numbering: the shuffle width."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
