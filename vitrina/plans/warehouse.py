@@ -12,12 +12,14 @@ a one-shot load and incremental loads (streaming), given what is already stored.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import date_parts, parse_day_first, weekday_name
-from vitrina.operators.ordering import dense_ids_by_first_seen, distinct_keep_first, keep_first
+from vitrina.operators.ordering import (dense_ids_by_first_seen, distinct_keep_first, first_seen_order,
+                                        keep_first, running_totals)
 from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS
 
@@ -224,15 +226,56 @@ def dim_region_rows(loaded: DataFrame, prior: DataFrame | None = None) -> DataFr
     return _numbered_dim(loaded, prior, ["shipping_region"], ["region"], "region_envio_id")
 
 
-_DIM_BUILDERS = {
-    "dim_fecha": dim_date_rows,
-    "dim_cliente": dim_customer_rows,
-    "dim_producto": dim_product_rows,
-    "dim_metodo_pago": dim_payment_rows,
-    "dim_region_envio": dim_region_rows,
+# Dimensions with dense ids: source key columns, dimension key columns, id column.
+NUMBERED_DIMENSIONS = {
+    "dim_fecha": (["fecha"], ["fecha"], "fecha_id"),
+    "dim_producto": (["product_name", "product_category", "product_price"],
+                     ["nombre_producto", "categoria", "precio_unitario"], "producto_id"),
+    "dim_metodo_pago": (["payment_method"], ["metodo_pago"], "metodo_pago_id"),
+    "dim_region_envio": (["shipping_region"], ["region"], "region_envio_id"),
 }
 
 
+def numbered_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The new rows of the four numbered dimensions, numbered in one pass.
+
+    Each dimension's new keys with their first position are tagged with the dimension
+    name and stacked, then numbered per tag by a single ordered-numbering pass; ids
+    continue after the highest id already stored for that dimension.
+    """
+    prior = prior or {}
+    types = dict(loaded.dtypes)
+    columns = list(dict.fromkeys(k for keys, _, _ in NUMBERED_DIMENSIONS.values() for k in keys))
+    parts = []
+    for name, (keys, dim_keys, _) in NUMBERED_DIMENSIONS.items():
+        fresh = _new_keys(loaded, prior.get(name), keys, dim_keys)
+        firsts = first_seen_order(fresh, keys, ORD)
+        parts.append(firsts.select(F.lit(name).alias("_dim"),
+                                   *[(F.col(c) if c in keys else F.lit(None).cast(types[c])).alias(c)
+                                     for c in columns], *ORD))
+    stacked = reduce(DataFrame.unionByName, parts)
+    numbered = running_totals(stacked, ORD, ["_dim"], upto="_n", total="_count")
+    out = {}
+    for name, (keys, dim_keys, id_col) in NUMBERED_DIMENSIONS.items():
+        start = _next_id(prior.get(name), id_col)
+        first = start if isinstance(start, F.Column) else F.lit(start)
+        out[name] = (numbered.where(F.col("_dim") == name)
+                     .select((F.col("_n") - 1 + first).cast("long").alias(id_col),
+                             *[F.col(k).alias(d) for k, d in zip(keys, dim_keys)]))
+    dia, mes, anio = date_parts(F.col("fecha"))
+    out["dim_fecha"] = out["dim_fecha"].select("fecha_id", "fecha", dia.alias("dia"), mes.alias("mes"),
+                                               anio.alias("anio"), weekday_name(F.col("fecha")).alias("dia_semana"))
+    return out
+
+
+def all_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """New rows of all five dimensions, in table order."""
+    prior = prior or {}
+    dims = numbered_dimensions(loaded, prior)
+    dims["dim_cliente"] = dim_customer_rows(loaded, prior.get("dim_cliente"))
+    return {name: dims[name] for name in DIMENSION_TABLES}
+
+
 def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrement:
     """Everything a load of ``raw`` adds to a star that already holds ``state``."""
     state = state or StarState()
@@ -247,7 +290,7 @@ def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrem
     loaded, quarantine = classify(clean, state.fact_ids)
     # Five dimensions and the fact all read the loaded rows: materialise them once.
     loaded = cut_lineage(loaded)
-    new_dims = {name: build(loaded, state.dims.get(name)) for name, build in _DIM_BUILDERS.items()}
+    new_dims = all_dimensions(loaded, state.dims)
     return StarIncrement(clean=clean, loaded=loaded, quarantine=quarantine, new_dims=new_dims)
 
 
@@ -424,7 +467,8 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
     clash = loaded.select("order_id").join(fact_before.select("order_id"), "order_id", "left_semi")
     if clash.limit(1).count() > 0:
         raise LoadRefused(f"order ids of this load are already stored in {database}.{FACT_TABLE}")
-    new_dims = {name: cut_lineage(build(loaded, dims_before[name])) for name, build in _DIM_BUILDERS.items()}
+    # Ids come from a materialised numbering, so writing and re-reading them agree.
+    new_dims = all_dimensions(loaded, dims_before)
 
     # A re-run after an interrupted load must not quarantine the same rows twice.
     side = _qualified(quarantine_database(database), QUARANTINE_TABLE)

@@ -43,8 +43,8 @@ def load_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
         fact_ids=read_table(spark, state_root, wh.FACT_TABLE, DIM_SCHEMAS[wh.FACT_TABLE], before=batch_id),
         dims={d: read_table(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id)
               for d in wh.DIMENSION_TABLES})
-    raw = cut_lineage(batch.select(*STORE_ORDERS_COLUMNS))
-    inc = wh.plan_increment(raw, prior)
+    # The batch re-reads its own files deterministically; its clean rows are materialised below.
+    inc = wh.plan_increment(batch.select(*STORE_ORDERS_COLUMNS), prior)
     loaded = cut_lineage(inc.loaded)
     write_once(inc.quarantine, state_root, "order_quarantine", batch_id)
     for name in wh.DIMENSION_TABLES:
