@@ -179,7 +179,7 @@ def classify(clean: DataFrame, loaded_ids: DataFrame | None = None) -> tuple[Dat
 # --------------------------------------------------------------------------- dimensions
 
 def _next_id(dim: DataFrame | None, id_col: str) -> F.Column | int:
-    """First free id after ``dim``: a scalar subquery, so no value travels to the driver."""
+    """First free id after ``dim``: a scalar subquery, so no value travels to the Spark driver."""
     if dim is None:
         return 1
     return F.coalesce(dim.select(F.max(id_col)).scalar(), F.lit(0)) + 1
