@@ -129,3 +129,19 @@ def test_empty_input(spark):
     assert fact.count() == 0 and quarantine.count() == 0
     assert all(d.count() == 0 for d in dims.values())
     assert wh.star_join(fact, dims).where(F.lit(True)).count() == 0
+
+
+def test_impossible_dates_stay_null_under_a_lenient_parser(spark):
+    from vitrina.functions.dates import parse_day_first, parse_iso_date
+
+    df = spark.createDataFrame([("31/02/2023", "2023-02-31"), ("29/02/2024", "2024-02-29"), ("5/3/2023", "2023-3-05")],
+                               "a string, b string")
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    try:
+        for policy in ("CORRECTED", "LEGACY"):
+            spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+            got = [(r.d, r.i) for r in df.select(parse_day_first(F.col("a")).alias("d"),
+                                                  parse_iso_date(F.col("b")).alias("i")).collect()]
+            assert got == [(None, None), (dt.date(2024, 2, 29), dt.date(2024, 2, 29)), (dt.date(2023, 3, 5), None)]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)

@@ -10,18 +10,28 @@ _DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def parse_day_first(text: Column) -> Column:
-    """``d/M/yyyy`` text as a date; anything else (or an impossible date) is null.
+def _checked(text: Column, pattern: str, fmt: str, day: int, month: int, year: int) -> Column:
+    """Parse, then keep the date only if its parts equal the digits written in the text.
 
-    The pattern parser already refuses impossible days such as 31/02; the regular
-    expression also refuses signs, spaces and years that are not four digits.
+    The regular expression refuses signs, spaces and wrong digit counts; the parts check
+    refuses impossible dates such as 31/02 even under a lenient parser setting.
     """
-    return F.when(text.rlike(_DAY_FIRST), F.try_to_date(text, "d/M/yyyy"))
+    parsed = F.try_to_date(text, fmt)
+    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
+    same = ((F.dayofmonth(parsed) == F.element_at(parts, day).cast("int"))
+            & (F.month(parsed) == F.element_at(parts, month).cast("int"))
+            & (F.year(parsed) == F.element_at(parts, year).cast("int")))
+    return F.when(text.rlike(pattern) & same, parsed)
+
+
+def parse_day_first(text: Column) -> Column:
+    """``d/M/yyyy`` text as a date; anything else (or an impossible date) is null."""
+    return _checked(text, _DAY_FIRST, "d/M/yyyy", 1, 2, 3)
 
 
 def parse_iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text as a date, null unless the whole value is a real date."""
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return _checked(text, _ISO_DATE, "yyyy-MM-dd", 3, 2, 1)
 
 
 def date_parts(d: Column) -> tuple[Column, Column, Column]:
