@@ -66,18 +66,22 @@ def ensure_warehouse(spark: SparkSession, source_dir: str) -> str:
 # --------------------------------------------------------------------------- warehouse
 
 def clean_store_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order export rows with repeats removed, nulls filled and the purchase date read day first."""
     return wh.clean_store_orders(_orders(spark, source_dir))
 
 
 def order_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids carried by several clean rows (the fact's primary key would reject them)."""
     return wh.key_violations(wh.clean_store_orders(_orders(spark, source_dir)))
 
 
 def order_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every clean value breaking the star's NOT NULL date or its text length limits."""
     return wh.domain_violations(wh.clean_store_orders(_orders(spark, source_dir)))
 
 
 def order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows the warehouse load refuses, each with the first reason that applies."""
     _, quarantine = wh.classify(wh.clean_store_orders(_orders(spark, source_dir)))
     return quarantine.select("source_file", "line_no", "order_id", "purchase_date", "reason")
 
@@ -89,34 +93,42 @@ def _loaded(spark, source_dir):
 
 
 def customer_profile_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose loaded orders disagree on gender or age, with the kept profile."""
     return wh.customer_profile_conflicts(_loaded(spark, source_dir))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension of the loaded orders, ids in order of first appearance."""
     return wh.dim_date_rows(_loaded(spark, source_dir))
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: the gender and age of each customer's first loaded row."""
     return wh.dim_customer_rows(_loaded(spark, source_dir))
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: one row per distinct name, category and unit price."""
     return wh.dim_product_rows(_loaded(spark, source_dir))
 
 
 def dim_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment method dimension with dense ids in order of first appearance."""
     return wh.dim_payment_rows(_loaded(spark, source_dir))
 
 
 def dim_shipping_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping region dimension with dense ids in order of first appearance."""
     return wh.dim_region_rows(_loaded(spark, source_dir))
 
 
 def product_price_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names the product dimension holds more than once."""
     return wh.product_price_variants(dim_product(spark, source_dir))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: one row per loaded order with its five dimension keys (not stored)."""
     _, fact, _, _ = _star_parts(spark, source_dir)
     return fact
 
@@ -137,12 +149,14 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the warehouse database and tables when absent; list expected and present tables."""
     db = warehouse_database(spark, source_dir)
     wh.create_warehouse(spark, db, warehouse_location(spark, db))
     return wh.verify_tables(spark, db)
 
 
 def warehouse_teardown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop the six star tables, fact first, keeping the database."""
     db = warehouse_database(spark, source_dir)
     return wh.drop_warehouse(spark, db)
 
