@@ -280,14 +280,19 @@ def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrem
     """Everything a load of ``raw`` adds to a star that already holds ``state``."""
     state = state or StarState()
     clean = clean_store_orders(raw)
+    # History only matters where it shares an order id with this load (filled ids compare
+    # to filled ids), so it is cut down to those ids before it meets the new rows.
+    ids = clean.select("order_id").distinct()
     if state.seen is not None:
-        seen = state.seen.select(*ORDER_BUSINESS_COLUMNS)
+        seen = state.seen.select(*ORDER_BUSINESS_COLUMNS).join(ids, "order_id", "left_semi")
         cond = [clean[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
-        # ``seen`` holds filled values; compare filled to filled.
         clean = clean.join(seen, cond, "left_anti")
     # Loaded rows, the quarantine and the de-duplication state all read the clean rows.
     clean = cut_lineage(clean)
-    loaded, quarantine = classify(clean, state.fact_ids)
+    loaded_before = None
+    if state.fact_ids is not None:
+        loaded_before = state.fact_ids.select("order_id").join(ids, "order_id", "left_semi")
+    loaded, quarantine = classify(clean, loaded_before)
     # Five dimensions and the fact all read the loaded rows: materialise them once.
     loaded = cut_lineage(loaded)
     new_dims = all_dimensions(loaded, state.dims)
