@@ -448,7 +448,8 @@ def stored_star_join(spark: SparkSession, database: str) -> DataFrame:
     return star_join(fact, dims)
 
 
-def _append(df: DataFrame, database: str, table: str) -> None:
+def append_to_table(df: DataFrame, database: str, table: str) -> None:
+    """Append ``df`` to a catalog table, columns cast to the table's types in table order."""
     target = df.sparkSession.table(_qualified(database, table))
     df.select(*[F.col(c).cast(t) for c, t in zip(target.columns, [f.dataType for f in target.schema.fields])]) \
         .write.insertInto(_qualified(database, table))
@@ -478,10 +479,10 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
     # A re-run after an interrupted load must not quarantine the same rows twice.
     side = _qualified(quarantine_database(database), QUARANTINE_TABLE)
     quarantine = quarantine.join(spark.table(side).select(*ORD), ORD, "left_anti")
-    _append(quarantine, quarantine_database(database), QUARANTINE_TABLE)
+    append_to_table(quarantine, quarantine_database(database), QUARANTINE_TABLE)
     for name in DIMENSION_TABLES:
-        _append(new_dims[name], database, name)
+        append_to_table(new_dims[name], database, name)
     dims_after, _ = read_star(spark, database)
     fact = fact_rows(loaded, dims_after)
-    _append(fact, database, FACT_TABLE)
+    append_to_table(fact, database, FACT_TABLE)
     return spark.table(_qualified(database, FACT_TABLE)).join(loaded.select("order_id"), "order_id", "left_semi")

@@ -89,3 +89,31 @@ def read_store_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_wine_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "wine_samples")
+
+
+def read_sql(spark: SparkSession, query: str) -> DataFrame:
+    """A SQL query over the session catalog, as a DataFrame (planned like any other)."""
+    return spark.sql(query)
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """A query result from an external database.
+
+    Without a partition column the result comes through one connection; give a numeric
+    column and its bounds to read it in ``partitions`` parallel slices.
+    """
+    reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    if partition_column:
+        reader = (reader.option("dbtable", f"({query}) AS q").option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper).option("numPartitions", partitions))
+    else:
+        reader = reader.option("query", query)
+    return reader.load()
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append ``df`` to an existing table of an external database, columns matched by name."""
+    df.write.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})) \
+        .mode("append").save()
