@@ -58,3 +58,16 @@ def test_table_check_and_teardown_jobs(spark):
     second = {r.table_name: r.existed for r in jobs.warehouse_teardown(spark, folder).collect()}
     assert all(first.values()) and not any(second.values()) and len(second) == 6
     assert jobs.star_join(spark, folder).count() > 0  # reloads the star after the teardown
+
+
+def test_arrival_lag_ignores_session_time_zone(spark):
+    folder = tables_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(jobs.order_arrival_lag(spark, folder).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Guatemala")
+        local = sorted(jobs.order_arrival_lag(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == local and len(utc) > 0

@@ -476,3 +476,10 @@ def fact_foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFra
     db = ensure_warehouse(spark, source_dir)
     dims, fact = wh.read_star(spark, db)
     return wh.foreign_key_violations(fact, dims)
+
+
+def order_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: loaded orders, how many arrived in a later month, the longest delay in days."""
+    raw = _orders(spark, source_dir)
+    loaded, _ = wh.classify(wh.clean_store_orders(raw))
+    return wh.arrival_lag(raw, loaded)

@@ -487,3 +487,23 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
     fact = fact_rows(loaded, dims_after)
     append_to_table(fact, database, FACT_TABLE)
     return spark.table(_qualified(database, FACT_TABLE)).join(loaded.select("order_id"), "order_id", "left_semi")
+
+
+def arrival_lag(raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per purchase month of the loaded rows: orders, orders received in a later month, and
+    the longest delay in days between purchase and arrival of the export file.
+
+    Arrival days are counted in UTC from the epoch, so the result does not depend on the
+    session time zone. Shows how far back late rows keep changing monthly totals.
+    """
+    arrivals = (raw.groupBy(*ORD).agg(F.min("received_at").alias("received_at"))
+                .select(*ORD, F.floor(F.unix_seconds("received_at") / 86400).cast("int").alias("_day")))
+    epoch = F.lit("1970-01-01").cast("date")
+    rows = (loaded.select(*ORD, "fecha").join(arrivals, ORD)
+            .select(F.trunc("fecha", "month").alias("mes"),
+                    (F.col("_day") - F.datediff("fecha", epoch)).alias("_lag"),
+                    F.trunc(F.date_add(epoch, F.col("_day")), "month").alias("_arrival_month")))
+    return (rows.groupBy("mes")
+            .agg(F.count(F.lit(1)).cast("long").alias("pedidos"),
+                 F.count(F.when(F.col("_arrival_month") > F.col("mes"), True)).cast("long").alias("tardios"),
+                 F.max("_lag").cast("int").alias("dias_max")))

@@ -173,3 +173,15 @@ WHERE metodo_pago_id IS NOT NULL AND metodo_pago_id NOT IN (SELECT metodo_pago_i
 UNION ALL SELECT order_id, 'region_envio_id', region_envio_id FROM facts_ventas
 WHERE region_envio_id IS NOT NULL AND region_envio_id NOT IN (SELECT region_envio_id FROM dim_region_envio)
 """
+
+ORDER_ARRIVAL_LAG_SQL = STAR_CHAIN + """
+, arrivals AS (
+  SELECT source_file, line_no, CAST(min(received_at) AS DATE) AS received
+  FROM store_orders GROUP BY source_file, line_no
+)
+SELECT CAST(date_trunc('month', l.fecha) AS DATE) AS mes, count(*) AS pedidos,
+       count(*) FILTER (WHERE date_trunc('month', a.received) > date_trunc('month', l.fecha)) AS tardios,
+       CAST(max(a.received - l.fecha) AS INTEGER) AS dias_max
+FROM loaded l JOIN arrivals a USING (source_file, line_no)
+GROUP BY 1
+"""
