@@ -117,8 +117,15 @@ def top_region(star: DataFrame) -> DataFrame:
     return top_group(sales_by_region(star), "region", "total")
 
 
+def _gender_means(star: DataFrame) -> DataFrame:
+    """Per gender: the exact decimal mean of order totals and the same mean as a double."""
+    exact = F.sum("total_orden").cast("decimal(38,2)") / F.count(F.lit(1)).cast("decimal(20,0)")
+    return star.groupBy("genero").agg(exact.alias("exacto"), F.avg("total_orden").cast("double").alias("promedio"))
+
+
 def top_gender_by_avg_order(star: DataFrame) -> DataFrame:
-    return top_group(avg_order_by_gender(star), "genero", "promedio")
+    """The gender with the highest mean order total, ranked on the exact mean."""
+    return top_group(_gender_means(star), "genero", "exacto").select("genero", "promedio")
 
 
 def best_worst_month(star: DataFrame) -> DataFrame:
@@ -141,11 +148,8 @@ def sales_insights(star: DataFrame) -> DataFrame:
     prod = top_products(star, 1).select(F.lit("top_product").alias("insight"),
                                         F.col("nombre_producto").alias("label"),
                                         F.col("unidades").cast("string").alias("value"))
-    # The gender average is formatted from its exact decimal mean.
-    exact_avg = (star.groupBy("genero")
-                 .agg((F.sum("total_orden").cast("decimal(38,2)") / F.count(F.lit(1)).cast("decimal(20,0)"))
-                      .alias("exacto"), F.avg("total_orden").cast("double").alias("promedio")))
-    gen = top_group(exact_avg, "genero", "exacto").select(
+    # The gender average is ranked and formatted on its exact decimal mean.
+    gen = top_group(_gender_means(star), "genero", "exacto").select(
         F.lit("top_gender_avg").alias("insight"), F.col("genero").alias("label"),
         money_text(F.col("exacto")).alias("value"))
     return cat.unionByName(reg).unionByName(months).unionByName(prod).unionByName(gen)
