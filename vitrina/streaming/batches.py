@@ -27,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) when missing, so a stream can start before any data."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def partition_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/{BATCH_COL}={batch_id}"
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.plans import warehouse as wh
 from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS, STORE_ORDERS_SCHEMA
-from vitrina.streaming.batches import read_or_empty, read_table, write_once
+from vitrina.streaming.batches import ensure_folder, read_or_empty, read_table, write_once
 
 SEEN_SCHEMA = ("order_id BIGINT, purchase_date STRING, customer_id BIGINT, customer_gender STRING, "
                "customer_age INT, product_name STRING, product_category STRING, "
@@ -92,6 +92,7 @@ def start_monthly_totals_stream(spark: SparkSession, state_root: str, output: st
     live in the streaming state store under ``checkpoint``.
     """
     loaded_dir = f"{state_root.rstrip('/')}/loaded_sales"
+    ensure_folder(spark, loaded_dir)
     rows = (spark.readStream.schema(f"{LOADED_SALES_SCHEMA}, lote BIGINT")
             .option("basePath", loaded_dir).parquet(loaded_dir))
     totals = (rows.groupBy(F.trunc("fecha", "month").alias("mes"))
