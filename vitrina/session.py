@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "vitrina", master: str | None = None,
@@ -33,14 +33,19 @@ def build_session(app_name: str = "vitrina", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate results: the one ``spark.checkpoint.dir`` names.
 
-    When the session has none (a local test session), a folder under the SQL
-    warehouse directory is used and registered as the context's checkpoint folder.
+    A context whose checkpoint folder was set in code uses that one. A local session
+    with neither gets a folder under its SQL warehouse directory; on a cluster that
+    directory may be local to one machine, so there a missing setting is an error.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -52,11 +57,14 @@ def fresh_checkpoint_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return a plan that reads it back.
+def cut_lineage(df: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and return a scan of it.
 
-    Used where a result feeds several later stages: they read the stored copy instead
-    of recomputing it, and a lost executor does not send the job back to the raw scan.
+    Used where a result feeds several later stages: they read the stored columns they
+    need instead of recomputing them, and a lost executor does not send the job back to
+    the raw scan. The files stay until the folder's own clean-up removes them.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_checkpoint_path(spark, "stored")
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
