@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from vitrina.llm.columns import KEY, ROW, TEXT, col, packed, unpacked
+from vitrina.session import cut_lineage
 
 #: Places in the bit table. It takes at most 2^26 / 64 rows of two longs, whatever the
 #: input; a larger corpus only lets more rows through to the exact comparison.
@@ -66,9 +67,13 @@ def mark_duplicates(docs: DataFrame, carry: Sequence[str] | None = None, key: st
     alone = tested.where("not again").select(
         ROW, F.col(KEY).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), sha)
     again = tested.where("again").select(ROW, KEY, sha)
-    groups = again.groupBy("text_sha256").agg(F.max(KEY).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Written, so that the join can split the rows of a text with very many copies.
+    groups = cut_lineage(again.groupBy("text_sha256").agg(F.max(KEY).alias("_last"), F.count(F.lit(1)).alias("_size"))
+                         .where("_size > 1"))
     copy = F.row_number().over(Window.partitionBy("text_sha256", KEY).orderBy(F.lit(1)))
-    compared = again.withColumn("_copy", copy).join(groups, "text_sha256").select(
+    compared = again.withColumn("_copy", copy).join(groups, "text_sha256", "left").select(
+        ROW, F.when(F.col("_size") > 1, F.col("_last")).otherwise(F.col(KEY)).alias("keep_id"),
+        F.coalesce("_size", F.lit(1)).alias("group_size"), KEY, "_copy", "text_sha256").select(
         ROW, "keep_id", "group_size", (F.col(KEY).eqNullSafe(F.col("keep_id")) & (F.col("_copy") == 1)).alias("kept"),
         "text_sha256")
     return unpacked(alone.union(compared), carry, ["keep_id", "group_size", "kept", "text_sha256"])
