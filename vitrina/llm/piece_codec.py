@@ -29,7 +29,7 @@ class MarkedWords(dict):
     beyond that, and words over ``longest`` characters are never stored.
     """
 
-    def __init__(self, model_file: str, limit: int = 300_000, longest: int = 48):
+    def __init__(self, model_file: str, limit: int = 200_000, longest: int = 48):
         super().__init__()
         import sentencepiece
 
@@ -70,7 +70,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         words = _words(model_file)
-        packed = [words.encode(t or "") for t in texts.to_pylist()]
+        packed = [words.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *(len(p) // _ID.itemsize for p in packed)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), _ID)))
 
