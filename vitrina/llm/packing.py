@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitrina.llm.columns import ROW, TEXT, packed, unpacked
 from vitrina.operators.ordering import number_rows
@@ -43,18 +42,30 @@ def _encoding(ranks_file: str):
 def token_pieces(text: Column, ranks_file: str, capacity: int, end_id: int) -> Column:
     """Each text's ids followed by ``end_id``, cut into pieces of ``capacity`` ids and a last one.
 
-    A piece holds its ids as little-endian unsigned 32-bit integers. The end-of-text string
-    inside a text becomes its special id. Null counts as empty, which gives the end id alone.
+    A piece has its ``ids`` as little-endian unsigned 32-bit integers, the ids before it as
+    ``start`` and all ids of its document as ``doc_tokens``. The end-of-text string inside a
+    text becomes its special id. Null counts as empty, which gives the end id alone.
     """
 
-    @F.arrow_udf(T.ArrayType(T.BinaryType()))
+    @F.arrow_udf("array<struct<start: long, ids: binary, doc_tokens: long>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoding, end, size = _encoding(ranks_file), np.array([end_id], "<u4").tobytes(), 4 * capacity
-        out = []
-        for t in texts.to_pylist():
-            ids = encoding.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() + end
-            out.append([ids[i:i + size] for i in range(0, len(ids), size)])
-        return pa.array(out, pa.list_(pa.binary()))
+        encoding, end = _encoding(ranks_file), np.array([end_id], "<u4").tobytes()
+        # Arrow takes the ids of the whole batch as they lie here, without another copy.
+        ids, ends, starts, totals, pieces = bytearray(), [0], [], [], [0]
+        for t in texts:
+            first = len(ids)
+            ids += encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype("<u4", copy=False).data
+            ids += end
+            total = (len(ids) - first) // 4
+            for start in range(0, total, capacity):
+                starts.append(start)
+                totals.append(total)
+                ends.append(first + 4 * min(start + capacity, total))
+            pieces.append(len(starts))
+        raw = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(ids)])
+        rows = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), raw, pa.array(totals, pa.int64())],
+                                          ["start", "ids", "doc_tokens"])
+        return pa.ListArray.from_arrays(pa.array(pieces, pa.int32()), rows)
 
     return cut(F.coalesce(text, F.lit("")))
 
@@ -67,13 +78,10 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end
     the end id included. Every document gives at least one piece. An empty input gives an
     empty result.
     """
-    cut = packed(docs, text, carry).select(ROW, token_pieces(F.col(TEXT), ranks_file, capacity, end_id).alias("p"))
-    ids = lambda piece: (F.octet_length(piece) / 4).cast("long")
-    pieces = cut.select(ROW, ((F.size("p") - 1).cast("long") * capacity + ids(F.element_at("p", -1))).alias("doc_tokens"),
-                        F.posexplode("p").alias("n", "ids"))
-    pieces = pieces.select(ROW, (F.col("n").cast("long") * capacity).alias("start"), ids(F.col("ids")).alias("length"),
-                           "ids", "doc_tokens")
-    return unpacked(pieces, carry, ["start", "length", "ids", "doc_tokens"])
+    pieces = packed(docs, text, carry).select(
+        ROW, F.inline(token_pieces(F.col(TEXT), ranks_file, capacity, end_id)))
+    return unpacked(pieces.withColumn("length", (F.octet_length("ids") / 4).cast("long")), carry,
+                    ["start", "length", "ids", "doc_tokens"])
 
 
 class Place(NamedTuple):

@@ -111,15 +111,19 @@ def _grouped_bits(together: np.ndarray, total: int) -> list[int]:
     return order
 
 
-def plan_parts(together: np.ndarray, total: int, max_distance: int) -> list[Part]:
+def plan_parts(together: np.ndarray, total: int, max_distance: int, planned: int = 1 << 24) -> list[Part]:
     """The cheapest parts and thresholds that miss no pair within ``max_distance`` bits.
 
     The thresholds, each plus one, add up to ``max_distance`` + 1; a part with threshold
-    -1 is not probed. A part costs its probes and the pairs expected to pass it, taken
-    from how often its bits differ between two fingerprints.
+    -1 is not probed. A part costs its probes and the verification of the pairs expected
+    to pass it, taken from how often its bits differ between two fingerprints. Costs are
+    those of ``planned`` fingerprints at least, so that a growing corpus costs in
+    proportion to its size and not to its chance meetings.
     """
     total = max(total, 1)
     share = np.diag(together) / total
+    planned = max(planned, total)
+    verified = 2 * sum(math.comb(BITS, k) for k in range((max_distance + 1) // 2 + 1))
     differ = 2 * share * (1 - share)
     order = _grouped_bits(together, total)
     best: tuple[float, list[Part]] = (math.inf, [])
@@ -136,8 +140,8 @@ def plan_parts(together: np.ndarray, total: int, max_distance: int) -> list[Part
             for used, (cost, chosen) in plans.items():
                 for threshold in range(-1, max_distance + 1 - used):
                     probes = sum(math.comb(len(bits), k) for k in range(threshold + 1))
-                    pairs = total * total / 2 * within[:threshold + 1].sum()
-                    new = (cost + total * probes + pairs, [*chosen, Part(bits, threshold)])
+                    pairs = planned * planned / 2 * within[:threshold + 1].sum()
+                    new = (cost + planned * probes + verified * pairs, [*chosen, Part(bits, threshold)])
                     if new[0] < following.get(used + threshold + 1, (math.inf,))[0]:
                         following[used + threshold + 1] = new
             plans = following
@@ -171,7 +175,7 @@ def _with_company(fingerprints: DataFrame, parts: list[Part]) -> DataFrame:
     met = (probes.groupBy("part", "key")
            .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("flip") == 0).alias("is_own"))
            .where("n > 1 and is_own").select("part", "key"))
-    return probes.join(met, ["part", "key"], "left_semi").select("fp").distinct()
+    return probes.join(met, ["part", "key"], "left_semi").select("fp")
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -181,10 +185,12 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame
     by such links; not every pair gets one of its own.
     """
     total = fingerprints.count()
+    # Each fingerprint is listed many times from here on, so few of them make a full task.
+    spread = lambda df: df.select("fp").repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
     parts = plan_parts(bits_set_together(fingerprints), total, max_distance)
     near = len(_masks(tuple(range(BITS)), max_distance // 2))
     around = _masks(tuple(range(BITS)), (max_distance + 1) // 2)
-    listed = _with_company(fingerprints, parts).select(
+    listed = spread(_with_company(spread(fingerprints), parts)).distinct().select(
         "fp", F.posexplode(F.transform(_longs(around), lambda m: F.col("fp").bitwiseXOR(m))).alias("flip", "middle"))
     # A middle has at most as many fingerprints around it as there are masks.
     groups = (listed.groupBy("middle")
