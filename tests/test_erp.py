@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from vitrina.functions.numbers import exact_amount
 from vitrina.plans import erp
 from vitrina.sources.tables import PARTNERS_SCHEMA, PRODUCT_CATALOG_SCHEMA, PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA
 
@@ -92,3 +95,29 @@ def test_order_names_keep_growing_past_five_digits(spark):
     from pyspark.sql import functions as F
     got = [r[0] for r in df.select(F.format_string("P%05d", "order_id")).collect()]
     assert got == ["P99999", "P100000"]
+
+
+def test_amounts_are_rounded_once(spark):
+    cases = [("1.5", "0.1233333", "0.18"), ("1", "0.005", "0.01"), ("-1", "0.005", "-0.01"), ("1", "0.00499999999999", "0.00"),
+             ("3", "1e2", "300.00"), ("1e-3", "5", "0.01"), ("9999999999999999", "1", "9999999999999999.00"),
+             ("0.00", "7", "0.00"), ("12.0", "316.45", "3797.40"), ("1", "1e-60", "0.00"), ("1e20", "1", None),
+             ("0.333333333333333333333", "3", "1.00"), (" 2 ", "+3.10", "6.20"), ("100000000", "0.000000001", "0.10")]
+    rows = spark.createDataFrame([(q, p) for q, p, _ in cases], "q string, p string")
+    got = [r[0] for r in rows.coalesce(1).select(exact_amount(F.col("q"), F.col("p"))).collect()]
+    assert got == [None if want is None else Decimal(want) for _, _, want in cases]
+
+
+def test_reorder_frequency(spark):
+    rows = [{5: "2023-01-05"}, {5: "2023-01-15"}, {5: "2023-01-15"}, {5: "2023-01-16"},
+            {0: "Zeta, S.A.", 5: "2023-03-01"}, {1: "Desconocido"}]
+    result = erp.import_rows(feed(spark, rows), partners(spark), catalog(spark), erp.PURCHASES)
+    got = sorted(tuple(r) for r in erp.vendor_reorder_frequency(result, catalog(spark)).collect())
+    assert got == [(100, 10, "Acme", "Lomira Cable", 4, 1.0), (102, 10, "Zeta, S.A.", "Lomira Cable", 1, None)]
+
+
+def test_basket_sizes(spark):
+    rows = [{}, {}, {0: "B"}, {0: "B", 1: "Citi Portátil "}, {0: "C"}, {0: "C", 1: "Desconocido"},
+            {0: "D", 2: "diez"}, {0: None}, {0: "E", 5: "15/03/2023"}]
+    result = erp.import_rows(feed(spark, rows, SALES_FEED_SCHEMA), partners(spark), catalog(spark), erp.SALES)
+    got = sorted(tuple(r) for r in erp.basket_sizes(result).collect())
+    assert got == [(1, 2, 1, 0.5), (2, 2, 1, 0.5)]

@@ -1,13 +1,17 @@
 """Registered jobs without reference SQL, checked against brute force on the real tables."""
 
 import math
+import os
+import shutil
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import tables_dir
 from tests.support import duck_rows
 from vitrina import jobs
+from vitrina.plans.warehouse import LoadRefused
 from vitrina.plans.warehouse_sql import STAR_CHAIN
 from vitrina.sources.tables import WINE_COLUMNS
 
@@ -71,3 +75,27 @@ def test_arrival_lag_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert utc == local and len(utc) > 0
+
+
+def _folder_with_orders(path, n):
+    os.makedirs(path)
+    orders = pq.read_table(os.path.join(tables_dir("sf0.001"), "store_orders.parquet")).slice(0, n)
+    pq.write_table(orders, os.path.join(path, "store_orders.parquet"))
+    return path
+
+
+def test_each_folder_has_its_own_warehouse_and_changes_are_noticed(spark, scratch):
+    one, other = (_folder_with_orders(os.path.join(scratch, d, "same"), n) for d, n in (("a", 40), ("b", 90)))
+    counts = [jobs.star_join(spark, f).count() for f in (one, other, one)]
+    assert counts[0] == counts[2] < counts[1]
+    shutil.copy(os.path.join(other, "store_orders.parquet"), os.path.join(one, "store_orders.parquet"))
+    spark.catalog.clearCache()
+    assert jobs.star_join(spark, one).count() == counts[1]
+    with pytest.raises(LoadRefused):
+        jobs.warehouse_load(spark, one)
+    assert jobs.star_join(spark, one).count() == counts[1]
+
+
+def test_breakdowns_read_only_the_tables_they_need(spark):
+    df = jobs.sales_by_region(spark, tables_dir("sf0.001"))
+    assert {f.rsplit("/", 2)[-2] for f in df.inputFiles()} == {"facts_ventas", "dim_region_envio"}

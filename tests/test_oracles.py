@@ -6,6 +6,7 @@ The SQL constants live beside each plan (``*_sql`` modules); a constant named
 
 import os
 import tempfile
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,7 +36,9 @@ def empty_tables():
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, scale, name, sql, empty_tables):
     folder = empty_tables if scale == "empty" else tables_dir(scale)
-    got_cols, got = spark_rows(getattr(jobs, name)(spark, folder))
+    # A load refuses stored order ids, so it gets a warehouse of its own.
+    own = [f"load_{uuid.uuid4().hex}"] if name == "warehouse_load" else []
+    got_cols, got = spark_rows(getattr(jobs, name)(spark, folder, *own))
     want_cols, want = duck_rows(sql, folder)
     problems = compare_rows(got_cols, got, want_cols, want)
     assert not problems, "\n".join(problems)

@@ -49,3 +49,12 @@ def test_empty_star_gives_empty_tables(spark):
     assert len(corr) == 16 and all(r.pearson is None for r in corr)
     assert sales.order_total_histogram(empty).count() == 0
     assert sales.best_worst_month(empty).count() == 0
+
+
+def test_gender_mean_is_rounded_once(spark):
+    # 199 orders of 0.00 and one of 0.99 (made up): a mean of 0.00495, and 0.005 for the other.
+    rows = [("A", Decimal("0.00"))] * 199 + [("A", Decimal("0.99"))] + [("B", Decimal("0.00")), ("B", Decimal("0.01"))]
+    star = spark.createDataFrame(rows, "genero string, total_orden decimal(10,2)")
+    got = {r.genero: (r.promedio, str(r.redondeado)) for r in sales._gender_means(star).collect()}
+    assert got == {"A": (0.99 / 200, "0.00"), "B": (0.005, "0.01")}
+    assert sales.top_gender_by_avg_order(star).first().genero == "B"

@@ -4,9 +4,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from tests.test_warehouse import BASE, COLS
 from vitrina.sources.tables import STORE_ORDERS_SCHEMA
 from vitrina.streaming import orders as order_stream
+from vitrina.streaming.batches import read_or_empty, write_once
 
 
 def export(spark, folder, name, rows):
@@ -49,3 +52,25 @@ def test_late_rows_update_past_months(spark, scratch):
     ids = sorted((r.fecha_id, r.fecha) for r in dims["dim_fecha"].collect())
     assert ids == [(1, dt.date(2023, 3, 30)), (2, dt.date(2023, 3, 31)), (3, dt.date(2023, 3, 15)),
                    (4, dt.date(2023, 7, 1))]
+
+
+def test_a_null_in_a_later_file_is_no_repeat_of_a_zero(spark, scratch):
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    state, progress = os.path.join(scratch, "star"), os.path.join(scratch, "progress")
+    export(spark, exports, "orders/a.csv", [{"order_id": 1, "quantity": 0}])
+    export(spark, exports, "orders/b.csv", [{"order_id": 1, "quantity": None}, {"order_id": 1, "quantity": 0}])
+    order_stream.start_order_stream(spark, exports, state, progress).awaitTermination()
+    _, fact, quarantine = order_stream.stream_star(spark, state)
+    assert fact.count() == 1
+    assert [(r.source_file, r.line_no, r.reason) for r in quarantine.collect()] == [("orders/b.csv", 1, "repeated_key")]
+
+
+def test_a_write_that_stopped_half_way_leaves_no_rows(spark, scratch):
+    rows = spark.range(6).selectExpr("id", "cast(if(id = 5, raise_error('stopped'), id) as long) as n")
+    with pytest.raises(Exception, match="stopped"):
+        write_once(rows.repartition(3), scratch, "things", 0)
+    assert read_or_empty(spark, scratch, "things", "id BIGINT").count() == 0
+    for _ in range(2):  # the batch is replayed, and replayed again after it was committed
+        write_once(spark.range(6), scratch, "things", 0)
+        assert read_or_empty(spark, scratch, "things", "id BIGINT").count() == 6

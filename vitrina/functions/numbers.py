@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # Surrounding white space is allowed and ignored.
 DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
-# Exact type used to multiply quantities by prices taken from text.
-EXACT_DECIMAL = "decimal(24,8)"
+# Its sign, whole digits, fraction without trailing zeros, and exponent.
+_PARTS = r"^([+-]?)0*([0-9]*)(?:\.([0-9]*?)0*)?(?:[eE]([+-]?[0-9]+))?$"
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -22,21 +22,44 @@ def text_to_double(text: Column) -> Column:
     return F.trim(text).try_cast("double")
 
 
-def text_to_decimal(text: Column, decimal_type: str = EXACT_DECIMAL) -> Column:
-    return F.trim(text).try_cast(decimal_type)
+def exact_amount(quantity: Column, price: Column) -> Column:
+    """The product of two decimal texts, rounded once, half-up, to cents (``decimal(18,2)``).
 
+    The digits are multiplied as whole numbers and the decimal point is placed afterwards.
+    Numbers of more than 18 significant digits are multiplied as doubles. Null when a text
+    is unreadable or the amount has more than 16 digits before the point.
+    """
+    def digits(text: Column) -> Column:
+        part = lambda n: F.regexp_extract(F.trim(text), _PARTS, n)
+        return F.struct((part(1) == "-").alias("minus"), part(2).alias("whole"), part(3).alias("fraction"),
+                        F.coalesce(part(4).try_cast("int"), F.lit(0)).alias("exponent"))
 
-def round_cents(x: Column) -> Column:
-    """Round half-up to two decimals (Spark rounds decimals half-up)."""
-    return F.round(x, 2)
+    def multiply(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        coefficient = lambda d: F.concat(F.lit("0"), d["whole"], d["fraction"]).try_cast("decimal(18,0)")
+        beyond_cents = F.length(a["fraction"]) + F.length(b["fraction"]) - a["exponent"] - b["exponent"] - 2
+        return F.struct((coefficient(a) * coefficient(b)).alias("product"), (a["minus"] != b["minus"]).alias("minus"),
+                        F.least(F.greatest(beyond_cents, F.lit(-40)), F.lit(40)).alias("dropped"))
+
+    def cents(m: Column) -> Column:
+        half = F.concat(F.lit("5"), F.repeat(F.lit("0"), m["dropped"] - 1)).try_cast("decimal(37,0)")
+        text = (F.when((m["product"] == 0) | (m["dropped"] > 37), F.lit("0"))
+                .when(m["dropped"] <= 0, F.concat(m["product"].cast("string"), F.repeat(F.lit("0"), -m["dropped"])))
+                .otherwise(F.regexp_replace((m["product"] + half).cast("string"),
+                                            F.concat(F.lit(".{0,"), m["dropped"].cast("string"), F.lit("}$")), F.lit(""))))
+        return F.struct(F.concat(F.lit("00"), text).alias("text"), m["minus"].alias("minus"))
+
+    def money(c: Column) -> Column:
+        return F.concat(F.when(c["minus"], "-").otherwise(""), F.regexp_replace(c["text"], "(..)$", ".$1")).try_cast("decimal(18,2)")
+
+    # Each step is evaluated once for the next one.
+    then = lambda value, step: F.transform(F.array(value), step)[0]
+    product = then(F.struct(digits(quantity).alias("a"), digits(price).alias("b")), multiply)
+    rough = F.round(text_to_double(quantity) * text_to_double(price), 2).try_cast("decimal(18,2)")
+    return then(product, lambda m: F.when(m["product"].isNull(), rough).otherwise(then(cents(m), money)))
 
 
 def money_text(amount: Column, prefix: str = "Q") -> Column:
     """Money as text: prefix, the amount rounded half-up to cents, no grouping."""
-    cents = F.round(amount.cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+    cents = F.round(amount, 2).cast("decimal(38,2)")
     return F.concat(F.lit(prefix), cents.cast("string"))
-
-
-def line_total(quantity: Column, price: Column) -> Column:
-    """Quantity times price, rounded half-up to cents."""
-    return round_cents(quantity * price)

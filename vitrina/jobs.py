@@ -8,6 +8,7 @@ input folder) or under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,21 @@ from vitrina.sources.csv import csv_scan_delimited, csv_scan_text, read_csv_with
 from vitrina.sources.tables import (PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS,
                                     WINE_SCHEMA, read_table, read_wine_samples)
 from vitrina.plans import warehouse as wh
-from vitrina.sources.tables import read_store_orders
+from vitrina.sources.tables import read_store_orders, source_fingerprint
 
 
 # --------------------------------------------------------------------------- helpers
 
-def warehouse_database(spark: SparkSession, source_dir: str) -> str:
+def _named_after(source_dir: str) -> str:
+    """Part of a database name: the folder's last name, and a hash that tells equal last names apart."""
+    path = source_dir.rstrip("/")
+    tail = re.sub(r"[^0-9a-zA-Z]+", "_", path.rsplit("/", 1)[-1]).strip("_").lower()
+    return f"{tail}_{hashlib.md5(path.encode()).hexdigest()[:8]}"
+
+
+def warehouse_database(source_dir: str) -> str:
     """Name of the warehouse database filled from ``source_dir``."""
-    tail = source_dir.rstrip("/").rsplit("/", 1)[-1]
-    return "tienda_" + re.sub(r"[^0-9a-zA-Z]+", "_", tail).strip("_").lower()
+    return "tienda_" + _named_after(source_dir)
 
 
 def warehouse_location(spark: SparkSession, database: str) -> str | None:
@@ -52,17 +59,20 @@ def _star_parts(spark, source_dir):
 
 
 def ensure_warehouse(spark: SparkSession, source_dir: str) -> str:
-    """Load the warehouse of ``source_dir`` unless its fact already holds rows."""
-    db = warehouse_database(spark, source_dir)
-    loc = warehouse_location(spark, db)
-    wh.create_warehouse(spark, db, loc)
-    if spark.table(f"`{db}`.`{wh.FACT_TABLE}`").limit(1).count() == 0:
+    """Load the warehouse of ``source_dir`` unless it was loaded from just these files."""
+    db = warehouse_database(source_dir)
+    wh.create_warehouse(spark, db, warehouse_location(spark, db))
+    if wh.source_of(spark, db) != _orders_fingerprint(spark, source_dir):
         wh.drop_warehouse(spark, db)
         wh.drop_quarantine(spark, db)
-        wh.load_warehouse(spark, _orders(spark, source_dir), db, loc)
+        warehouse_load(spark, source_dir)
     return db
 
 
+def _orders_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    return source_fingerprint(spark, f"{source_dir.rstrip('/')}/store_orders.parquet")
+
+
 # --------------------------------------------------------------------------- warehouse
 
 def clean_store_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,31 +143,28 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact
 
 
-def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the warehouse of ``source_dir``: drop its star tables, then load them.
+def warehouse_load(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Load the order exports into the warehouse and return the fact rows of this load.
 
-    The load itself refuses order ids that are already stored; dropping first makes the
-    job repeatable as a full rebuild.
+    Refused as a whole, with nothing written, when its order ids are already stored.
     """
-    db = warehouse_database(spark, source_dir)
-    loc = warehouse_location(spark, db)
-    wh.create_warehouse(spark, db, loc)
-    wh.drop_warehouse(spark, db)
-    wh.drop_quarantine(spark, db)
-    wh.load_warehouse(spark, _orders(spark, source_dir), db, loc)
-    return spark.table(f"`{db}`.`{wh.FACT_TABLE}`")
+    db = database or warehouse_database(source_dir)
+    fingerprint = _orders_fingerprint(spark, source_dir)
+    loaded = wh.load_warehouse(spark, _orders(spark, source_dir), db, warehouse_location(spark, db))
+    wh.set_source(spark, db, fingerprint)
+    return loaded
 
 
 def warehouse_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the warehouse database and tables when absent; list expected and present tables."""
-    db = warehouse_database(spark, source_dir)
+    db = warehouse_database(source_dir)
     wh.create_warehouse(spark, db, warehouse_location(spark, db))
     return wh.verify_tables(spark, db)
 
 
 def warehouse_teardown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop the six star tables, fact first, keeping the database."""
-    db = warehouse_database(spark, source_dir)
+    db = warehouse_database(source_dir)
     return wh.drop_warehouse(spark, db)
 
 
@@ -175,104 +182,104 @@ def star_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- sales analysis
 
-def _star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Star rows for the analyses: read through the star join of the stored tables."""
-    return star_join(spark, source_dir)
+def _star(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The star's ``columns`` (all by default), joined from only the stored tables that hold them."""
+    return wh.stored_star_join(spark, ensure_warehouse(spark, source_dir), columns or wh.STAR_JOIN_COLUMNS)
 
 
 def basic_order_stats(spark, source_dir):
     """Mean, exact median and mode of age, unit price, quantity and order total."""
-    return sales.basic_order_stats(_star(spark, source_dir))
+    return sales.basic_order_stats(_star(spark, source_dir, "edad", "precio_unitario", "cantidad", "total_orden"))
 
 
 def sales_by_category(spark, source_dir):
     """Exact sales total per product category."""
-    return sales.sales_by_category(_star(spark, source_dir))
+    return sales.sales_by_category(_star(spark, source_dir, "categoria", "total_orden"))
 
 
 def sales_by_region(spark, source_dir):
     """Exact sales total per shipping region."""
-    return sales.sales_by_region(_star(spark, source_dir))
+    return sales.sales_by_region(_star(spark, source_dir, "region", "total_orden"))
 
 
 def sales_by_payment_method(spark, source_dir):
     """Orders and exact sales total per payment method."""
-    return sales.sales_by_payment_method(_star(spark, source_dir))
+    return sales.sales_by_payment_method(_star(spark, source_dir, "metodo_pago", "total_orden"))
 
 
 def monthly_sales(spark, source_dir):
     """Exact sales total per calendar month of purchase."""
-    return sales.monthly_sales(_star(spark, source_dir))
+    return sales.monthly_sales(_star(spark, source_dir, "fecha", "total_orden"))
 
 
 def monthly_sales_by_category(spark, source_dir):
     """Exact sales total per month and category, for category trends."""
-    return sales.monthly_sales_by_category(_star(spark, source_dir))
+    return sales.monthly_sales_by_category(_star(spark, source_dir, "fecha", "categoria", "total_orden"))
 
 
 def units_by_product(spark, source_dir):
     """Units sold per product name, price variants merged."""
-    return sales.units_by_product(_star(spark, source_dir))
+    return sales.units_by_product(_star(spark, source_dir, "nombre_producto", "cantidad"))
 
 
 def avg_order_by_gender(spark, source_dir):
     """Average order total per customer gender."""
-    return sales.avg_order_by_gender(_star(spark, source_dir))
+    return sales.avg_order_by_gender(_star(spark, source_dir, "genero", "total_orden"))
 
 
 def order_correlation(spark, source_dir):
     """Pearson correlation of age, unit price, quantity and order total, all 16 pairs."""
-    return sales.order_correlation(_star(spark, source_dir))
+    return sales.order_correlation(_star(spark, source_dir, "edad", "precio_unitario", "cantidad", "total_orden"))
 
 
 def age_total_scatter(spark, source_dir):
     """Scatter points of age against order total with their counts."""
-    return sales.age_total_scatter(_star(spark, source_dir))
+    return sales.age_total_scatter(_star(spark, source_dir, "edad", "total_orden"))
 
 
 def order_total_box_by_gender(spark, source_dir):
     """Box-plot statistics of order totals per gender."""
-    return sales.order_total_box_by_gender(_star(spark, source_dir))
+    return sales.order_total_box_by_gender(_star(spark, source_dir, "genero", "total_orden"))
 
 
 def order_total_outliers_by_gender(spark, source_dir):
     """Orders beyond their gender's box-plot whiskers."""
-    return sales.order_total_outliers_by_gender(_star(spark, source_dir))
+    return sales.order_total_outliers_by_gender(_star(spark, source_dir, "order_id", "genero", "total_orden"))
 
 
 def order_total_histogram(spark, source_dir):
     """20-bin equal-width histogram of order totals."""
-    return sales.order_total_histogram(_star(spark, source_dir))
+    return sales.order_total_histogram(_star(spark, source_dir, "total_orden"))
 
 
 def approx_order_total_quartiles(spark, source_dir):
     """Approximate quartiles of order totals per gender (mergeable sketch)."""
-    return sales.approx_order_total_quartiles(_star(spark, source_dir))
+    return sales.approx_order_total_quartiles(_star(spark, source_dir, "genero", "total_orden"))
 
 
 def top_products(spark, source_dir):
     """The ten product names with the most units."""
-    return sales.top_products(_star(spark, source_dir))
+    return sales.top_products(_star(spark, source_dir, "nombre_producto", "cantidad"))
 
 
 def top_category(spark, source_dir):
     """The category with the highest sales total."""
-    return sales.top_category(_star(spark, source_dir))
+    return sales.top_category(_star(spark, source_dir, "categoria", "total_orden"))
 
 
 def top_region(spark, source_dir):
     """The region with the highest sales total."""
-    return sales.top_region(_star(spark, source_dir))
+    return sales.top_region(_star(spark, source_dir, "region", "total_orden"))
 
 
 def top_gender_by_avg_order(spark, source_dir):
     """The gender with the highest average order total."""
-    return sales.top_gender_by_avg_order(_star(spark, source_dir))
+    return sales.top_gender_by_avg_order(_star(spark, source_dir, "genero", "total_orden"))
 
 
 def best_worst_month(spark, source_dir):
     """The best and worst month by sales total, labelled like 'October 2023'."""
-    return sales.best_worst_month(_star(spark, source_dir))
+    return sales.best_worst_month(_star(spark, source_dir, "fecha", "total_orden"))
 
 
 def sales_insights(spark, source_dir):
@@ -282,7 +289,7 @@ def sales_insights(spark, source_dir):
 
 def sales_analysis_report(spark, source_dir):
     """Write the analysis tables into ``<warehouse>_report`` and return the findings."""
-    db = warehouse_database(spark, source_dir) + "_report"
+    db = warehouse_database(source_dir) + "_report"
     return sales.sales_analysis_report(_star(spark, source_dir), db, warehouse_location(spark, db))
 
 
@@ -338,8 +345,7 @@ def approx_wine_quartiles(spark, source_dir):
 
 
 def profile_database(source_dir: str) -> str:
-    tail = source_dir.rstrip("/").rsplit("/", 1)[-1]
-    return "perfil_" + re.sub(r"[^0-9a-zA-Z]+", "_", tail).strip("_").lower()
+    return "perfil_" + _named_after(source_dir)
 
 
 def wine_profile_from_file(spark: SparkSession, csv_path: str, database: str) -> DataFrame:
@@ -441,9 +447,18 @@ def product_margin(spark, source_dir):
     return erp.product_margin(bought, sold)
 
 
+def vendor_reorder_frequency(spark, source_dir):
+    """Purchase orders per vendor and product, and the median days between them."""
+    return erp.vendor_reorder_frequency(_import(spark, source_dir, erp.PURCHASES), read_table(spark, source_dir, "product_catalog"))
+
+
+def customer_basket_sizes(spark, source_dir):
+    """Baskets by their number of distinct products, and the share that the import splits."""
+    return erp.basket_sizes(_import(spark, source_dir, erp.SALES))
+
+
 def erp_database(source_dir: str) -> str:
-    tail = source_dir.rstrip("/").rsplit("/", 1)[-1]
-    return "erp_" + re.sub(r"[^0-9a-zA-Z]+", "_", tail).strip("_").lower()
+    return "erp_" + _named_after(source_dir)
 
 
 def import_feed_file(spark: SparkSession, feed_csv: str, source_dir: str, purchases: bool) -> DataFrame:

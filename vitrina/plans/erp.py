@@ -16,13 +16,15 @@ Here each lookup is a join of the whole feed against a name -> id table built on
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import parse_iso_date
-from vitrina.functions.numbers import is_decimal_text, text_to_decimal, text_to_double
+from vitrina.functions.numbers import exact_amount, is_decimal_text, text_to_double
 from vitrina.operators.ordering import number_rows
+from vitrina.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,7 @@ def parse_feed(feed: DataFrame, flow: Flow) -> DataFrame:
         F.coalesce(readable, F.lit(False)).alias("readable"),
         text_to_double(F.col("quantity")).alias("qty"),
         text_to_double(F.col("unit_price")).alias("price"),
-        text_to_decimal(F.col("quantity")).alias("qty_exact"),
-        text_to_decimal(F.col("unit_price")).alias("price_exact"),
+        exact_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
         parse_iso_date(F.col("order_date")).alias("date_order"))
 
 
@@ -79,55 +80,63 @@ def lowest_id_by_name(table: DataFrame, id_col: str) -> DataFrame:
     return table.groupBy("name").agg(F.min(id_col).alias(id_col))
 
 
-def resolve_products(readable_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(line_no, product_id) for readable rows whose product names a catalog product."""
-    ids = lowest_id_by_name(catalog, "product_id")
-    return (readable_rows.join(ids.withColumnRenamed("name", "product"), "product")
-            .select("line_no", "product_id"))
-
-
-@dataclass
 class ImportResult:
-    partners: DataFrame
-    resolved: DataFrame
-    rejected: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    status: DataFrame
-    accepted: DataFrame
+    """The outputs of one import; each is planned, and stored where needed, when first asked for."""
+
+    def __init__(self, feed: DataFrame, partners: DataFrame, catalog: DataFrame, flow: Flow, first_order):
+        self._feed, self._before, self._catalog, self._flow, self._first = feed, partners, catalog, flow, first_order
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every feed row, parsed, with the ``product_id`` that its product names, if any."""
+        ids = lowest_id_by_name(self._catalog, "product_id").withColumnRenamed("name", "product")
+        return parse_feed(self._feed, self._flow).join(ids, "product", "left")
+
+    @cached_property
+    def partners(self) -> DataFrame:
+        return upsert_partners(parse_feed(self._feed, self._flow).where("readable"), self._before, self._flow)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """(line_no, product_id) of readable rows whose product names a catalog product."""
+        return self.rows.where("readable and product_id is not null").select("line_no", "product_id")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        reason = F.when(~F.col("readable"), F.lit("bad_value")).when(F.col("product_id").isNull(), F.lit("product_not_found"))
+        return (self.rows.select("line_no", self._flow.party, "product", reason.alias("reason"))
+                .where("reason is not null"))
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """Accepted rows with the order they become and their partner."""
+        accepted = self.rows.where("readable and product_id is not null")
+        party_ids = lowest_id_by_name(self.partners, "partner_id").withColumnRenamed("name", self._flow.party)
+        return cut_lineage(number_rows(accepted, ["line_no"], "order_id", start=self._first)
+                           .join(party_ids, self._flow.party))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.accepted.select(
+            "order_id", F.format_string(f"{self._flow.prefix}%05d", F.col("order_id")).alias("order_name"),
+            "line_no", "partner_id", "date_order", F.lit(self._flow.state).alias("state"))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.accepted.select("order_id", "product_id", "qty", "price", "amount",
+                                    F.col("product").alias("name"), "partner_id", "date_order")
+
+    @cached_property
+    def status(self) -> DataFrame:
+        done = self.orders.select("line_no", F.lit(self._flow.accepted).alias("outcome"), "order_name")
+        return done.unionByName(self.rejected.select("line_no", F.col("reason").alias("outcome"),
+                                                     F.lit(None).cast("string").alias("order_name")))
 
 
 def import_rows(feed: DataFrame, partners: DataFrame, catalog: DataFrame, flow: Flow,
                 first_order: int | F.Column = 1) -> ImportResult:
     """Plan the import of ``feed`` against ``partners`` and ``catalog``."""
-    from vitrina.session import cut_lineage
-
-    parsed = cut_lineage(parse_feed(feed, flow))
-    readable = parsed.where("readable")
-    partners_after = upsert_partners(readable, partners, flow)
-    resolved = resolve_products(readable, catalog)
-    with_product = readable.join(resolved, "line_no", "left")
-    rejected = (parsed.where(~F.col("readable"))
-                .select("line_no", flow.party, "product", F.lit("bad_value").alias("reason"))
-                .unionByName(with_product.where(F.col("product_id").isNull())
-                             .select("line_no", flow.party, "product",
-                                     F.lit("product_not_found").alias("reason"))))
-    accepted = with_product.where(F.col("product_id").isNotNull())
-    party_ids = lowest_id_by_name(partners_after, "partner_id").withColumnRenamed("name", flow.party)
-    numbered = cut_lineage(number_rows(accepted, ["line_no"], "order_id", start=first_order)
-                           .join(party_ids, flow.party))
-    orders = numbered.select(
-        "order_id", F.format_string(f"{flow.prefix}%05d", F.col("order_id")).alias("order_name"),
-        "line_no", "partner_id", "date_order", F.lit(flow.state).alias("state"))
-    lines = numbered.select("order_id", "product_id", "qty", "price", "qty_exact", "price_exact",
-                            F.col("product").alias("name"), "partner_id", "date_order")
-    status = (parsed.select("line_no")
-              .join(orders.select("line_no", "order_name"), "line_no", "left")
-              .join(rejected.select("line_no", "reason"), "line_no", "left")
-              .select("line_no", F.coalesce("reason", F.lit(flow.accepted)).alias("outcome"),
-                      F.when(F.col("reason").isNull(), F.col("order_name")).alias("order_name")))
-    return ImportResult(partners=partners_after, resolved=resolved, rejected=rejected, orders=orders,
-                        lines=lines, status=status, accepted=numbered)
+    return ImportResult(feed, partners, catalog, flow, first_order)
 
 
 def purchase_order_lines(result: ImportResult) -> DataFrame:
@@ -154,11 +163,10 @@ def vendor_bills(result: ImportResult) -> DataFrame:
     The amount is quantity times unit price from the feed's decimal text, exact, then
     rounded half-up to cents; the feed's own total is not read.
     """
-    amount = F.round(F.col("qty_exact") * F.col("price_exact"), 2).cast("decimal(18,2)")
-    return (result.orders.join(result.lines.select("order_id", "qty_exact", "price_exact"), "order_id")
+    return (result.orders.join(result.lines.select("order_id", "amount"), "order_id")
             .select(F.col("order_id").alias("bill_id"), F.col("order_name").alias("invoice_origin"),
                     "partner_id", F.col("date_order").alias("invoice_date"),
-                    F.col("date_order").alias("invoice_date_due"), amount.alias("amount"),
+                    F.col("date_order").alias("invoice_date_due"), "amount",
                     F.lit("posted").alias("state")))
 
 
@@ -196,6 +204,43 @@ def product_margin(purchase_lines: DataFrame, sales_lines: DataFrame) -> DataFra
                                                F.when(F.col("costo_medio") != 0, F.col("costo_medio")))))
 
 
+def vendor_reorder_frequency(result: ImportResult, catalog: DataFrame) -> DataFrame:
+    """Purchase orders per vendor and product, and the median days from one to the next.
+
+    Orders are first counted per date: those after the first on a date follow by 0 days, so
+    only distinct dates are put in order, however often a pair is ordered.
+    """
+    pair = ["partner_id", "product_id"]
+    dates = result.lines.groupBy(*pair, "date_order").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.lag("date_order").over(Window.partitionBy(*pair).orderBy("date_order")))
+    gaps = F.array(F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("times")),
+                   F.struct(F.date_diff("date_order", "before").alias("days"), F.lit(1).cast("long").alias("times")))
+    spread = dates.select(*pair, "n", F.posexplode(gaps).alias("kind", "gap")).select(
+        *pair, F.when(F.col("kind") == 0, F.col("n")).otherwise(0).alias("n"),
+        F.when((F.col("gap.times") > 0), F.col("gap.days")).alias("days"), F.greatest("gap.times", F.lit(1)).alias("times"))
+    per = spread.groupBy(*pair).agg(F.sum("n").cast("long").alias("pedidos"),
+                                    F.percentile("days", 0.5, F.col("times")).alias("mediana_dias"))
+    return (per.join(result.partners.select("partner_id", F.col("name").alias("proveedor")), "partner_id")
+            .join(catalog.select("product_id", F.col("name").alias("producto")), "product_id")
+            .select(*pair, "proveedor", "producto", "pedidos", "mediana_dias"))
+
+
+def basket_sizes(result: ImportResult) -> DataFrame:
+    """How many products customers buy on one date, and how often the import splits such a basket.
+
+    A basket is all rows of one customer and date, unreadable quantities or prices included;
+    it is split when the import makes two or more orders of it.
+    """
+    orders = F.sum((F.col("readable") & F.col("product_id").isNotNull()).cast("long"))
+    products = (result.rows.where("customer is not null and product is not null and date_order is not null")
+                .groupBy("customer", "date_order", "product").agg(orders.alias("orders")))
+    baskets = products.groupBy("customer", "date_order").agg(
+        F.count(F.lit(1)).cast("long").alias("productos"), F.sum("orders").alias("orders"))
+    return (baskets.groupBy("productos").agg(F.count(F.lit(1)).cast("long").alias("cestas"),
+                                             F.count_if(F.col("orders") > 1).cast("long").alias("divididas"))
+            .withColumn("parte_dividida", F.col("divididas") / F.col("cestas")))
+
+
 # Tables written by a full import, by name.
 def import_tables(result: ImportResult, flow: Flow) -> dict[str, DataFrame]:
     if flow is PURCHASES:

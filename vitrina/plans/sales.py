@@ -22,6 +22,11 @@ def _total(col: str = "total_orden") -> F.Column:
     return F.sum(col).cast("decimal(20,2)").alias("total")
 
 
+def _mean(col: str = "total_orden") -> F.Column:
+    """The mean as a double: the exact sum divided once."""
+    return F.try_divide(F.sum(col).cast("double"), F.count(col))
+
+
 def basic_order_stats(star: DataFrame) -> DataFrame:
     """Mean, exact median and mode (smallest on a tie) of age, price, quantity and total.
 
@@ -68,7 +73,7 @@ def units_by_product(star: DataFrame) -> DataFrame:
 
 
 def avg_order_by_gender(star: DataFrame) -> DataFrame:
-    return star.groupBy("genero").agg(F.avg("total_orden").cast("double").alias("promedio"))
+    return star.groupBy("genero").agg(_mean().alias("promedio"))
 
 
 def order_correlation(star: DataFrame) -> DataFrame:
@@ -118,9 +123,18 @@ def top_region(star: DataFrame) -> DataFrame:
 
 
 def _gender_means(star: DataFrame) -> DataFrame:
-    """Per gender: the exact decimal mean of order totals and the same mean as a double."""
-    exact = F.sum("total_orden").cast("decimal(38,2)") / F.count(F.lit(1)).cast("decimal(20,0)")
-    return star.groupBy("genero").agg(exact.alias("exacto"), F.avg("total_orden").cast("double").alias("promedio"))
+    """Per gender: the mean of order totals, to rank by, as a double, and rounded once to cents.
+
+    The total in cents is divided as a whole number, so ranking and rounding see no cut decimals.
+    """
+    cents = (F.coalesce(F.sum("total_orden"), F.lit(0)) * 100).cast("decimal(18,0)").cast("long")
+    n = F.count("total_orden")
+    sums = star.groupBy("genero").agg(cents.alias("c"), n.alias("n"), _mean().alias("promedio")).where("n > 0")
+    rest = F.pmod(F.col("c"), F.col("n"))
+    whole = F.expr("(c - pmod(c, n)) div n")
+    half_up = F.when(F.col("c") >= 0, F.expr("(2 * c + n) div (2 * n)")).otherwise(-F.expr("(2 * -c + n) div (2 * n)"))
+    return sums.select("genero", "promedio", F.struct(whole.alias("cents"), (rest / F.col("n")).alias("part")).alias("exacto"),
+                       (half_up.cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("redondeado"))
 
 
 def top_gender_by_avg_order(star: DataFrame) -> DataFrame:
@@ -151,7 +165,7 @@ def sales_insights(star: DataFrame) -> DataFrame:
     # The gender average is ranked and formatted on its exact decimal mean.
     gen = top_group(_gender_means(star), "genero", "exacto").select(
         F.lit("top_gender_avg").alias("insight"), F.col("genero").alias("label"),
-        money_text(F.col("exacto")).alias("value"))
+        money_text(F.col("redondeado")).alias("value"))
     return cat.unionByName(reg).unionByName(months).unionByName(prod).unionByName(gen)
 
 

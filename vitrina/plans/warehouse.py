@@ -11,6 +11,7 @@ a one-shot load and incremental loads (streaming), given what is already stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -61,6 +62,7 @@ STAR_DDL = {
 }
 DIMENSION_TABLES = ["dim_fecha", "dim_cliente", "dim_producto", "dim_metodo_pago", "dim_region_envio"]
 FACT_TABLE = "facts_ventas"
+SOURCE_PROPERTY = "vitrina.source"
 STAR_TABLES = DIMENSION_TABLES + [FACT_TABLE]
 QUARANTINE_TABLE = "order_quarantine"
 # Refused rows are kept apart from the star, in a sibling database with this suffix.
@@ -95,8 +97,12 @@ def clean_store_orders(raw: DataFrame) -> DataFrame:
     smallest ``(source_file, line_no)``. Removing repeats before filling keeps a null and
     a 0 in the same place apart. Text is not trimmed or case-folded.
     """
-    kept = distinct_keep_first(raw, ORDER_BUSINESS_COLUMNS, ORD)
-    filled = fill_missing(kept, NUMERIC_BUSINESS, TEXT_BUSINESS)
+    return fill_and_parse(distinct_keep_first(raw, ORDER_BUSINESS_COLUMNS, ORD))
+
+
+def fill_and_parse(distinct: DataFrame) -> DataFrame:
+    """Export rows without repeats, their nulls filled and the purchase date read day first."""
+    filled = fill_missing(distinct, NUMERIC_BUSINESS, TEXT_BUSINESS)
     return filled.withColumn("fecha", parse_day_first(F.col("purchase_date"))).select(
         *ORDER_BUSINESS_COLUMNS, "fecha", *ORD)
 
@@ -145,6 +151,7 @@ class StarState:
 
 @dataclass
 class StarIncrement:
+    distinct: DataFrame
     clean: DataFrame
     loaded: DataFrame
     quarantine: DataFrame
@@ -279,16 +286,18 @@ def all_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None = None)
 def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrement:
     """Everything a load of ``raw`` adds to a star that already holds ``state``."""
     state = state or StarState()
-    clean = clean_store_orders(raw)
-    # History only matters where it shares an order id with this load (filled ids compare
-    # to filled ids), so it is cut down to those ids before it meets the new rows.
-    ids = clean.select("order_id").distinct()
+    distinct = distinct_keep_first(raw, ORDER_BUSINESS_COLUMNS, ORD)
+    # History only matters where it shares an order id with this load, so it is cut down to
+    # those ids before it meets the new rows. Rows are compared as exported: a null and a 0
+    # are no repeats of one another.
     if state.seen is not None:
-        seen = state.seen.select(*ORDER_BUSINESS_COLUMNS).join(ids, "order_id", "left_semi")
-        cond = [clean[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
-        clean = clean.join(seen, cond, "left_anti")
+        ids = distinct.select(F.col("order_id").alias("_id")).distinct()
+        seen = state.seen.select(*ORDER_BUSINESS_COLUMNS).join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+        cond = [distinct[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
+        distinct = distinct.join(seen, cond, "left_anti")
     # Loaded rows, the quarantine and the de-duplication state all read the clean rows.
-    clean = cut_lineage(clean)
+    distinct = cut_lineage(distinct)
+    clean = fill_and_parse(distinct)
     loaded_before = None
     if state.fact_ids is not None:
         ids = clean.select("order_id").distinct()
@@ -297,7 +306,7 @@ def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrem
     # Five dimensions and the fact all read the loaded rows: materialise them once.
     loaded = cut_lineage(loaded)
     new_dims = all_dimensions(loaded, state.dims)
-    return StarIncrement(clean=clean, loaded=loaded, quarantine=quarantine, new_dims=new_dims)
+    return StarIncrement(distinct=distinct, clean=clean, loaded=loaded, quarantine=quarantine, new_dims=new_dims)
 
 
 def fact_rows(loaded: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -321,16 +330,18 @@ def fact_rows(loaded: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                     F.col("order_total").alias("total_orden")))
 
 
-def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The fact joined back to its five dimensions: the wide table the analyses read."""
-    d, c, p, m, r = (dims[n] for n in DIMENSION_TABLES)
-    return (fact
-            .join(c, "cliente_id")
-            .join(p, "producto_id")
-            .join(d, "fecha_id")
-            .join(m, "metodo_pago_id")
-            .join(r, "region_envio_id")
-            .select(*STAR_JOIN_COLUMNS))
+def star_join(fact: DataFrame, dims: dict[str, DataFrame], columns: Sequence[str] = STAR_JOIN_COLUMNS) -> DataFrame:
+    """The fact joined back to its dimensions: the wide table the analyses read.
+
+    Only dimensions that hold one of ``columns`` are joined. A load writes the parent of
+    every fact row, so leaving out a join changes no rows.
+    """
+    wide = fact
+    for name, key in (("dim_cliente", "cliente_id"), ("dim_producto", "producto_id"), ("dim_fecha", "fecha_id"),
+                      ("dim_metodo_pago", "metodo_pago_id"), ("dim_region_envio", "region_envio_id")):
+        if set(columns) & set(dims[name].columns) - {key}:
+            wide = wide.join(dims[name], key)
+    return wide.select(*columns)
 
 
 def build_star(raw: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame, DataFrame]:
@@ -443,10 +454,21 @@ def read_star(spark: SparkSession, database: str) -> tuple[dict[str, DataFrame],
     return dims, spark.table(_qualified(database, FACT_TABLE))
 
 
-def stored_star_join(spark: SparkSession, database: str) -> DataFrame:
-    """The star join read from the six stored tables."""
+def stored_star_join(spark: SparkSession, database: str, columns: Sequence[str] = STAR_JOIN_COLUMNS) -> DataFrame:
+    """The star join read from the stored tables that hold ``columns``."""
     dims, fact = read_star(spark, database)
-    return star_join(fact, dims)
+    return star_join(fact, dims, columns)
+
+
+def set_source(spark: SparkSession, database: str, fingerprint: str) -> None:
+    """Note on the fact table which input it was loaded from."""
+    spark.sql(f"ALTER TABLE {_qualified(database, FACT_TABLE)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{fingerprint}')")
+
+
+def source_of(spark: SparkSession, database: str) -> str | None:
+    """The input noted on the fact table; none before a load has ended."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_qualified(database, FACT_TABLE)}").where(F.col("key") == SOURCE_PROPERTY).collect()
+    return rows[0]["value"] if rows else None
 
 
 def append_to_table(df: DataFrame, database: str, table: str) -> None:

@@ -6,6 +6,8 @@ stable whatever the file holds, and lets Parquet prune columns and push filters.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Online-store order export: the shop's 12 business columns, then where the row came from.
@@ -91,9 +93,15 @@ def read_wine_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "wine_samples")
 
 
-def read_sql(spark: SparkSession, query: str) -> DataFrame:
-    """A SQL query over the session catalog, as a DataFrame (planned like any other)."""
-    return spark.sql(query)
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files under ``path``, as one hash."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,

@@ -2,14 +2,17 @@
 
 Each stream keeps its outputs and its state as Parquet folders partitioned by the
 micro-batch id (``lote``). A batch writes every table partition at most once: when a
-restart replays a batch whose partition is already committed, the write is skipped;
-a partition left uncommitted by a failed attempt is invisible to readers. State for
+restart replays a batch whose partition is already there, the write is skipped. A write
+goes to a folder of its own beside the tables and is renamed into place when complete, so
+readers never meet a part of one. This needs a file system with atomic renames. State for
 batch ``b`` is whatever lies in partitions before ``b``, so a replayed batch sees
 exactly what its first attempt saw.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +44,15 @@ def partition_path(root: str, table: str, batch_id: int) -> str:
 def write_once(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``table`` unless already committed."""
     path = partition_path(root, table, batch_id)
-    if exists(df.sparkSession, path + "/_SUCCESS"):
+    spark = df.sparkSession
+    if exists(spark, path):
         return
-    df.write.mode("append").parquet(path)
+    attempt = f"{root.rstrip('/')}/_attempts/{table}-{batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    ensure_folder(spark, path.rsplit("/", 1)[0])
+    fs, source = _fs_path(spark, attempt)
+    if not fs.rename(source, _fs_path(spark, path)[1]):
+        raise RuntimeError(f"could not move {attempt} to {path}")
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema: str,

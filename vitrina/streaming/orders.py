@@ -52,7 +52,7 @@ def load_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
     dims = {d: read_or_empty(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id + 1)
             for d in wh.DIMENSION_TABLES}
     write_once(wh.fact_rows(loaded, dims), state_root, wh.FACT_TABLE, batch_id)
-    write_once(inc.clean.select(*ORDER_BUSINESS_COLUMNS), state_root, "seen", batch_id)
+    write_once(inc.distinct.select(*ORDER_BUSINESS_COLUMNS), state_root, "seen", batch_id)
     write_once(loaded.select("order_id", "fecha", F.col("order_total").alias("total_orden")),
                state_root, "loaded_sales", batch_id)
 
