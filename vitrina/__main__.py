@@ -18,7 +18,8 @@ from vitrina.session import build_session
 def available() -> dict:
     return {name: fn for name, fn in vars(jobs).items()
             if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-            and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+            and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
             and inspect.signature(fn).return_annotation not in ("str", str)}
 
 
