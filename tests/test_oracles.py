@@ -48,4 +48,4 @@ def test_every_sql_constant_has_a_job():
     names = {attr[:-4].lower() for mod in (warehouse_sql, sales_sql, wine_sql, erp_sql)
              for attr in dir(mod) if attr.endswith("_SQL")}
     # Jobs that read files the tables are first exported to are checked elsewhere.
-    assert names - {c[0] for c in CASES} <= {"purchase_import", "sales_import", "wine_profile"}
+    assert names - {c[0] for c in CASES} <= {"purchase_import", "sales_import", "wine_profile", "erp_feed_files_import"}

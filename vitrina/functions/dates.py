@@ -18,9 +18,9 @@ def _checked(text: Column, pattern: str, fmt: str, day: int, month: int, year: i
     """
     parsed = F.try_to_date(text, fmt)
     parts = F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
-    same = ((F.dayofmonth(parsed) == F.element_at(parts, day).cast("int"))
-            & (F.month(parsed) == F.element_at(parts, month).cast("int"))
-            & (F.year(parsed) == F.element_at(parts, year).cast("int")))
+    same = ((F.dayofmonth(parsed) == F.try_element_at(parts, F.lit(day)).cast("int"))
+            & (F.month(parsed) == F.try_element_at(parts, F.lit(month)).cast("int"))
+            & (F.year(parsed) == F.try_element_at(parts, F.lit(year)).cast("int")))
     return F.when(text.rlike(pattern) & same, parsed)
 
 

@@ -14,10 +14,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.plans import erp, sales, wine
+from vitrina.plans import erp, erp_reports, order_repair, sales, wine
 from vitrina.session import fresh_checkpoint_path
-from vitrina.sources.csv import csv_scan_delimited, csv_scan_text, read_csv_with_bom, write_csv_with_bom
-from vitrina.sources.tables import (PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS,
+from vitrina.sources.csv import csv_records, csv_scan_delimited, csv_scan_text, read_csv_with_bom, write_csv_with_bom
+from vitrina.sources.tables import (ORDER_BUSINESS_COLUMNS, PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA, STORE_ORDERS_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS,
                                     WINE_SCHEMA, read_table, read_wine_samples)
 from vitrina.plans import warehouse as wh
 from vitrina.sources.tables import read_store_orders, source_fingerprint
@@ -155,6 +155,24 @@ def warehouse_load(spark: SparkSession, source_dir: str, database: str | None =
     return loaded
 
 
+def load_order_files(spark: SparkSession, csv_path: str, database: str, multi_line: bool = True) -> DataFrame:
+    """Load order exports in CSV form into ``database`` and return the fact rows of this load.
+
+    Files need the 12 business columns in their header, in any order. The first row by file
+    name and line wins, so file names must differ and sort by arrival. A number that cannot
+    be read stops the load before anything is written.
+    """
+    types = dict(part.split() for part in STORE_ORDERS_SCHEMA.split(", "))
+    text = csv_records(spark, csv_path, {c: c for c in ORDER_BUSINESS_COLUMNS}, multi_line)
+    orders = text.select(*[F.col(c).cast(types[c]).alias(c) for c in ORDER_BUSINESS_COLUMNS], *wh.ORD)
+    return wh.load_warehouse(spark, orders, database, warehouse_location(spark, database))
+
+
+def reload_quarantine(spark: SparkSession, source_dir: str, database: str) -> DataFrame:
+    """Load the refused orders of ``database`` whose purchase date is real but written in another format."""
+    return order_repair.reload_quarantine(spark, _orders(spark, source_dir), database)
+
+
 def warehouse_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the warehouse database and tables when absent; list expected and present tables."""
     db = warehouse_database(source_dir)
@@ -227,6 +245,11 @@ def avg_order_by_gender(spark, source_dir):
     return sales.avg_order_by_gender(_star(spark, source_dir, "genero", "total_orden"))
 
 
+def customer_cohort_retention(spark, source_dir):
+    """Customers won in each month who buy again in later months, and for how much."""
+    return sales.customer_cohort_retention(_star(spark, source_dir, "cliente_id", "fecha", "total_orden"))
+
+
 def order_correlation(spark, source_dir):
     """Pearson correlation of age, unit price, quantity and order total, all 16 pairs."""
     return sales.order_correlation(_star(spark, source_dir, "edad", "precio_unitario", "cantidad", "total_orden"))
@@ -344,6 +367,11 @@ def approx_wine_quartiles(spark, source_dir):
     return wine.approx_quartiles(_distinct_wine(spark, source_dir))
 
 
+def wine_quality_drivers(spark, source_dir):
+    """How strongly each measurement moves the quality score when the others stay the same."""
+    return wine.quality_drivers(_distinct_wine(spark, source_dir))
+
+
 def profile_database(source_dir: str) -> str:
     return "perfil_" + _named_after(source_dir)
 
@@ -457,6 +485,32 @@ def customer_basket_sizes(spark, source_dir):
     return erp.basket_sizes(_import(spark, source_dir, erp.SALES))
 
 
+def products_bought_together(spark, source_dir):
+    """Pairs of products in one basket, and how much more often than by chance."""
+    return erp_reports.products_bought_together(erp.parse_feed(read_table(spark, source_dir, "sales_feed"), erp.SALES))
+
+
+def stock_projection(spark, source_dir):
+    """Each product's stock after every day with a receipt or a sale."""
+    accepted = [_import(spark, source_dir, flow).rows.where("readable and product_id is not null")
+                for flow in (erp.PURCHASES, erp.SALES)]
+    return erp_reports.stock_projection(*accepted)
+
+
+def unknown_product_suggestions(spark, source_dir):
+    """The catalog name that each unknown product of the two feeds most likely misspells."""
+    rejected = [_import(spark, source_dir, flow).rejected.select("product", "reason") for flow in (erp.PURCHASES, erp.SALES)]
+    return erp_reports.product_suggestions(rejected[0].union(rejected[1]), read_table(spark, source_dir, "product_catalog"))
+
+
+def partner_merge(spark, source_dir):
+    """Merge partners held several times, store them with their orders and bills, and list who went where."""
+    db = erp_database(source_dir) + "_merged"
+    merged, tables = erp_reports.merge_partners(_import(spark, source_dir, erp.PURCHASES))
+    erp.write_tables(spark, tables, db, warehouse_location(spark, db))
+    return merged
+
+
 def erp_database(source_dir: str) -> str:
     return "erp_" + _named_after(source_dir)
 
@@ -474,6 +528,30 @@ def import_feed_file(spark: SparkSession, feed_csv: str, source_dir: str, purcha
                           warehouse_location(spark, db))
 
 
+#: Columns of the feed files that the ERP exports, by header; the partner's header comes first.
+FEED_FILE_HEADERS = {"Producto": "product", "Cantidad": "quantity", "Precio Unitario": "unit_price",
+                     "Precio Total": "total_price", "Fecha Orden": "order_date"}
+
+
+def import_feed_files(spark: SparkSession, purchases_csv: str, sales_csv: str, source_dir: str,
+                      multi_line: bool = True) -> DataFrame:
+    """Import purchase and sales files without line numbers; one row per record with its outcome.
+
+    Records are numbered as they stand in their feed, by file path where it has several files.
+    Both imports start from the partners in ``source_dir`` and store their tables.
+    """
+    db = erp_database(source_dir) + "_files"
+    outcomes = []
+    for name, path, party, flow in (("compras", purchases_csv, "Proveedor", erp.PURCHASES),
+                                    ("ventas", sales_csv, "Cliente", erp.SALES)):
+        feed = csv_records(spark, path, {party: flow.party, **FEED_FILE_HEADERS}, multi_line).withColumn(
+            "line_no", F.col("position"))
+        status = erp.run_import(spark, feed, read_table(spark, source_dir, "partners"),
+                                read_table(spark, source_dir, "product_catalog"), flow, db, warehouse_location(spark, db))
+        outcomes.append(status.select(F.lit(name).alias("feed"), F.col("line_no").alias("linea"), "outcome", "order_name"))
+    return outcomes[0].union(outcomes[1])
+
+
 def purchase_feed_csv_roundtrip_at(spark: SparkSession, source_dir: str, csv_dir: str) -> DataFrame:
     """Write the purchase feed as a BOM-prefixed CSV under ``csv_dir`` and read it back."""
     feed = read_table(spark, source_dir, "purchase_feed")

@@ -262,6 +262,14 @@ def import_tables(result: ImportResult, flow: Flow) -> dict[str, DataFrame]:
     }
 
 
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str | None = None) -> None:
+    """Store each table in ``database``, replacing what an earlier run left."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    for name, df in tables.items():
+        df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+
+
 def run_import(spark: SparkSession, feed: DataFrame, partners: DataFrame, catalog: DataFrame,
                flow: Flow, database: str, location: str | None = None) -> DataFrame:
     """Import ``feed`` and write partners, documents and rejects into ``database``.
@@ -270,11 +278,6 @@ def run_import(spark: SparkSession, feed: DataFrame, partners: DataFrame, catalo
     given, and is written with overwrite, so running again after a stop creates no
     order twice. Returns the import status per feed line.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    result = import_rows(feed, partners, catalog, flow)
-    tables = import_tables(result, flow)
-    for name, df in tables.items():
-        df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+    write_tables(spark, import_tables(import_rows(feed, partners, catalog, flow), flow), database, location)
     status_table = "purchase_import_status" if flow is PURCHASES else "sales_import_status"
     return spark.table(f"`{database}`.`{status_table}`")

@@ -142,3 +142,44 @@ PRODUCT_MARGIN_SQL = (_chain("purchase_feed", "vendor", "P", 0, 1, tag="buy_")
 )
 SELECT *, CASE WHEN costo_medio <> 0 THEN (precio_medio - costo_medio) / costo_medio END AS margen FROM m
 """)
+
+_BOTH_CHAINS = (_chain("purchase_feed", "vendor", "P", 0, 1, tag="buy_")
+                + _chain("sales_feed", "customer", "S", 1, 0, tag="sell_", opening=","))
+
+STOCK_PROJECTION_SQL = _BOTH_CHAINS + """
+, moves AS (
+  SELECT product_id, date_order AS fecha, CAST(CAST(qty_text AS DOUBLE) AS DECIMAL(28,6)) AS entra, 0 AS sale FROM buy_orders
+  UNION ALL SELECT product_id, date_order, 0, CAST(CAST(qty_text AS DOUBLE) AS DECIMAL(28,6)) FROM sell_orders
+), days AS (SELECT product_id, fecha, sum(entra) AS entradas, sum(sale) AS salidas FROM moves GROUP BY ALL)
+SELECT *, sum(entradas - salidas) OVER (PARTITION BY product_id ORDER BY fecha) AS saldo FROM days
+"""
+
+ERP_FEED_FILES_IMPORT_SQL = _BOTH_CHAINS + """
+SELECT 'compras' AS feed, row_number() OVER (ORDER BY p.line_no) AS linea, coalesce(r.reason, 'billed') AS outcome, o.order_name
+FROM buy_parsed p LEFT JOIN buy_rejected r USING (line_no) LEFT JOIN buy_orders o USING (line_no)
+UNION ALL
+SELECT 'ventas', row_number() OVER (ORDER BY p.line_no), coalesce(r.reason, 'created'), o.order_name
+FROM sell_parsed p LEFT JOIN sell_rejected r USING (line_no) LEFT JOIN sell_orders o USING (line_no)
+"""
+
+PARTNER_MERGE_SQL = PURCHASE_CHAIN + r"""
+, plain AS (SELECT *, lower(trim(regexp_replace(name, '[ \t\r\n]+', ' ', 'g'))) AS same FROM partners_after)
+SELECT partner_id, name, min(partner_id) OVER (PARTITION BY same) AS maestro_id,
+       (SELECT count(*) FROM orders o WHERE o.partner_id = plain.partner_id) AS pedidos
+FROM plain
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = SALES_CHAIN + """
+, items AS (
+  SELECT DISTINCT customer, order_date, product FROM sales_feed
+  WHERE customer IS NOT NULL AND product IS NOT NULL AND regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL
+), holding AS (SELECT product, count(*) AS n FROM items GROUP BY product),
+pairs AS (
+  SELECT a.product AS producto_a, b.product AS producto_b, count(*) AS cestas
+  FROM items a JOIN items b ON a.customer = b.customer AND a.order_date = b.order_date AND a.product < b.product GROUP BY ALL
+)
+SELECT p.*, cestas / a.n AS confianza_ab, cestas / b.n AS confianza_ba,
+       cestas * (SELECT count(*) FROM (SELECT DISTINCT customer, order_date FROM items)) / (a.n * b.n) AS lift
+FROM pairs p JOIN holding a ON a.product = producto_a JOIN holding b ON b.product = producto_b
+"""

@@ -6,7 +6,7 @@ join) and returns a small result table. Sums of money stay exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import month_label, month_start
@@ -198,3 +198,19 @@ def sales_analysis_report(star: DataFrame, database: str, location: str | None =
         build(star).write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
     sales_insights(star).write.mode("overwrite").saveAsTable(f"`{database}`.`sales_insights`")
     return spark.table(f"`{database}`.`sales_insights`")
+
+
+def customer_cohort_retention(star: DataFrame) -> DataFrame:
+    """Customers of each month's cohort who buy again in later months, and for how much.
+
+    The rows are first summed per customer and month, so a customer with very many orders
+    is as light as any other. Orders without a customer (id 0) are left out.
+    """
+    months = (star.where("cliente_id <> 0").groupBy("cliente_id", month_start(F.col("fecha")).alias("mes"))
+              .agg(F.sum("total_orden").alias("total")))
+    months = months.withColumn("cohorte", F.min("mes").over(Window.partitionBy("cliente_id")))
+    since = (F.year("mes") - F.year("cohorte")) * 12 + F.month("mes") - F.month("cohorte")
+    groups = months.groupBy("cohorte", since.cast("int").alias("meses")).agg(
+        F.count(F.lit(1)).cast("long").alias("clientes"), F.sum("total").cast("decimal(20,2)").alias("total"))
+    size = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("cohorte"))
+    return groups.withColumn("retencion", F.col("clientes") / size)

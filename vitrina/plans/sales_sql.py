@@ -176,3 +176,14 @@ UNION ALL SELECT 'top_gender_avg', genero, 'Q' || CAST(round(promedio, 2) AS DEC
 """
 
 SALES_ANALYSIS_REPORT_SQL = SALES_INSIGHTS_SQL
+
+CUSTOMER_COHORT_RETENTION_SQL = STAR_CHAIN + """
+, known AS (
+  SELECT cliente_id, date_trunc('month', fecha) AS mes, total_orden,
+         min(date_trunc('month', fecha)) OVER (PARTITION BY cliente_id) AS cohorte
+  FROM facts_ventas JOIN dim_fecha USING (fecha_id) WHERE cliente_id <> 0
+), sizes AS (SELECT cohorte, count(DISTINCT cliente_id) AS n FROM known GROUP BY cohorte)
+SELECT CAST(cohorte AS DATE) AS cohorte, datediff('month', cohorte, mes) AS meses, count(DISTINCT cliente_id) AS clientes,
+       sum(total_orden) AS total, count(DISTINCT cliente_id) / any_value(n) AS retencion
+FROM known JOIN sizes USING (cohorte) GROUP BY cohorte, mes
+"""
