@@ -32,3 +32,11 @@ def test_scan_reads_only_needed_columns(spark):
     assert schemas and all("received_at" not in s for s in schemas)
     scatter = plan_text(jobs.age_total_scatter(spark, tables_dir("sf0.001")))
     assert "PythonUDF" not in scatter
+
+
+def test_breakdowns_join_only_the_dimension_they_need(spark):
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner")
+    folder = tables_dir("sf0.001")
+    assert joins(jobs.sales_by_region(spark, folder)) == 1
+    # Five findings with one join each; the best and the worst month both read the months.
+    assert joins(jobs.sales_insights(spark, folder)) == 6

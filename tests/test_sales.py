@@ -24,7 +24,7 @@ def test_findings(spark):
                      row(3, "50.00", genero="M", nombre="C", categoria="C2", fecha=dt.date(2023, 9, 1)),
                      row(4, "0.01", genero="M", nombre="D", categoria="C2", fecha=dt.date(2024, 1, 1),
                          region="Norte")])
-    got = {r.insight: (r.label, r.value) for r in sales.sales_insights(s).collect()}
+    got = {r.insight: (r.label, r.value) for r in sales.sales_insights(s.select).collect()}
     assert got["top_category"] == ("C1", "Q200.00")
     assert got["top_region"] == ("Sur", "Q250.00")
     assert got["best_month"] == ("October 2023", "Q200.00")

@@ -307,13 +307,14 @@ def best_worst_month(spark, source_dir):
 
 def sales_insights(spark, source_dir):
     """The sales report's findings as (insight, label, value) rows."""
-    return sales.sales_insights(_star(spark, source_dir))
+    db = ensure_warehouse(spark, source_dir)
+    return sales.sales_insights(lambda *columns: wh.stored_star_join(spark, db, columns))
 
 
 def sales_analysis_report(spark, source_dir):
     """Write the analysis tables into ``<warehouse>_report`` and return the findings."""
     db = warehouse_database(source_dir) + "_report"
-    return sales.sales_analysis_report(_star(spark, source_dir), db, warehouse_location(spark, db))
+    return sales.sales_analysis_report(_star(spark, source_dir, *sales.REPORT_COLUMNS), db, warehouse_location(spark, db))
 
 
 # --------------------------------------------------------------------------- wine profiling

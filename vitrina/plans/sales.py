@@ -6,6 +6,8 @@ join) and returns a small result table. Sums of money stay exact decimals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,25 +152,33 @@ def best_worst_month(star: DataFrame) -> DataFrame:
     return best.unionByName(worst).select("cual", "mes", month_label(F.col("mes")).alias("etiqueta"), "total")
 
 
-def sales_insights(star: DataFrame) -> DataFrame:
-    """The report's findings as (insight, label, value) rows; none for an empty star."""
-    cat = top_category(star).select(F.lit("top_category").alias("insight"), F.col("categoria").alias("label"),
+def sales_insights(star: Callable[..., DataFrame]) -> DataFrame:
+    """The report's findings as (insight, label, value) rows; none for an empty star.
+
+    ``star`` gives the star rows with the columns it is called with, so each finding joins
+    only the dimension that it needs. For rows at hand that is their ``select``.
+    """
+    cat = top_category(star("categoria", "total_orden")).select(F.lit("top_category").alias("insight"), F.col("categoria").alias("label"),
                                     money_text(F.col("total")).alias("value"))
-    reg = top_region(star).select(F.lit("top_region").alias("insight"), F.col("region").alias("label"),
+    reg = top_region(star("region", "total_orden")).select(F.lit("top_region").alias("insight"), F.col("region").alias("label"),
                                   money_text(F.col("total")).alias("value"))
-    months = best_worst_month(star).select(
+    months = best_worst_month(star("fecha", "total_orden")).select(
         F.concat(F.col("cual"), F.lit("_month")).alias("insight"), F.col("etiqueta").alias("label"),
         money_text(F.col("total")).alias("value"))
-    prod = top_products(star, 1).select(F.lit("top_product").alias("insight"),
+    prod = top_products(star("nombre_producto", "cantidad"), 1).select(F.lit("top_product").alias("insight"),
                                         F.col("nombre_producto").alias("label"),
                                         F.col("unidades").cast("string").alias("value"))
     # The gender average is ranked and formatted on its exact decimal mean.
-    gen = top_group(_gender_means(star), "genero", "exacto").select(
+    gen = top_group(_gender_means(star("genero", "total_orden")), "genero", "exacto").select(
         F.lit("top_gender_avg").alias("insight"), F.col("genero").alias("label"),
         money_text(F.col("redondeado")).alias("value"))
     return cat.unionByName(reg).unionByName(months).unionByName(prod).unionByName(gen)
 
 
+#: Columns of the star that the report reads.
+REPORT_COLUMNS = ["order_id", "cantidad", "total_orden", "genero", "edad", "nombre_producto", "categoria",
+                  "precio_unitario", "fecha", "region"]
+
 # Tables the full report writes, by name.
 REPORT_TABLES = {
     "basic_order_stats": basic_order_stats,
@@ -196,7 +206,7 @@ def sales_analysis_report(star: DataFrame, database: str, location: str | None =
     star = cut_lineage(star)
     for name, build in REPORT_TABLES.items():
         build(star).write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
-    sales_insights(star).write.mode("overwrite").saveAsTable(f"`{database}`.`sales_insights`")
+    sales_insights(star.select).write.mode("overwrite").saveAsTable(f"`{database}`.`sales_insights`")
     return spark.table(f"`{database}`.`sales_insights`")
 
 
