@@ -379,7 +379,8 @@ def profile_database(source_dir: str) -> str:
 
 def wine_profile_from_file(spark: SparkSession, csv_path: str, database: str) -> DataFrame:
     """The profiling job over the lab's semicolon file (header names with spaces)."""
-    samples = csv_scan_delimited(spark, csv_path, WINE_FILE_HEADERS, WINE_COLUMNS, WINE_SCHEMA)
+    # The fields are numbers, so no line break lies inside one.
+    samples = csv_scan_delimited(spark, csv_path, WINE_FILE_HEADERS, WINE_COLUMNS, WINE_SCHEMA, multi_line=False)
     return wine.wine_profile(samples, database, warehouse_location(spark, database))
 
 
@@ -516,12 +517,16 @@ def erp_database(source_dir: str) -> str:
     return "erp_" + _named_after(source_dir)
 
 
-def import_feed_file(spark: SparkSession, feed_csv: str, source_dir: str, purchases: bool) -> DataFrame:
-    """Import a feed CSV (text with a header) against the ERP snapshot in ``source_dir``."""
+def import_feed_file(spark: SparkSession, feed_csv: str, source_dir: str, purchases: bool,
+                     multi_line: bool = True) -> DataFrame:
+    """Import a feed CSV (text with a header) against the ERP snapshot in ``source_dir``.
+
+    ``multi_line`` may be false where no field holds a line break; a large file is then read in parallel.
+    """
     flow = erp.PURCHASES if purchases else erp.SALES
     schema = PURCHASE_FEED_SCHEMA if purchases else SALES_FEED_SCHEMA
     columns = [c.split()[0] for c in schema.split(", ")]
-    text = csv_scan_text(spark, feed_csv, columns)
+    text = csv_scan_text(spark, feed_csv, columns, multi_line=multi_line)
     feed = text.withColumn("line_no", F.col("line_no").cast("long"))
     db = erp_database(source_dir)
     return erp.run_import(spark, feed, read_table(spark, source_dir, "partners"),
