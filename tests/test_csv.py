@@ -1,6 +1,7 @@
 """CSV export with a byte order mark and the text round trip."""
 
 import glob
+import math
 import os
 
 from vitrina.sources.csv import csv_scan, csv_scan_delimited, read_csv_with_bom, write_csv_with_bom
@@ -35,7 +36,7 @@ def test_semicolon_file_with_spaced_headers(spark, scratch):
     rows = df.orderBy("quality").collect()
     assert df.columns == WINE_COLUMNS
     assert rows[0].ph == 3.51 and rows[0].quality == 5
-    assert rows[1].fixed_acidity is None and rows[1].volatile_acidity is None and rows[1].alcohol is None
+    assert math.isnan(rows[1].fixed_acidity) and rows[1].volatile_acidity is None and math.isnan(rows[1].alcohol)
 
 
 def test_inferred_scan(spark, scratch):

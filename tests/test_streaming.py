@@ -5,11 +5,12 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_warehouse import BASE, COLS
 from vitrina.sources.tables import STORE_ORDERS_SCHEMA
 from vitrina.streaming import orders as order_stream
-from vitrina.streaming.batches import read_or_empty, write_once
+from vitrina.streaming.batches import read_or_empty, read_table, span_of, write_once
 
 
 def export(spark, folder, name, rows):
@@ -66,6 +67,34 @@ def test_a_null_in_a_later_file_is_no_repeat_of_a_zero(spark, scratch):
     assert [(r.source_file, r.line_no, r.reason) for r in quarantine.collect()] == [("orders/b.csv", 1, "repeated_key")]
 
 
+def test_an_export_that_arrives_late_stops_the_stream(spark, scratch):
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    state, progress = os.path.join(scratch, "star"), os.path.join(scratch, "progress")
+    export(spark, exports, "orders/b.csv", [{"order_id": 1, "quantity": 2}])
+    order_stream.start_order_stream(spark, exports, state, progress).awaitTermination()
+    export(spark, exports, "orders/a.csv", [{"order_id": 1, "quantity": 3}, {"order_id": 2}])
+    with pytest.raises(Exception, match="orders/a.csv arrived after orders/b.csv"):
+        order_stream.start_order_stream(spark, exports, state, progress).awaitTermination()
+    assert [r.order_id for r in order_stream.stream_star(spark, state)[1].collect()] == [1]
+    order_stream.start_order_stream(spark, exports, state, progress, any_order=True).awaitTermination()
+    _, fact, quarantine = order_stream.stream_star(spark, state)
+    assert sorted((r.order_id, r.cantidad) for r in fact.collect()) == [(1, 2), (2, BASE["quantity"])]
+    assert [(r.source_file, r.order_id) for r in quarantine.collect()] == [("orders/a.csv", 1)]
+
+
+def test_history_is_read_only_where_a_batch_has_keys(spark, scratch):
+    keys = [None, 0, 5, 70_000, 10 ** 12, -1]
+    rows = spark.createDataFrame([(k,) for k in keys], "id BIGINT")
+    write_once(rows, scratch, "seen", 0, key="id")
+    spans = {k: s for k, s in rows.select("id", span_of(F.col("id"))).collect()}
+    assert spans[None] == spans[0] == spans[5] != spans[70_000]
+    part = read_table(spark, scratch, "seen", "id BIGINT", spans=[spans[0]])
+    assert sorted(part.collect(), key=str) == [(0,), (5,), (None,)]
+    assert "PartitionFilters: [isnotnull(tramo" in part._jdf.queryExecution().toString()
+    assert read_table(spark, scratch, "seen", "id BIGINT").count() == len(keys)
+
+
 def test_a_write_that_stopped_half_way_leaves_no_rows(spark, scratch):
     rows = spark.range(6).selectExpr("id", "cast(if(id = 5, raise_error('stopped'), id) as long) as n")
     with pytest.raises(Exception, match="stopped"):

@@ -81,6 +81,16 @@ def test_dimensions_and_fact(spark):
     assert [(r.nombre_producto, r.variantes) for r in variants] == [("Lomira Cable", 2)]
 
 
+def test_fact_rows_without_a_parent(spark):
+    dims, fact, _, _ = wh.build_star(orders(spark, {"order_id": 1}, {"order_id": 2, "customer_id": 8}))
+    broken = fact.union(fact.where("order_id = 1").selectExpr(
+        "cast(3 as long)", "cast(9 as long)", "cliente_id", "cast(null as long)", "cast(0 as long)", "region_envio_id",
+        "cantidad", "total_orden"))
+    dims["dim_cliente"] = dims["dim_cliente"].where("cliente_id = 7").unionAll(dims["dim_cliente"].where("cliente_id = 7"))
+    found = wh.foreign_key_violations(broken, dims)
+    assert sorted(map(tuple, found.collect())) == [(2, "cliente_id", 8), (3, "fecha_id", 9), (3, "metodo_pago_id", 0)]
+
+
 def test_domain_and_key_violations(spark):
     raw = orders(spark, {"order_id": 5}, {"order_id": 5, "quantity": 3},
                  {"order_id": 6, "purchase_date": "31/02/2023", "shipping_region": "r" * 51})

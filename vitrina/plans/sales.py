@@ -16,6 +16,7 @@ from vitrina.functions.numbers import money_text
 from vitrina.operators import distributions as dist
 from vitrina.operators.ranking import top_group, top_k
 from vitrina.operators.stats import correlation_matrix, exact_quantiles, modes, to_long, value_counts
+from vitrina.session import cut_lineage
 
 STAT_COLUMNS = ["edad", "precio_unitario", "cantidad", "total_orden"]
 
@@ -34,11 +35,11 @@ def basic_order_stats(star: DataFrame) -> DataFrame:
 
     Three rows (stat = mean, median, mode), one double column per measure.
     """
-    long_df = to_long(star, STAT_COLUMNS)
-    counts = value_counts(long_df, ["column_name"])
+    # Stored, because all three statistics follow from them.
+    counts = cut_lineage(value_counts(to_long(star, STAT_COLUMNS), ["column_name"]))
     med = exact_quantiles(counts, ["column_name"], {"median": 0.5})
     mod = modes(counts, ["column_name"])
-    means = long_df.groupBy("column_name").agg(F.avg("value").alias("mean"))
+    means = counts.groupBy("column_name").agg((F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"))
     per_col = means.join(med, "column_name").join(mod, "column_name")
     # A global aggregate always yields one row, so an empty star still gives three rows.
     wide = per_col.agg(*[F.max(F.when(F.col("column_name") == c, F.col(s))).cast("double").alias(f"{s}_{c}")
@@ -198,8 +199,6 @@ def sales_analysis_report(star: DataFrame, database: str, location: str | None =
     The star is materialised once in the checkpoint folder and every table reads that
     copy. Tables are replaced in ``database``.
     """
-    from vitrina.session import cut_lineage
-
     spark = star.sparkSession
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")

@@ -376,16 +376,13 @@ def foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataF
     """Fact rows whose non-null dimension key has no parent row, one row per broken key."""
     keys = [("fecha_id", "dim_fecha"), ("cliente_id", "dim_cliente"), ("producto_id", "dim_producto"),
             ("metodo_pago_id", "dim_metodo_pago"), ("region_envio_id", "dim_region_envio")]
-    parts = []
+    # The fact is read once, with a mark for each parent found.
+    marked = fact.select("order_id", *[key for key, _ in keys])
     for key, dim in keys:
-        orphans = (fact.where(F.col(key).isNotNull())
-                   .join(dims[dim].select(key), key, "left_anti")
-                   .select("order_id", F.lit(key).alias("key"), F.col(key).alias("value")))
-        parts.append(orphans)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        marked = marked.join(dims[dim].select(key).distinct().withColumn(f"{key}_found", F.lit(True)), key, "left")
+    broken = F.array(*[F.when(F.col(key).isNotNull() & F.col(f"{key}_found").isNull(),
+                              F.struct(F.lit(key).alias("key"), F.col(key).alias("value"))) for key, _ in keys])
+    return marked.select("order_id", F.inline(F.array_compact(broken)))
 
 
 # --------------------------------------------------------------------------- catalog storage

@@ -7,16 +7,31 @@ goes to a folder of its own beside the tables and is renamed into place when com
 readers never meet a part of one. This needs a file system with atomic renames. State for
 batch ``b`` is whatever lies in partitions before ``b``, so a replayed batch sees
 exactly what its first attempt saw.
+
+History that later batches look up by a key is also partitioned by the key's span
+(``tramo``), so a batch reads only the spans of its own keys.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "lote"
+SPAN_COL = "tramo"
+#: Spans a key can fall into, which bounds the folders of a batch.
+SPANS = 512
+
+
+def span_of(key: Column) -> Column:
+    """The span of a whole-number key: runs of 65,536 neighbours share one, and null goes with 0.
+
+    Ids are given in sequence, so the keys of one batch lie in few spans.
+    """
+    return F.shiftright(F.coalesce(key.cast("long"), F.lit(0).cast("long")), 16).bitwiseAND(F.lit(SPANS - 1)).cast("int")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -41,14 +56,21 @@ def partition_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/{BATCH_COL}={batch_id}"
 
 
-def write_once(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` partition of ``table`` unless already committed."""
+def write_once(df: DataFrame, root: str, table: str, batch_id: int, key: str | None = None) -> None:
+    """Write ``df`` as the ``batch_id`` partition of ``table`` unless already committed.
+
+    With ``key``, the rows are kept apart by the span of that column.
+    """
     path = partition_path(root, table, batch_id)
     spark = df.sparkSession
     if exists(spark, path):
         return
     attempt = f"{root.rstrip('/')}/_attempts/{table}-{batch_id}-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    if key:
+        # Rebalancing gives a small span one file and splits a large one.
+        df.withColumn(SPAN_COL, span_of(F.col(key))).hint("rebalance", SPAN_COL).write.partitionBy(SPAN_COL).parquet(attempt)
+    else:
+        df.write.parquet(attempt)
     ensure_folder(spark, path.rsplit("/", 1)[0])
     fs, source = _fs_path(spark, attempt)
     if not fs.rename(source, _fs_path(spark, path)[1]):
@@ -56,19 +78,32 @@ def write_once(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema: str,
-               before: int | None = None) -> DataFrame | None:
-    """All committed rows of ``table`` (only batches before ``before`` when given)."""
+               before: int | None = None, spans: Sequence[int] | None = None) -> DataFrame | None:
+    """All committed rows of ``table``, or those of batches before ``before``.
+
+    ``spans`` reads only these spans of a table that was written with a key.
+    """
     path = f"{root.rstrip('/')}/{table}"
     if not exists(spark, path):
         return None
-    df = (spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").option("basePath", path)
-          .parquet(path))
+    parts = f"{BATCH_COL} BIGINT" + (f", {SPAN_COL} INT" if spans is not None else "")
+    df = spark.read.schema(f"{schema}, {parts}").option("basePath", path).parquet(path)
+    if spans is not None:
+        df = df.where(F.col(SPAN_COL).isin(list(spans)))
     if before is not None:
         df = df.where(F.col(BATCH_COL) < before)
-    return df.drop(BATCH_COL)
+    return df.drop(BATCH_COL, SPAN_COL)
 
 
 def read_or_empty(spark: SparkSession, root: str, table: str, schema: str,
                   before: int | None = None) -> DataFrame:
     df = read_table(spark, root, table, schema, before)
     return df if df is not None else spark.createDataFrame([], schema)
+
+
+def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """A stream over the Parquet files that arrive in ``folder``; None takes all that are there at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -1,16 +1,19 @@
 """Load the star incrementally as order export files arrive.
 
 The stream reads export files (Parquet, the store_orders layout) in arrival order,
-one or more whole files per micro-batch. Each batch is cleaned, refused and loaded by
+one or more whole files per micro-batch. Exports must arrive in the order of their
+``source_file`` names; one that comes late stops the stream before it writes anything. Each batch is cleaned, refused and loaded by
 the warehouse rules, judged against everything loaded before: a row equal in the 12
 business columns to an earlier one is dropped, an order id already loaded refuses the
-row, and new dimension keys get ids after those already given. With files arriving
-in name order the final star equals a one-shot load of all files.
+row, and new dimension keys get ids after those already given. The final star equals a
+one-shot load of all files.
 
 Outputs (folder tables under ``state_root``, partitioned by batch): the five
-dimensions, ``facts_ventas``, ``order_quarantine``, ``seen`` (clean business rows,
-the de-duplication state) and ``loaded_sales`` (purchase date and total of every
-loaded row, the input of the monthly totals stream).
+dimensions, ``facts_ventas``, ``order_quarantine``, ``seen`` (business rows as exported,
+the de-duplication state), ``loaded_sales`` (order id, purchase date and total of every
+loaded row, also the input of the monthly totals stream) and ``arrivals`` (the last file
+name of each batch). The two that later batches are judged against are partitioned by
+order id, so a batch reads only the spans its own ids fall into.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.plans import warehouse as wh
-from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS, STORE_ORDERS_SCHEMA
-from vitrina.streaming.batches import ensure_folder, read_or_empty, read_table, write_once
+from vitrina.streaming.batches import (SPAN_COL, arriving_files, ensure_folder, read_or_empty, read_table, span_of,
+                                       write_once)
 
 SEEN_SCHEMA = ("order_id BIGINT, purchase_date STRING, customer_id BIGINT, customer_gender STRING, "
                "customer_age INT, product_name STRING, product_category STRING, "
@@ -35,39 +38,49 @@ DIM_SCHEMAS = {name: ddl.replace("VARCHAR(10)", "STRING").replace("VARCHAR(20)",
                for name, ddl in wh.STAR_DDL.items()}
 
 
-def load_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
+class LateExport(RuntimeError):
+    """An export file arrived after one with a later name; nothing of its batch was written."""
+
+
+def load_batch(batch: DataFrame, batch_id: int, state_root: str, any_order: bool = False) -> None:
     """Load one micro-batch of export rows on top of the batches before it."""
     spark = batch.sparkSession
+    # One row; the set holds at most as many numbers as there are spans.
+    spans, first_file, last_file = batch.agg(
+        F.collect_set(span_of(F.col("order_id"))), F.min("source_file"), F.max("source_file")).first()
+    latest = read_or_empty(spark, state_root, "arrivals", "last_file STRING", before=batch_id).agg(F.max("last_file")).first()[0]
+    if not any_order and first_file and latest and first_file < latest:
+        raise LateExport(f"{first_file} arrived after {latest}")
     prior = wh.StarState(
-        seen=read_table(spark, state_root, "seen", SEEN_SCHEMA, before=batch_id),
-        fact_ids=read_table(spark, state_root, wh.FACT_TABLE, DIM_SCHEMAS[wh.FACT_TABLE], before=batch_id),
+        seen=read_table(spark, state_root, "seen", SEEN_SCHEMA, before=batch_id, spans=spans),
+        fact_ids=read_table(spark, state_root, "loaded_sales", LOADED_SALES_SCHEMA, before=batch_id, spans=spans),
         dims={d: read_table(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id)
               for d in wh.DIMENSION_TABLES})
-    # The batch re-reads its own files deterministically; its clean rows are materialised below.
     inc = wh.plan_increment(batch.select(*STORE_ORDERS_COLUMNS), prior)
-    loaded = cut_lineage(inc.loaded)
     write_once(inc.quarantine, state_root, "order_quarantine", batch_id)
     for name in wh.DIMENSION_TABLES:
         write_once(inc.new_dims[name], state_root, name, batch_id)
     dims = {d: read_or_empty(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id + 1)
             for d in wh.DIMENSION_TABLES}
-    write_once(wh.fact_rows(loaded, dims), state_root, wh.FACT_TABLE, batch_id)
-    write_once(inc.distinct.select(*ORDER_BUSINESS_COLUMNS), state_root, "seen", batch_id)
-    write_once(loaded.select("order_id", "fecha", F.col("order_total").alias("total_orden")),
-               state_root, "loaded_sales", batch_id)
-
+    write_once(wh.fact_rows(inc.loaded, dims), state_root, wh.FACT_TABLE, batch_id)
+    write_once(inc.distinct.select(*ORDER_BUSINESS_COLUMNS), state_root, "seen", batch_id, key="order_id")
+    write_once(inc.loaded.select("order_id", "fecha", F.col("order_total").alias("total_orden")),
+               state_root, "loaded_sales", batch_id, key="order_id")
+    write_once(spark.createDataFrame([(last_file,)], "last_file STRING"), state_root, "arrivals", batch_id)
 
 
 def start_order_stream(spark: SparkSession, export_dir: str, state_root: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = 1, available_now: bool = True,
+                       any_order: bool = False) -> StreamingQuery:
     """Start loading export files from ``export_dir``; progress lives in ``checkpoint``.
 
-    Restarting with the same checkpoint resumes after the last committed batch.
+    A micro-batch takes ``files_per_batch`` files, or with None all that have arrived.
+    Restarting with the same checkpoint resumes after the last committed batch. A file that
+    arrives after one with a later name raises ``LateExport``; with ``any_order`` it is
+    loaded, and rows that arrived first win over it.
     """
-    source = (spark.readStream.schema(STORE_ORDERS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(export_dir))
-    writer = (source.writeStream.foreachBatch(lambda df, b: load_batch(df, b, state_root))
+    source = arriving_files(spark, export_dir, STORE_ORDERS_SCHEMA, files_per_batch)
+    writer = (source.writeStream.foreachBatch(lambda df, b: load_batch(df, b, state_root, any_order))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -93,7 +106,7 @@ def start_monthly_totals_stream(spark: SparkSession, state_root: str, output: st
     """
     loaded_dir = f"{state_root.rstrip('/')}/loaded_sales"
     ensure_folder(spark, loaded_dir)
-    rows = (spark.readStream.schema(f"{LOADED_SALES_SCHEMA}, lote BIGINT")
+    rows = (spark.readStream.schema(f"{LOADED_SALES_SCHEMA}, lote BIGINT, {SPAN_COL} INT")
             .option("basePath", loaded_dir).parquet(loaded_dir))
     totals = (rows.groupBy(F.trunc("fecha", "month").alias("mes"))
               .agg(F.sum("total_orden").cast("decimal(20,2)").alias("total")))

@@ -7,7 +7,8 @@ arriving in line order, the final documents equal a one-shot import of the whole
 
 Outputs (folder tables under ``state_root``, partitioned by batch): ``new_partners``,
 ``purchase_orders``, ``purchase_order_lines``, ``goods_receipts``, ``vendor_bills``,
-``purchase_rejected_rows`` and ``purchase_import_status``.
+``purchase_rejected_rows`` and ``purchase_import_status``. ``order_numbers`` keeps the
+highest order number of each batch.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.plans import erp
 from vitrina.sources.tables import PARTNERS_SCHEMA, PURCHASE_FEED_SCHEMA
-from vitrina.streaming.batches import read_or_empty, read_table, write_once
+from vitrina.streaming.batches import arriving_files, partition_path, read_or_empty, read_table, write_once
 
 ORDERS_SCHEMA = ("order_id BIGINT, order_name STRING, line_no BIGINT, partner_id BIGINT, "
                  "date_order DATE, state STRING")
@@ -41,8 +42,8 @@ def import_batch(batch: DataFrame, batch_id: int, partners: DataFrame, catalog:
     spark = batch.sparkSession
     created = read_table(spark, state_root, "new_partners", PARTNERS_SCHEMA, before=batch_id)
     known = partners if created is None else partners.unionByName(created)
-    orders = read_table(spark, state_root, "purchase_orders", ORDERS_SCHEMA, before=batch_id)
-    first_order = 1 if orders is None else F.coalesce(orders.select(F.max("order_id")).scalar(), F.lit(0)) + 1
+    numbers = read_table(spark, state_root, "order_numbers", "last BIGINT", before=batch_id)
+    first_order = 1 if numbers is None else F.coalesce(numbers.select(F.max("last")).scalar(), F.lit(0)) + 1
     result = erp.import_rows(batch, known, catalog, erp.PURCHASES, first_order=first_order)
     new_partners = result.partners.join(known.select("partner_id"), "partner_id", "left_anti")
     outputs = {
@@ -56,14 +57,18 @@ def import_batch(batch: DataFrame, batch_id: int, partners: DataFrame, catalog:
     }
     for name, df in outputs.items():
         write_once(df, state_root, name, batch_id)
+    written = spark.read.schema(ORDERS_SCHEMA).parquet(partition_path(state_root, "purchase_orders", batch_id))
+    write_once(written.agg(F.max("order_id").alias("last")), state_root, "order_numbers", batch_id)
 
 
 def start_purchase_stream(spark: SparkSession, feed_dir: str, partners: DataFrame, catalog: DataFrame,
-                          state_root: str, checkpoint: str, files_per_batch: int = 1,
+                          state_root: str, checkpoint: str, files_per_batch: int | None = 1,
                           available_now: bool = True) -> StreamingQuery:
-    """Start importing feed files (Parquet, the purchase_feed layout) from ``feed_dir``."""
-    source = (spark.readStream.schema(PURCHASE_FEED_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir))
+    """Start importing feed files (Parquet, the purchase_feed layout) from ``feed_dir``.
+
+    A micro-batch takes ``files_per_batch`` files, or with None all that have arrived.
+    """
+    source = arriving_files(spark, feed_dir, PURCHASE_FEED_SCHEMA, files_per_batch)
     writer = (source.writeStream
               .foreachBatch(lambda df, b: import_batch(df, b, partners, catalog, state_root))
               .option("checkpointLocation", checkpoint))
