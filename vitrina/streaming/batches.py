@@ -15,8 +15,10 @@ History that later batches look up by a key is also partitioned by the key's spa
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,21 @@ def write_once(df: DataFrame, root: str, table: str, batch_id: int, key: str | N
         raise RuntimeError(f"could not move {attempt} to {path}")
 
 
+def write_all_once(tables: Mapping[str, DataFrame], root: str, batch_id: int,
+                   keys: Mapping[str, str] | None = None) -> None:
+    """Write several tables of a batch side by side, each as :func:`write_once` does.
+
+    ``keys`` names the key column of tables that are kept apart by one. If a write fails,
+    the others end first and the error is raised.
+    """
+    keys = keys or {}
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [pool.submit(inheritable_thread_target(df.sparkSession)(write_once), df, root, name, batch_id, keys.get(name))
+                  for name, df in tables.items()]
+    for write in writes:
+        write.result()
+
+
 def read_table(spark: SparkSession, root: str, table: str, schema: str,
                before: int | None = None, spans: Sequence[int] | None = None) -> DataFrame | None:
     """All committed rows of ``table``, or those of batches before ``before``.

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.plans import warehouse as wh
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS, STORE_ORDERS_SCHEMA
 from vitrina.streaming.batches import (SPAN_COL, arriving_files, ensure_folder, read_or_empty, read_table, span_of,
-                                       write_once)
+                                       write_all_once, write_once)
 
 SEEN_SCHEMA = ("order_id BIGINT, purchase_date STRING, customer_id BIGINT, customer_gender STRING, "
                "customer_age INT, product_name STRING, product_category STRING, "
@@ -57,16 +57,18 @@ def load_batch(batch: DataFrame, batch_id: int, state_root: str, any_order: bool
         dims={d: read_table(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id)
               for d in wh.DIMENSION_TABLES})
     inc = wh.plan_increment(batch.select(*STORE_ORDERS_COLUMNS), prior)
-    write_once(inc.quarantine, state_root, "order_quarantine", batch_id)
-    for name in wh.DIMENSION_TABLES:
-        write_once(inc.new_dims[name], state_root, name, batch_id)
+    write_all_once({
+        **inc.new_dims,
+        "order_quarantine": inc.quarantine,
+        "seen": inc.distinct.select(*ORDER_BUSINESS_COLUMNS),
+        "arrivals": spark.createDataFrame([(last_file,)], "last_file STRING"),
+    }, state_root, batch_id, keys={"seen": "order_id"})
     dims = {d: read_or_empty(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id + 1)
             for d in wh.DIMENSION_TABLES}
-    write_once(wh.fact_rows(inc.loaded, dims), state_root, wh.FACT_TABLE, batch_id)
-    write_once(inc.distinct.select(*ORDER_BUSINESS_COLUMNS), state_root, "seen", batch_id, key="order_id")
-    write_once(inc.loaded.select("order_id", "fecha", F.col("order_total").alias("total_orden")),
-               state_root, "loaded_sales", batch_id, key="order_id")
-    write_once(spark.createDataFrame([(last_file,)], "last_file STRING"), state_root, "arrivals", batch_id)
+    write_all_once({
+        wh.FACT_TABLE: wh.fact_rows(inc.loaded, dims),
+        "loaded_sales": inc.loaded.select("order_id", "fecha", F.col("order_total").alias("total_orden")),
+    }, state_root, batch_id, keys={"loaded_sales": "order_id"})
 
 
 def start_order_stream(spark: SparkSession, export_dir: str, state_root: str, checkpoint: str,

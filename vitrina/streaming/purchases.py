@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.plans import erp
 from vitrina.sources.tables import PARTNERS_SCHEMA, PURCHASE_FEED_SCHEMA
-from vitrina.streaming.batches import arriving_files, partition_path, read_or_empty, read_table, write_once
+from vitrina.streaming.batches import arriving_files, partition_path, read_or_empty, read_table, write_all_once, write_once
 
 ORDERS_SCHEMA = ("order_id BIGINT, order_name STRING, line_no BIGINT, partner_id BIGINT, "
                  "date_order DATE, state STRING")
@@ -55,8 +55,7 @@ def import_batch(batch: DataFrame, batch_id: int, partners: DataFrame, catalog:
         "purchase_rejected_rows": result.rejected,
         "purchase_import_status": result.status,
     }
-    for name, df in outputs.items():
-        write_once(df, state_root, name, batch_id)
+    write_all_once(outputs, state_root, batch_id)
     written = spark.read.schema(ORDERS_SCHEMA).parquet(partition_path(state_root, "purchase_orders", batch_id))
     write_once(written.agg(F.max("order_id").alias("last")), state_root, "order_numbers", batch_id)
 
