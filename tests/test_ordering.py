@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrina.operators.ordering import (dense_ids_by_first_seen, distinct_keep_first, keep_first,
+from vitrina.operators.ordering import (distinct_keep_first, first_seen_order, keep_first,
                                         number_rows, running_totals)
 
 
@@ -29,7 +29,7 @@ def test_running_totals_weighted_by_group(spark):
 def test_dense_ids_follow_first_appearance_not_value_order(spark):
     rows = [("z", "f1", 1), ("a", "f1", 2), ("z", "f0", 9), ("m", "f2", 1), (None, "f3", 1)]
     df = spark.createDataFrame(rows, "k string, source_file string, line_no long")
-    got = dense_ids_by_first_seen(df, ["k"], ["source_file", "line_no"], "id", buckets=2)
+    got = number_rows(first_seen_order(df, ["k"], ["source_file", "line_no"]), ["source_file", "line_no"], "id", buckets=2)
     assert sorted((r.id, r.k) for r in got.collect()) == [(1, "z"), (2, "a"), (3, "m"), (4, None)]
 
 

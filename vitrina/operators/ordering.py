@@ -99,18 +99,6 @@ def first_seen_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by]))
 
 
-def dense_ids_by_first_seen(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                            id_col: str, start: Column | int = 1,
-                            buckets: int | None = None) -> DataFrame:
-    """Ids ``start``.. for the distinct ``keys`` of ``df``, in order of first appearance.
-
-    Returns ``id_col`` plus ``keys``; ``order_by`` must identify a row.
-    """
-    firsts = first_seen_order(df, keys, order_by)
-    numbered = number_rows(firsts, order_by, id_col, start=start, buckets=buckets)
-    return numbered.select(id_col, *keys)
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                values: Sequence[str]) -> DataFrame:
     """For every distinct ``keys``, the ``values`` of its first row by ``order_by``.

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import date_parts, parse_day_first, weekday_name
-from vitrina.operators.ordering import (dense_ids_by_first_seen, distinct_keep_first, first_seen_order,
-                                        keep_first, running_totals)
+from vitrina.operators.ordering import (distinct_keep_first, first_seen_order, keep_first, number_rows,
+                                        running_totals)
 from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS
 
@@ -192,17 +192,17 @@ def _next_id(dim: DataFrame | None, id_col: str) -> F.Column | int:
     return F.coalesce(dim.select(F.max(id_col)).scalar(), F.lit(0)) + 1
 
 
-def _new_keys(loaded: DataFrame, prior: DataFrame | None, keys: list[str], prior_keys: list[str]) -> DataFrame:
+def _new_keys(firsts: DataFrame, prior: DataFrame | None, keys: list[str], prior_keys: list[str]) -> DataFrame:
+    """Those of ``firsts``, one row per distinct key, that the stored dimension does not hold."""
     if prior is None:
-        return loaded
+        return firsts
     known = prior.select(*[F.col(p).alias(k) for p, k in zip(prior_keys, keys)])
-    return loaded.join(known, keys, "left_anti")
+    return firsts.join(known, keys, "left_anti")
 
 
 def _numbered_dim(loaded, prior, keys, prior_keys, id_col):
-    fresh = _new_keys(loaded, prior, keys, prior_keys)
-    start = _next_id(prior, id_col)
-    numbered = dense_ids_by_first_seen(fresh, keys, ORD, id_col, start=start)
+    fresh = _new_keys(first_seen_order(loaded, keys, ORD), prior, keys, prior_keys)
+    numbered = number_rows(fresh, ORD, id_col, start=_next_id(prior, id_col))
     return numbered.select(id_col, *[F.col(k).alias(p) for k, p in zip(keys, prior_keys)])
 
 
@@ -214,9 +214,8 @@ def dim_date_rows(loaded: DataFrame, prior: DataFrame | None = None) -> DataFram
 
 
 def dim_customer_rows(loaded: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    fresh = _new_keys(loaded, prior, ["customer_id"], ["cliente_id"])
-    first = keep_first(fresh, ["customer_id"], ORD, ["customer_gender", "customer_age"])
-    return first.select(F.col("customer_id").alias("cliente_id"),
+    first = keep_first(loaded, ["customer_id"], ORD, ["customer_gender", "customer_age"])
+    return _new_keys(first, prior, ["customer_id"], ["cliente_id"]).select(F.col("customer_id").alias("cliente_id"),
                         F.col("customer_gender").alias("genero"), F.col("customer_age").alias("edad"))
 
 
@@ -255,9 +254,8 @@ def numbered_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None =
     columns = list(dict.fromkeys(k for keys, _, _ in NUMBERED_DIMENSIONS.values() for k in keys))
     parts = []
     for name, (keys, dim_keys, _) in NUMBERED_DIMENSIONS.items():
-        fresh = _new_keys(loaded, prior.get(name), keys, dim_keys)
-        firsts = first_seen_order(fresh, keys, ORD)
-        parts.append(firsts.select(F.lit(name).alias("_dim"),
+        fresh = _new_keys(first_seen_order(loaded, keys, ORD), prior.get(name), keys, dim_keys)
+        parts.append(fresh.select(F.lit(name).alias("_dim"),
                                    *[(F.col(c) if c in keys else F.lit(None).cast(types[c])).alias(c)
                                      for c in columns], *ORD))
     stacked = reduce(DataFrame.unionByName, parts)
