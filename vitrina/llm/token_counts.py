@@ -191,7 +191,8 @@ class TokenCounter:
             joined = left.lead + right.lead
             return Summary(joined, right.tokens, right.state)
         state, tokens = self.read(left.state, right.lead)
-        return Summary(left.lead, left.tokens + tokens + right.tokens, right.state or state)
+        # A state without compiled transitions is an empty dict, hence the test for None.
+        return Summary(left.lead, left.tokens + tokens + right.tokens, state if right.state is None else right.state)
 
     def count(self, text: str) -> int:
         """Tokens of ``text``."""
