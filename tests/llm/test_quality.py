@@ -141,6 +141,18 @@ def test_main_text_of_a_page(spark):
     assert "First & long" in main_text(plain) and "cookies" not in main_text(plain) and "Nice" not in main_text(plain)
 
 
+LONG = "<p>A paragraph of running text, which goes on for a while, as such paragraphs do. It ends here.</p>"
+
+
+def test_short_sections_of_a_long_article_stay():
+    for outer in ("article", "div"):
+        page = f"<{outer}><section id=a>{LONG * 60}</section><section id=b><h2>Thanks</h2><p>To all, as ever.</p></section></{outer}>"
+        assert main_text(page).endswith("It ends here. Thanks To all, as ever.")
+        page = f"<body><{outer}><h1>Headline</h1><div class=content>{LONG * 9}</div></{outer}></body>"
+        assert main_text(page).startswith("Headline A paragraph")
+    assert main_text(f"<div><p>{'One, two. ' * 999}</p></div><div class=b>{LONG}</div>").endswith("It ends here.")
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<", "no markup, just text", "<p>open", "</p></div>x", "<!-- <p>a</p>", "<script>x", "<a href='>'>y</a>z",
              "<p>" * 2000 + "deep", "<p a=\"" * 2000, "<nav>only</nav>"]

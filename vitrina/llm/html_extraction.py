@@ -3,8 +3,9 @@
 Running text gathers under a few root-to-leaf tag paths, with many characters and much
 punctuation for each node, while menus and notices are spread over nodes of a few words.
 For every path both ratios are taken, smoothed over neighbouring nodes and multiplied;
-paths above a threshold hold content. Headings, lists and tables beside such nodes belong
-to the same text. Elements that mark page furniture by their tag or class never count.
+paths above a threshold hold running text. The element around all of it, an article if it
+lies in one, is the main text with all its headings, lists and tables, however short.
+Elements that mark page furniture by their tag or class never count.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr img".split())
@@ -37,18 +40,41 @@ _FURNITURE_NAME = re.compile(
 _ENDS = {"p": set("p address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                   "ol pre section table ul".split()),
          "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+_ARTICLES = {"article", "main"}
+#: Score of an ordinary paragraph; the threshold does not grow with paths of longer ones.
+_PARAGRAPH = 1500
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
-    """Tag path, text, characters within links, and whether it is furniture, of each block in page order."""
-    stack: list[tuple[str, str, bool]] = []
+class Element(NamedTuple):
+    """An element of the page; ``parent`` is the number of the one around it."""
+
+    parent: int
+    tag: str
+    #: The same number for all elements whose tags and classes, from the root on, are the same.
+    path: int
+    furniture: bool
+    in_article: bool
+
+
+class Block(NamedTuple):
+    """Text between two block tags in an element, and how many of its characters are in links."""
+
+    element: int
+    text: str
+    linked: int
+
+
+def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
+    """Elements and blocks in page order; element 0 is the page itself."""
+    elements, stack = [Element(0, "", 0, False, False)], [0]
+    paths: dict[tuple[int, str], int] = {}
     blocks, text, linked, in_link, at = [], [], 0, 0, 0
 
     def close_block() -> None:
         nonlocal linked
         if body := " ".join("".join(text).split()):
-            blocks.append((tuple(name for _, name, _ in stack), body, linked, bool(stack) and stack[-1][2]))
+            blocks.append(Block(stack[-1], body, linked))
         text.clear()
         linked = 0
 
@@ -66,42 +92,93 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
         elif name and name not in _INLINE:
             close_block()
             if tag[2]:
-                if any(name == opened for opened, _, _ in stack):
-                    while stack.pop()[0] != name:
+                if any(name == elements[opened].tag for opened in stack):
+                    while elements[stack.pop()].tag != name:
                         pass
             elif name not in _EMPTY:
-                while stack and name in _ENDS.get(stack[-1][0], ()):
+                while name in _ENDS.get(elements[stack[-1]].tag, ()):
                     stack.pop()
+                above = elements[stack[-1]]
                 names = " ".join(filter(None, (x for m in _NAMES.findall(tag[4]) for x in m))) if tag[4] else ""
-                within = any(opened in ("article", "main") for opened, _, _ in stack)
-                furniture = (bool(stack) and stack[-1][2] or name in _FURNITURE or name == "header" and not within
+                classes = _CLASS.search(tag[4]) if names else None
+                furniture = (above.furniture or name in _FURNITURE or name == "header" and not above.in_article
                              or name not in ("html", "body", "article", "main")
                              and bool(tag[4]) and bool(_FURNITURE_NAME.search(names) or _HIDDEN.search(tag[4])))
-                stack.append((name, f"{name}.{names}" if names else name, furniture))
+                path = paths.setdefault((above.path, f"{name}.{classes[0]}" if classes else name), len(paths) + 1)
+                elements.append(Element(stack[-1], name, path, furniture, above.in_article or name in _ARTICLES))
+                stack.append(len(elements) - 1)
     text.append(html.unescape(page[at:]))
     close_block()
-    return blocks
+    return elements, blocks
+
+
+def _scores(elements: list[Element], blocks: list[Block]) -> list[float]:
+    """For each block, how much the text under its tag path is like running text."""
+    paths = [elements[b.element].path for b in blocks]
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for path, block in zip(paths, blocks):
+        sums[path] += (1, len(block.text), len(_PUNCTUATION.findall(block.text)))
+    ratios = np.array([sums[path][1:] / sums[path][0] for path in paths])
+    padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
+    smooth = (padded[:-2] + 2 * ratios + padded[2:]) / 4
+    by_path: dict[int, list[float]] = defaultdict(list)
+    for path, value in zip(paths, smooth[:, 0] * (1 + smooth[:, 1])):
+        by_path[path].append(value)
+    means = {path: sum(values) / len(values) for path, values in by_path.items()}
+    return [means[path] for path in paths]
+
+
+def _end(elements: list[Element], root: int) -> int:
+    """The number after those of all elements within ``root``."""
+    return next((i for i in range(root + 1, len(elements)) if elements[i].parent < root), len(elements))
+
+
+def _element_around(elements: list[Element], running: list[Block]) -> int:
+    """The element that holds all the running text: the article, if it lies in one."""
+    in_articles = [b for b in running if elements[b.element].in_article]
+    if 2 * sum(len(b.text) for b in in_articles) >= sum(len(b.text) for b in running):
+        running = in_articles
+    holders = [b.element if elements[b.element].tag in _ARTICLES else elements[b.element].parent for b in running]
+    root, last = min(holders), max(holders)
+    while root != last:  # an element's number is above that of the one around it
+        root, last = min(root, elements[last].parent), max(root, elements[last].parent)
+    article = root
+    while elements[article].in_article and elements[article].tag not in _ARTICLES:
+        article = elements[article].parent
+    return article
+
+
+def _headline_before(elements: list[Element], blocks: list[Block], root: int, first: int) -> int:
+    """Where the main text begins whose block ``first`` is the first in ``root``.
+
+    A text without a top heading of its own has it beside the element, or beside one around it.
+    """
+    around = {root}
+    while root:
+        root = elements[root].parent
+        around.add(root)
+    for i in range(first - 1, -1, -1):
+        element = elements[blocks[i].element]
+        if element.parent in around and (element.tag == "h1" or i == first - 1 and element.tag in ("h2", "h3")):
+            return i
+    return first
 
 
 def main_text(page: str, threshold: float = 0.1) -> str:
     """The page's main text: its blocks in page order, joined by single spaces."""
-    blocks = [b for b in blocks_of(page) if not b[3] and b[2] * 2 <= len(b[1])]
+    elements, blocks = blocks_of(page)
+    blocks = [b for b in blocks if not elements[b.element].furniture and b.linked * 2 <= len(b.text)]
     if not blocks:
         return ""
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, body, _, _ in blocks:
-        sums[path] += (1, len(body), len(_PUNCTUATION.findall(body)))
-    ratios = np.array([sums[path][1:] / sums[path][0] for path, *_ in blocks])
-    padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
-    smooth = (padded[:-2] + 2 * ratios + padded[2:]) / 4
-    fused = smooth[:, 0] * (1 + smooth[:, 1])
-    by_path: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for (path, *_), value in zip(blocks, fused):
-        by_path[path].append(value)
-    scores = {path: sum(values) / len(values) * sums[path][1] for path, values in by_path.items()}
-    least = threshold * max(scores.values())
-    around = {path[:-1] for path, score in scores.items() if score >= least}
-    return " ".join(body for path, body, _, _ in blocks if any(path[:len(p)] == p for p in around))
+    scores = _scores(elements, blocks)
+    least = threshold * min(max(scores), _PARAGRAPH)
+    root = _element_around(elements, [b for b, score in zip(blocks, scores) if score >= least])
+    end = _end(elements, root)
+    inside = [i for i, b in enumerate(blocks) if root <= b.element < end]
+    first = inside[0]
+    if not any(elements[blocks[i].element].tag == "h1" for i in inside):
+        first = _headline_before(elements, blocks, root, first)
+    return " ".join(b.text for b in blocks[first:inside[-1] + 1])
 
 
 def extract_main_text(page: Column) -> Column:
