@@ -153,6 +153,16 @@ def test_short_sections_of_a_long_article_stay():
     assert main_text(f"<div><p>{'One, two. ' * 999}</p></div><div class=b>{LONG}</div>").endswith("It ends here.")
 
 
+def test_names_of_wrappers_and_sections_do_not_cost_text():
+    text = "A paragraph of running text, which goes on for a while, as such paragraphs do. It ends here."
+    for wrapper in ("class='content-sidebar-wrap'", "class=overflow-hidden", "style='overflow:hidden'", "aria-hidden=false", "class='post comments-open'"):
+        assert main_text(f"<body><div {wrapper}><h1>Headline</h1>{LONG * 3}</div></body>") == " ".join(["Headline", *[text] * 3])
+    page = (f"<article><header class='entry-header'><h1>Headline</h1></header>{LONG * 5}<section id='related-work'><h2>Related</h2>"
+            f"<p>Few.</p></section><div class='related'>{LONG}</div><div class=promo>Buy now!</div><p hidden>Not shown, at all.</p>"
+            f"<p style='color:red; display: none'>Nor this, ever.</p></article><div id=comments>{LONG * 40}</div>")
+    assert main_text(page) == " ".join(["Headline", *[text] * 5, "Related Few.", text])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<", "no markup, just text", "<p>open", "</p></div>x", "<!-- <p>a</p>", "<script>x", "<a href='>'>y</a>z",
              "<p>" * 2000 + "deep", "<p a=\"" * 2000, "<nav>only</nav>"]

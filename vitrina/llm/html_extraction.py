@@ -5,12 +5,16 @@ punctuation for each node, while menus and notices are spread over nodes of a fe
 For every path both ratios are taken, smoothed over neighbouring nodes and multiplied;
 paths above a threshold hold running text. The element around all of it, an article if it
 lies in one, is the main text with all its headings, lists and tables, however short.
-Elements that mark page furniture by their tag or class never count.
+Elements whose tag marks page furniture, and hidden ones, never count. Names are weaker
+evidence, as wrappers and sections of the text bear them too: an element named like
+furniture goes only where its text is sparse or a discussion, and never with most of the
+page's running text in it.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import defaultdict
 from typing import NamedTuple
@@ -24,18 +28,22 @@ from pyspark.sql import types as T
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements of the page around its text, by tag and by words in the class, id or role.
-_FURNITURE = set("nav footer aside form button select menu dialog head figcaption".split())
+_FURNITURE = set("nav footer aside button select menu dialog head figcaption".split())
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|footer|header|masthead|sidebar|aside|ads?|advert\w*|sponsor\w*|"
-    r"promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|respond|"
-    r"replies|disqus|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+    r"promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
+    r"complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+_DISCUSSION_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|respond|replies|disqus)(?:$|[\s_-])", re.I)
+#: Headers of the text itself.
+_TEXT_HEADER = re.compile(r"\b(?:entry|post|article|page|content|section|story)[_-]+header\b", re.I)
+#: What an element's names say: nothing, the topic of a section, furniture, or a discussion.
+_PLAIN, _TOPIC, _NAMED, _DISCUSSION = range(4)
 #: Tags that end an open element of the first kind.
 _ENDS = {"p": set("p address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                   "ol pre section table ul".split()),
@@ -55,6 +63,7 @@ class Element(NamedTuple):
     path: int
     furniture: bool
     in_article: bool
+    kind: int
 
 
 class Block(NamedTuple):
@@ -67,7 +76,7 @@ class Block(NamedTuple):
 
 def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
     """Elements and blocks in page order; element 0 is the page itself."""
-    elements, stack = [Element(0, "", 0, False, False)], [0]
+    elements, stack = [Element(0, "", 0, False, False, _PLAIN)], [0]
     paths: dict[tuple[int, str], int] = {}
     blocks, text, linked, in_link, at = [], [], 0, 0, 0
 
@@ -99,19 +108,79 @@ def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
                 while name in _ENDS.get(elements[stack[-1]].tag, ()):
                     stack.pop()
                 above = elements[stack[-1]]
-                names = " ".join(filter(None, (x for m in _NAMES.findall(tag[4]) for x in m))) if tag[4] else ""
-                classes = _CLASS.search(tag[4]) if names else None
-                furniture = (above.furniture or name in _FURNITURE or name == "header" and not above.in_article
-                             or name not in ("html", "body", "article", "main")
-                             and bool(tag[4]) and bool(_FURNITURE_NAME.search(names) or _HIDDEN.search(tag[4])))
-                path = paths.setdefault((above.path, f"{name}.{classes[0]}" if classes else name), len(paths) + 1)
-                elements.append(Element(stack[-1], name, path, furniture, above.in_article or name in _ARTICLES))
+                values = {k.lower(): x or y or z for k, x, y, z in _ATTRIBUTE.findall(tag[4])} if tag[4] else {}
+                classes = values.get("class", "")
+                furniture = (above.furniture or name in _FURNITURE or _is_hidden(values)
+                             or name == "header" and not above.in_article and not _TEXT_HEADER.search(classes))
+                path = paths.setdefault((above.path, f"{name}.{classes}"), len(paths) + 1)
+                elements.append(Element(stack[-1], name, path, furniture, above.in_article or name in _ARTICLES,
+                                        _kind(name, values) if values or name == "form" else _PLAIN))
                 stack.append(len(elements) - 1)
     text.append(html.unescape(page[at:]))
     close_block()
     return elements, blocks
 
 
+def _is_hidden(values: dict[str, str]) -> bool:
+    return values.get("hidden", "false").lower() != "false" or bool(_NOT_SHOWN.search(values.get("style", "")))
+
+
+def _kind(tag: str, values: dict[str, str]) -> int:
+    if tag in ("html", "body", "article", "main"):
+        return _PLAIN
+    names = _TEXT_HEADER.sub("", f"{values.get('class', '')} {values.get('role', '')}")
+    anchor = values.get("id", "")
+    if tag == "section" or "section" in names.split():
+        anchor, topic = "", anchor
+    else:
+        topic = ""
+    names = f"{names} {_TEXT_HEADER.sub('', anchor)}"
+    if _DISCUSSION_NAME.search(names):
+        return _DISCUSSION
+    if tag == "form" or _FURNITURE_NAME.search(names):
+        return _NAMED
+    return _TOPIC if _DISCUSSION_NAME.search(topic) or _FURNITURE_NAME.search(topic) else _PLAIN
+
+
+def _by_name(elements: list[Element], blocks: list[Block], threshold: float) -> tuple[list[bool], list[bool]]:
+    """For each element, whether names set it apart from the main text, and whether it goes for them."""
+    n = len(elements)
+    size, likeness, running, headlines, before = [0] * n, [0] * n, [0] * n, [0] * n, [math.inf] * n
+    total = 0
+    for at, text, linked in blocks:
+        marks = len(_PUNCTUATION.findall(text))
+        before[at] = min(before[at], total)
+        size[at] += len(text)
+        likeness[at] += len(text) ** 2 * (1 + marks)
+        headlines[at] += elements[at].tag == "h1"
+        if marks:
+            running[at] += len(text) - linked
+            total += len(text) - linked
+    own_size, own_likeness = size.copy(), likeness.copy()
+    for i in range(n - 1, 0, -1):
+        above = elements[i].parent
+        for sums in (size, likeness, running, headlines):
+            sums[above] += sums[i]
+        before[above] = min(before[above], before[i])
+
+    apart, gone = [False] * n, [False] * n
+    for i, (above, *_, kind) in enumerate(elements):
+        # A discussion follows the text and may be much longer; what holds the headline is a wrapper.
+        if kind == _DISCUSSION and not (2 * running[i] > total and (headlines[i] or 20 * before[i] < running[i])):
+            total -= 0 if gone[above] else running[i]
+            gone[i] = True
+        gone[i] = gone[i] or gone[above]
+    for i, (above, *_, kind) in enumerate(elements):
+        apart[i] = apart[above] or gone[i] or kind != _PLAIN and 2 * running[i] <= total
+    plain = [i for i in range(n) if not apart[i]]
+    typical = sum(own_likeness[i] for i in plain) / max(sum(own_size[i] for i in plain), 1)
+    least = threshold * min(typical, _PARAGRAPH)
+    for i, (above, *_, in_article, kind) in enumerate(elements):
+        sparse = kind == _NAMED and apart[i] and likeness[i] < least * size[i]
+        gone[i] = gone[i] or gone[above] or sparse and not (in_article and headlines[i])
+    return apart, gone
+
+
 def _scores(elements: list[Element], blocks: list[Block]) -> list[float]:
     """For each block, how much the text under its tag path is like running text."""
     paths = [elements[b.element].path for b in blocks]
@@ -168,11 +237,15 @@ def main_text(page: str, threshold: float = 0.1) -> str:
     """The page's main text: its blocks in page order, joined by single spaces."""
     elements, blocks = blocks_of(page)
     blocks = [b for b in blocks if not elements[b.element].furniture and b.linked * 2 <= len(b.text)]
-    if not blocks:
+    apart, gone = _by_name(elements, blocks, threshold)
+    blocks = [b for b in blocks if not gone[b.element]]
+    # Where all text is set apart by names, they tell nothing.
+    plain = [b for b in blocks if not apart[b.element]] or blocks
+    if not plain:
         return ""
-    scores = _scores(elements, blocks)
+    scores = _scores(elements, plain)
     least = threshold * min(max(scores), _PARAGRAPH)
-    root = _element_around(elements, [b for b, score in zip(blocks, scores) if score >= least])
+    root = _element_around(elements, [b for b, score in zip(plain, scores) if score >= least])
     end = _end(elements, root)
     inside = [i for i, b in enumerate(blocks) if root <= b.element < end]
     first = inside[0]
