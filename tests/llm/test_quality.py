@@ -163,6 +163,18 @@ def test_names_of_wrappers_and_sections_do_not_cost_text():
     assert main_text(page) == " ".join(["Headline", *[text] * 5, "Related Few.", text])
 
 
+def test_links_within_the_text_stay():
+    text = "A paragraph of running text, which goes on for a while, as such paragraphs do. It ends here."
+    sources = "<h2>Sources</h2><ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>"
+    story = f"<h1><a href='/t'>Headline</a></h1>{LONG * 3}<p>See <a href=c>the longer report</a>.</p>{sources}"
+    menu = "<ul>" + "<li><a href=x>Some page</a>" * 9 + "</ul>"
+    want = " ".join(["Headline", *[text] * 3, "See the longer report. Sources First source Second source"])
+    assert main_text(f"<body>{menu}<article>{story}</article>{menu}</body>") == want
+    assert main_text(f"<body><div>{menu}</div><div class=story>{story}</div><div>{menu}</div></body>") == want
+    assert main_text(f"<body>{menu}{story}</body>") == want
+    assert main_text(f"<body><div>{menu}</div><div class=a>{LONG}</div><div class=b>{LONG}</div></body>") == f"{text} {text}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<", "no markup, just text", "<p>open", "</p></div>x", "<!-- <p>a</p>", "<script>x", "<a href='>'>y</a>z",
              "<p>" * 2000 + "deep", "<p a=\"" * 2000, "<nav>only</nav>"]

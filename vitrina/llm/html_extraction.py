@@ -2,9 +2,10 @@
 
 Running text gathers under a few root-to-leaf tag paths, with many characters and much
 punctuation for each node, while menus and notices are spread over nodes of a few words.
-For every path both ratios are taken, smoothed over neighbouring nodes and multiplied;
-paths above a threshold hold running text. The element around all of it, an article if it
-lies in one, is the main text with all its headings, lists and tables, however short.
+For every path both ratios are taken, smoothed over neighbouring nodes and multiplied, also
+by the share of text outside links; paths above a threshold hold running text. The element around all of it, an article if it
+lies in one, is the main text with all its headings, lists and tables, however short or
+full of links.
 Elements whose tag marks page furniture, and hidden ones, never count. Names are weaker
 evidence, as wrappers and sections of the text bear them too: an element named like
 furniture goes only where its text is sparse or a discussion, and never with most of the
@@ -48,6 +49,7 @@ _PLAIN, _TOPIC, _NAMED, _DISCUSSION = range(4)
 _ENDS = {"p": set("p address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                   "ol pre section table ul".split()),
          "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+_HEADING = re.compile("h[1-6]")
 _ARTICLES = {"article", "main"}
 #: Score of an ordinary paragraph; the threshold does not grow with paths of longer ones.
 _PARAGRAPH = 1500
@@ -91,7 +93,7 @@ def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
         if tag.start() > at:
             piece = html.unescape(page[at:tag.start()])
             text.append(piece)
-            linked += len(piece) if in_link else 0
+            linked += len(" ".join(piece.split())) if in_link else 0
         at = tag.end()
         name = (tag[3] or "").lower()
         if name == "br":
@@ -151,7 +153,7 @@ def _by_name(elements: list[Element], blocks: list[Block], threshold: float) ->
         marks = len(_PUNCTUATION.findall(text))
         before[at] = min(before[at], total)
         size[at] += len(text)
-        likeness[at] += len(text) ** 2 * (1 + marks)
+        likeness[at] += (len(text) - linked) * len(text) * (1 + marks)
         headlines[at] += elements[at].tag == "h1"
         if marks:
             running[at] += len(text) - linked
@@ -184,16 +186,16 @@ def _by_name(elements: list[Element], blocks: list[Block], threshold: float) ->
 def _scores(elements: list[Element], blocks: list[Block]) -> list[float]:
     """For each block, how much the text under its tag path is like running text."""
     paths = [elements[b.element].path for b in blocks]
-    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(4))
     for path, block in zip(paths, blocks):
-        sums[path] += (1, len(block.text), len(_PUNCTUATION.findall(block.text)))
-    ratios = np.array([sums[path][1:] / sums[path][0] for path in paths])
+        sums[path] += (1, len(block.text), len(_PUNCTUATION.findall(block.text)), block.linked)
+    ratios = np.array([sums[path][1:3] / sums[path][0] for path in paths])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = (padded[:-2] + 2 * ratios + padded[2:]) / 4
     by_path: dict[int, list[float]] = defaultdict(list)
     for path, value in zip(paths, smooth[:, 0] * (1 + smooth[:, 1])):
         by_path[path].append(value)
-    means = {path: sum(values) / len(values) for path, values in by_path.items()}
+    means = {path: sum(values) / len(values) * (1 - sums[path][3] / sums[path][1]) for path, values in by_path.items()}
     return [means[path] for path in paths]
 
 
@@ -236,7 +238,7 @@ def _headline_before(elements: list[Element], blocks: list[Block], root: int, fi
 def main_text(page: str, threshold: float = 0.1) -> str:
     """The page's main text: its blocks in page order, joined by single spaces."""
     elements, blocks = blocks_of(page)
-    blocks = [b for b in blocks if not elements[b.element].furniture and b.linked * 2 <= len(b.text)]
+    blocks = [b for b in blocks if not elements[b.element].furniture]
     apart, gone = _by_name(elements, blocks, threshold)
     blocks = [b for b in blocks if not gone[b.element]]
     # Where all text is set apart by names, they tell nothing.
@@ -244,14 +246,41 @@ def main_text(page: str, threshold: float = 0.1) -> str:
     if not plain:
         return ""
     scores = _scores(elements, plain)
+    if max(scores) <= 0:  # nothing but links
+        return ""
     least = threshold * min(max(scores), _PARAGRAPH)
-    root = _element_around(elements, [b for b, score in zip(plain, scores) if score >= least])
+    running = [b for b, score in zip(plain, scores) if score >= least]
+    root = _element_around(elements, running)
     end = _end(elements, root)
     inside = [i for i, b in enumerate(blocks) if root <= b.element < end]
     first = inside[0]
     if not any(elements[blocks[i].element].tag == "h1" for i in inside):
         first = _headline_before(elements, blocks, root, first)
-    return " ".join(b.text for b in blocks[first:inside[-1] + 1])
+    menus = _menus(elements, blocks[first:inside[-1] + 1], running, root)
+    return " ".join(b.text for b in blocks[first:inside[-1] + 1] if b not in menus)
+
+
+def _menus(elements: list[Element], blocks: list[Block], running: list[Block], root: int) -> set[Block]:
+    """Blocks of links that stand beside the text and not in it.
+
+    An article has none. Elsewhere ``root`` may also hold other parts of the page: those
+    without running text, and in the page's body whatever comes before the text.
+    """
+    if elements[root].in_article:
+        return set()
+
+    def part(element: int) -> int:
+        while elements[element].parent > root:
+            element = elements[element].parent
+        return element
+
+    links = [b for b in blocks if 2 * b.linked > len(b.text) and not _HEADING.fullmatch(elements[b.element].tag)]
+    if not links:
+        return set()
+    parts = {part(b.element) for b in running}
+    direct = any(elements[b.element].parent == root or b.element == root for b in running)
+    start = running[0].element if elements[root].tag in ("", "html", "body") else root
+    return {b for b in links if b.element < start or not direct and part(b.element) not in parts}
 
 
 def extract_main_text(page: Column) -> Column:
