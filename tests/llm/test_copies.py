@@ -88,6 +88,14 @@ def test_near_duplicates_by_brute_force(spark):
     assert near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_unlike_texts_stay_whatever_their_keys(spark):
+    texts = ["one two three four five", "rain falls on the old roof", "a ship left the harbour", "bread needs flour and time"]
+    for keys in ([None] * 4, [7] * 4, [1, 1, None, None]):
+        docs = spark.createDataFrame([*zip(keys, texts), (9, texts[3])], "doc_id long, text string")
+        kept = one_per_group(docs).collect()
+        assert sorted(r.text for r in kept) == sorted(texts)
+
+
 @pytest.mark.parametrize("places", [64, 1 << 26])
 def test_exact_duplicates_by_brute_force(spark, places):
     docs = documents(spark)

@@ -199,6 +199,18 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame
     return groups.select("a", F.explode("fps").alias("b")).where("a <> b").distinct()
 
 
+def _prints_and_roots(docs: DataFrame, words_per_shingle: int, max_distance: int, key: str,
+                      text: str) -> tuple[DataFrame, DataFrame]:
+    """``_key``, ``text_hash`` and ``fp`` of every document; smallest key and group (``root``) of every ``fp``."""
+    prints = cut_lineage(docs.select(
+        col(key).alias("_key"), F.xxhash64(F.coalesce(col(text), F.lit(""))).alias("text_hash"),
+        fingerprint(col(text), words_per_shingle).alias("fp")))
+    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("_key").alias("first")))
+    roots = connected_components(linked_fingerprints(distinct, max_distance))
+    return prints, cut_lineage(distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 2,
                           key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint and group of every document, one output row per input row.
@@ -209,14 +221,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_dista
     linked like any other. Repeated rows are kept; a null key never names a group unless
     all its keys are null. Other columns are ignored; an empty input gives an empty result.
     """
-    prints = cut_lineage(docs.select(
-        col(key).alias("_key"), F.xxhash64(F.coalesce(col(text), F.lit(""))).alias("text_hash"),
-        fingerprint(col(text), words_per_shingle).alias("fp")))
-    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("_key").alias("first")))
-    roots = connected_components(linked_fingerprints(distinct, max_distance))
-    grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    grouped = cut_lineage(grouped)
+    prints, grouped = _prints_and_roots(docs, words_per_shingle, max_distance, key, text)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     by_print = grouped.join(smallest, "root").select("fp", "component_id")
     return prints.join(by_print, "fp").select(
@@ -228,11 +233,12 @@ def one_per_group(docs: DataFrame, words_per_shingle: int = 3, max_distance: int
     """``docs`` with only the document of the smallest key from each near-duplicate group.
 
     All columns stay as they are. Rows repeated with the same key and text count as one
-    document and stay together; of several texts with that key, one stays.
+    document and stay together; of several texts with that key in a group, one stays. Groups
+    are told apart by their texts alone, so keys may be null or repeated.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, max_distance, key, text)
-    stays = F.min(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("k"), F.col("text_hash").alias("h")))
-    kept = groups.groupBy("component_id").agg(stays.alias("s")).select(
+    prints, grouped = _prints_and_roots(docs, words_per_shingle, max_distance, key, text)
+    stays = F.min(F.struct(F.col("_key").isNull().alias("last"), F.col("_key").alias("k"), F.col("text_hash").alias("h")))
+    kept = prints.join(grouped.select("fp", "root"), "fp").groupBy("root").agg(stays.alias("s")).select(
         F.col("s.k").alias("_kept_key"), F.col("s.h").alias("_kept_hash"))
     same = (col(key).eqNullSafe(F.col("_kept_key"))
             & (F.xxhash64(F.coalesce(col(text), F.lit(""))) == F.col("_kept_hash")))
