@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import documents, empty, texts
 from vitrina.llm.html_extraction import extract_main_text, main_text
-from vitrina.llm.quality_classifier import fit_quality, held_out, quality_score
+from vitrina.llm.quality_classifier import features, fit_quality, held_out, quality_score
 from vitrina.llm.quality_rules import CUTOFFS, at_most, choose_cutoffs, judge_quality, text_counts_of
 from vitrina.llm.secret_scan import KINDS, find_secrets, mask_secrets, spans_text
 
@@ -123,6 +123,11 @@ def test_masking_leaves_the_rest(spark):
     assert mask_secrets(empty(spark)).count() == 0
 
 
+def test_features_do_not_depend_on_texts_seen_before():
+    longer, shorter = features("~" * 80)[0], features("~" * 64)[0]
+    assert longer[0] != shorter[0]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a><li><a href="/b">News</a></ul></nav>
 <div class="cookie-notice">We use cookies, sadly. Accept?</div>

@@ -38,7 +38,9 @@ class _Codes(dict):
         else:
             shape = "00" if token[0].isalnum() else token[:4]
         word, form = (zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in (token.lower(), "shape " + shape))
-        code = self[token[:64]] = word | form >> 1 << 32
+        code = word | form >> 1 << 32
+        if len(token) <= 64:  # long ones are rare and would fill the memory
+            self[token] = code
         return code
 
 
