@@ -49,6 +49,15 @@ def test_cutoffs_reject_few_good_texts():
     assert chosen.stratum == "en" and chosen.cutoff in CUTOFFS and 0.6 <= chosen.cutoff < 0.8
 
 
+def test_rules_of_a_stratum_share_its_false_rejections():
+    counts = {}
+    for measure in "abcde":  # each could reject another 1 % of the good texts
+        counts["en", measure, True] = Counter({0: 9900, 30: 100})
+        counts["en", measure, False] = Counter({25: 500})
+    assert choose_cutoffs(counts, 0.02, 0.05) == []
+    assert len(choose_cutoffs(counts, 0.1, 0.05)) == 5
+
+
 def test_rules_keep_good_and_reject_bad(spark):
     rows = corpus(2400)
     docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")

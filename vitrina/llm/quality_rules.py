@@ -5,7 +5,8 @@ cutoff was fitted to tell, for each stratum, how many good ones a cutoff would r
 the loosest cutoff on, the exact binomial test must show that at most a given share of the
 good ones is rejected; the first cutoff that fails ends the sequence. Testing in that fixed
 order needs no correction within a rule, and the error level is divided among all rules and
-strata. Of the cutoffs that pass, the one that best tells low quality from high is used. A
+strata. The share is divided among the rules of a stratum, so that it also bounds what they
+reject together. Of the cutoffs that pass, the one that best tells low quality from high is used. A
 rule without a passing cutoff in a stratum rejects nothing there.
 """
 
@@ -92,11 +93,13 @@ def choose_cutoffs(above: dict[tuple[str, str, bool], Counter], max_false_share:
                    error_level: float) -> list[Cutoff]:
     """The cutoff of each stratum and measure, where one passes.
 
+    Those of a stratum together reject at most ``max_false_share`` of its good texts.
     ``above`` counts the labelled texts of a (stratum, measure, good) by the number of
     ``CUTOFFS``, from the strictest, that lie below their measure.
     """
     chosen = []
     rules = {key[:2] for key in above}
+    in_stratum = Counter(stratum for stratum, _ in rules)
     for stratum, measure in sorted(rules):
         good, bad = (above.get((stratum, measure, g), Counter()) for g in (True, False))
         n_good, n_bad = good.total(), bad.total()
@@ -104,7 +107,7 @@ def choose_cutoffs(above: dict[tuple[str, str, bool], Counter], max_false_share:
         for place, cutoff in enumerate(CUTOFFS):
             least = len(CUTOFFS) - place
             wrong = sum(n for k, n in good.items() if k >= least)
-            if not at_most(wrong, n_good, max_false_share, error_level / len(rules)):
+            if not at_most(wrong, n_good, max_false_share / in_stratum[stratum], error_level / len(rules)):
                 break
             right = sum(n for k, n in bad.items() if k >= least)
             passing.append((right / max(n_bad, 1) - wrong / n_good, cutoff))
@@ -123,7 +126,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     Returns ``key``, the ``COUNTS``, ``base_failed`` (fewer than ``min_words`` words, or
     more than ``max_repeated`` of them in repeated three-word windows) and ``kept``, false
     also where a rule rejects. ``labels`` holds ``key`` and ``quality`` (1 is good). In each
-    stratum a rule rejects at most ``max_false_share`` of the good documents; all of these
+    stratum the rules together reject at most ``max_false_share`` of the good documents; all these
     bounds hold together with probability 1 - ``error_level``. Null texts count as empty and
     fail; null strata form one of their own; a stratum without enough labels has only the
     base rules. Repeated labels of a document count once and contradictory ones not at all.
