@@ -1,4 +1,4 @@
-"""Runnable jobs over a folder of text tables (``documents``, ``labels``, ``pages``).
+"""Runnable jobs over a folder of text tables (``documents``, ``labels``, ``pages``, ``benchmark``).
 
 Each takes a session and the folder's path and returns one row per document or page unless
 it says otherwise. Vocabulary files are read from the folder that the environment variable
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.exact_dedup import mark_duplicates
 from vitrina.llm.html_extraction import extract_main_text
+from vitrina.llm.language_id import fit_languages, identify_language
+from vitrina.llm.lexical_search import rank_documents
+from vitrina.llm.merkle_manifest import digest_of, fold, prove_rows
 from vitrina.llm.packing import pack_sequences, tokenized_pieces
 from vitrina.llm.piece_codec import decode_pieces, encode_pieces
 from vitrina.llm.quality_classifier import fit_quality, held_out, quality_score
@@ -112,3 +115,32 @@ def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     # Written once, without the ids, so that the texts are tokenized a single time.
     pieces = cut_lineage(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return pack_sequences(pieces, ["doc_id", "start", "ids_crc32"], capacity)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a model trained on the labels outside the held-out third."""
+    docs = _table(spark, folder, "documents")
+    found = identify_language(F.col("text"), fit_languages(docs))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.reliable")
+
+
+def ranked_documents(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
+    """The documents that share the most telling terms with each item of ``benchmark``."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top)
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, and whether its proof holds after tampering.
+
+    Half of the documents, chosen by their id, lose their line breaks before they are checked.
+    """
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 2 == 0
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = _table(spark, folder, "documents").select(*values, digest_of(*[F.col(v) for v in values[:-1]], text).alias("checked_leaf"))
+    proven = prove_rows(docs, values, "source", "doc_id", carry=["doc_id", "checked_leaf"])
+    siblings = F.sha2(F.array_join("proof.others", "").cast("binary"), 256)
+    return proven.select("doc_id", "leaf", "subroot", "root", siblings.alias("proof_sha256"),
+                         fold(F.col("checked_leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
