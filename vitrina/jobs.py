@@ -460,21 +460,21 @@ def sales_import_status(spark, source_dir):
 def vendor_spend(spark, source_dir):
     """Bill count and exact billed amount per vendor."""
     result = _import(spark, source_dir, erp.PURCHASES)
-    return erp.vendor_spend(erp.vendor_bills(result), result.partners)
+    return erp.vendor_spend(result.with_partner(result.taken), result.partners)  # each row becomes one bill
 
 
 def received_units_by_product(spark, source_dir):
     """Receipts and units received per catalog product."""
     result = _import(spark, source_dir, erp.PURCHASES)
-    return erp.received_units_by_product(erp.goods_receipts(result),
-                                         read_table(spark, source_dir, "product_catalog"))
+    received = result.taken.select("product_id", F.col("qty").alias("qty_done"))  # each row becomes one receipt
+    return erp.received_units_by_product(received, read_table(spark, source_dir, "product_catalog"))
 
 
 def product_margin(spark, source_dir):
     """Units bought and sold per product with average cost, average price and margin."""
-    bought = erp.purchase_order_lines(_import(spark, source_dir, erp.PURCHASES))
-    sold = erp.sales_order_lines(_import(spark, source_dir, erp.SALES))
-    return erp.product_margin(bought, sold)
+    bought, sold = (_import(spark, source_dir, flow).taken for flow in (erp.PURCHASES, erp.SALES))
+    return erp.product_margin(bought.select("product_id", F.col("qty").alias("product_qty"), F.col("price").alias("price_unit")),
+                              sold.select("product_id", F.col("qty").alias("product_uom_qty"), F.col("price").alias("price_unit")))
 
 
 def vendor_reorder_frequency(spark, source_dir):
@@ -494,9 +494,7 @@ def products_bought_together(spark, source_dir):
 
 def stock_projection(spark, source_dir):
     """Each product's stock after every day with a receipt or a sale."""
-    accepted = [_import(spark, source_dir, flow).rows.where("readable and product_id is not null")
-                for flow in (erp.PURCHASES, erp.SALES)]
-    return erp_reports.stock_projection(*accepted)
+    return erp_reports.stock_projection(*[_import(spark, source_dir, flow).taken for flow in (erp.PURCHASES, erp.SALES)])
 
 
 def unknown_product_suggestions(spark, source_dir):

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from vitrina.functions.dates import parse_iso_date
 from vitrina.functions.numbers import exact_amount, is_decimal_text, text_to_double
 from vitrina.operators.ordering import number_rows
-from vitrina.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -49,13 +48,16 @@ def parse_feed(feed: DataFrame, flow: Flow) -> DataFrame:
     readable = (F.col(flow.party).isNotNull() & F.col("product").isNotNull()
                 & is_decimal_text(F.col("quantity")) & is_decimal_text(F.col("unit_price"))
                 & parse_iso_date(F.col("order_date")).isNotNull())
-    return feed.select(
+    return with_values(feed.select(
         "line_no", flow.party, "product", "quantity", "unit_price", "order_date",
-        F.coalesce(readable, F.lit(False)).alias("readable"),
-        text_to_double(F.col("quantity")).alias("qty"),
-        text_to_double(F.col("unit_price")).alias("price"),
-        exact_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
-        parse_iso_date(F.col("order_date")).alias("date_order"))
+        F.coalesce(readable, F.lit(False)).alias("readable")))
+
+
+def with_values(rows: DataFrame) -> DataFrame:
+    """``rows`` with the numbers and the date that their texts stand for."""
+    return rows.withColumns({
+        "qty": text_to_double(F.col("quantity")), "price": text_to_double(F.col("unit_price")),
+        "amount": exact_amount(F.col("quantity"), F.col("unit_price")), "date_order": parse_iso_date(F.col("order_date"))})
 
 
 def upsert_partners(readable_rows: DataFrame, partners: DataFrame, flow: Flow) -> DataFrame:
@@ -96,10 +98,15 @@ class ImportResult:
     def partners(self) -> DataFrame:
         return upsert_partners(parse_feed(self._feed, self._flow).where("readable"), self._before, self._flow)
 
+    @cached_property
+    def taken(self) -> DataFrame:
+        """The rows that become orders, not numbered yet."""
+        return self.rows.where("readable and product_id is not null")
+
     @cached_property
     def resolved(self) -> DataFrame:
         """(line_no, product_id) of readable rows whose product names a catalog product."""
-        return self.rows.where("readable and product_id is not null").select("line_no", "product_id")
+        return self.taken.select("line_no", "product_id")
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -109,26 +116,27 @@ class ImportResult:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        """Accepted rows with the order they become and their partner."""
-        accepted = self.rows.where("readable and product_id is not null")
-        party_ids = lowest_id_by_name(self.partners, "partner_id").withColumnRenamed("name", self._flow.party)
-        return cut_lineage(number_rows(accepted, ["line_no"], "order_id", start=self._first)
-                           .join(party_ids, self._flow.party))
+        """The rows that become orders, with their order's number and name.
 
-    @cached_property
-    def orders(self) -> DataFrame:
-        return self.accepted.select(
-            "order_id", F.format_string(f"{self._flow.prefix}%05d", F.col("order_id")).alias("order_name"),
-            "line_no", "partner_id", "date_order", F.lit(self._flow.state).alias("state"))
+        Numbering stores them as the texts they came as; readers work out the values they need.
+        """
+        texts = self.taken.select("line_no", self._flow.party, "product", "product_id", "quantity", "unit_price", "order_date")
+        return with_values(number_rows(texts, ["line_no"], "order_id", start=self._first)).withColumn(
+            "order_name", F.format_string(f"{self._flow.prefix}%05d", F.col("order_id")))
+
+    def with_partner(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of this import with the ``partner_id`` of their vendor or customer."""
+        ids = lowest_id_by_name(self.partners, "partner_id").withColumnRenamed("name", self._flow.party)
+        return rows.join(ids, self._flow.party)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        return self.accepted.select("order_id", "product_id", "qty", "price", "amount",
-                                    F.col("product").alias("name"), "partner_id", "date_order")
+    def orders(self) -> DataFrame:
+        return self.with_partner(self.accepted).select(
+            "order_id", "order_name", "line_no", "partner_id", "date_order", F.lit(self._flow.state).alias("state"))
 
     @cached_property
     def status(self) -> DataFrame:
-        done = self.orders.select("line_no", F.lit(self._flow.accepted).alias("outcome"), "order_name")
+        done = self.accepted.select("line_no", F.lit(self._flow.accepted).alias("outcome"), "order_name")
         return done.unionByName(self.rejected.select("line_no", F.col("reason").alias("outcome"),
                                                      F.lit(None).cast("string").alias("order_name")))
 
@@ -140,21 +148,20 @@ def import_rows(feed: DataFrame, partners: DataFrame, catalog: DataFrame, flow:
 
 
 def purchase_order_lines(result: ImportResult) -> DataFrame:
-    return result.lines.select("order_id", "product_id", F.col("qty").alias("product_qty"),
-                               F.col("price").alias("price_unit"), "name",
-                               F.lit(1).cast("int").alias("product_uom"))
+    return result.accepted.select("order_id", "product_id", F.col("qty").alias("product_qty"),
+                                  F.col("price").alias("price_unit"), F.col("product").alias("name"),
+                                  F.lit(1).cast("int").alias("product_uom"))
 
 
 def sales_order_lines(result: ImportResult) -> DataFrame:
-    return result.lines.select("order_id", "product_id", F.col("qty").alias("product_uom_qty"),
-                               F.col("price").alias("price_unit"), "name")
+    return result.accepted.select("order_id", "product_id", F.col("qty").alias("product_uom_qty"),
+                                  F.col("price").alias("price_unit"), F.col("product").alias("name"))
 
 
 def goods_receipts(result: ImportResult) -> DataFrame:
     """One validated receipt per purchase order, receiving the full ordered quantity."""
-    return (result.orders.join(result.lines.select("order_id", "product_id", "qty"), "order_id")
-            .select(F.col("order_id").alias("picking_id"), F.col("order_name").alias("origin"),
-                    "product_id", F.col("qty").alias("qty_done"), F.lit("done").alias("state")))
+    return result.accepted.select(F.col("order_id").alias("picking_id"), F.col("order_name").alias("origin"),
+                                  "product_id", F.col("qty").alias("qty_done"), F.lit("done").alias("state"))
 
 
 def vendor_bills(result: ImportResult) -> DataFrame:
@@ -163,11 +170,10 @@ def vendor_bills(result: ImportResult) -> DataFrame:
     The amount is quantity times unit price from the feed's decimal text, exact, then
     rounded half-up to cents; the feed's own total is not read.
     """
-    return (result.orders.join(result.lines.select("order_id", "amount"), "order_id")
-            .select(F.col("order_id").alias("bill_id"), F.col("order_name").alias("invoice_origin"),
-                    "partner_id", F.col("date_order").alias("invoice_date"),
-                    F.col("date_order").alias("invoice_date_due"), "amount",
-                    F.lit("posted").alias("state")))
+    return result.with_partner(result.accepted).select(
+        F.col("order_id").alias("bill_id"), F.col("order_name").alias("invoice_origin"), "partner_id",
+        F.col("date_order").alias("invoice_date"), F.col("date_order").alias("invoice_date_due"), "amount",
+        F.lit("posted").alias("state"))
 
 
 def vendor_spend(bills: DataFrame, partners_after: DataFrame) -> DataFrame:
@@ -211,7 +217,7 @@ def vendor_reorder_frequency(result: ImportResult, catalog: DataFrame) -> DataFr
     only distinct dates are put in order, however often a pair is ordered.
     """
     pair = ["partner_id", "product_id"]
-    dates = result.lines.groupBy(*pair, "date_order").agg(F.count(F.lit(1)).alias("n")).withColumn(
+    dates = result.with_partner(result.taken).groupBy(*pair, "date_order").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "before", F.lag("date_order").over(Window.partitionBy(*pair).orderBy("date_order")))
     gaps = F.array(F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("times")),
                    F.struct(F.date_diff("date_order", "before").alias("days"), F.lit(1).cast("long").alias("times")))
