@@ -155,3 +155,35 @@ def test_impossible_dates_stay_null_under_a_lenient_parser(spark):
             assert got == [(None, None), (dt.date(2024, 2, 29), dt.date(2024, 2, 29)), (dt.date(2023, 3, 5), None)]
     finally:
         spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
+
+
+def test_readers_see_a_load_whole_or_not_at_all(spark, scratch, monkeypatch):
+    db = "vitrina_test_whole_loads"
+    wh.load_warehouse(spark, orders(spark, {"order_id": 1}), db, f"{scratch}/star")
+
+    def seen():
+        tables = [f"{db}.{t}" for t in wh.STAR_TABLES] + [f"{db}_quarantine.order_quarantine"]
+        return {t: sorted(map(tuple, spark.table(t).collect())) for t in tables}
+
+    before, writes = seen(), []
+
+    def watched(df, database, table, load, write=wh.append_to_table):
+        write(df, database, table, load)
+        writes.append(table)
+        assert seen() == before  # what a load that stops here leaves behind
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the last step")
+
+    more = orders(spark, {"order_id": 2, "purchase_date": "07/07/2024", "shipping_region": "Sur"}, {"order_id": 3, "purchase_date": "bad"})
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "append_to_table", watched)
+        patched.setattr(wh, "finish_load", stop)
+        with pytest.raises(RuntimeError):
+            wh.load_warehouse(spark, more, db)
+    assert sorted(writes) == sorted([*wh.STAR_TABLES, wh.QUARANTINE_TABLE]) and seen() == before
+    # The next load starts from what readers saw.
+    wh.load_warehouse(spark, orders(spark, {"order_id": 4, "purchase_date": "08/08/2024"}), db)
+    after = seen()
+    assert [r[0] for r in after[f"{db}.facts_ventas"]] == [1, 4] and after[f"{db}_quarantine.order_quarantine"] == []
+    assert len(after[f"{db}.dim_fecha"]) == 2 and len(after[f"{db}.dim_region_envio"]) == 1

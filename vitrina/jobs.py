@@ -150,9 +150,7 @@ def warehouse_load(spark: SparkSession, source_dir: str, database: str | None =
     """
     db = database or warehouse_database(source_dir)
     fingerprint = _orders_fingerprint(spark, source_dir)
-    loaded = wh.load_warehouse(spark, _orders(spark, source_dir), db, warehouse_location(spark, db))
-    wh.set_source(spark, db, fingerprint)
-    return loaded
+    return wh.load_warehouse(spark, _orders(spark, source_dir), db, warehouse_location(spark, db), fingerprint)
 
 
 def load_order_files(spark: SparkSession, csv_path: str, database: str, multi_line: bool = True) -> DataFrame:

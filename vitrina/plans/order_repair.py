@@ -34,11 +34,12 @@ def reload_quarantine(spark: SparkSession, raw: DataFrame, database: str) -> Dat
                            .withColumn("fecha", parse_other_formats(F.col("purchase_date"))))
     loaded, still_refused = (cut_lineage(df) for df in wh.classify(repaired, fact))
 
-    for name, rows in wh.all_dimensions(loaded, dims).items():
-        wh.append_to_table(rows, database, name)
-    wh.append_to_table(wh.fact_rows(loaded, wh.read_star(spark, database)[0]), database, wh.FACT_TABLE)
     remaining = refused.where("reason <> 'bad_date'").unionByName(still_refused)
-    remaining.select(*refused.columns).write.insertInto(f"`{side}`.`{wh.QUARANTINE_TABLE}`", overwrite=True)
+    load = wh.begin_load(spark, database)
+    wh.append_to_table(remaining, database, wh.QUARANTINE_TABLE, load)
+    wh.append_star(loaded, database, load, dims)
+    # The orders leave the quarantine in the step that shows them in the star.
+    wh.finish_load(spark, database, load, new_quarantine=True)
 
     outcome = remaining.unionByName(loaded.select(*wh.ORD, "order_id", "purchase_date", F.lit("loaded").alias("reason")))
     text = F.col("purchase_date")

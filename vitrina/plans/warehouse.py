@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import date_parts, parse_day_first, weekday_name
@@ -62,11 +62,15 @@ STAR_DDL = {
 }
 DIMENSION_TABLES = ["dim_fecha", "dim_cliente", "dim_producto", "dim_metodo_pago", "dim_region_envio"]
 FACT_TABLE = "facts_ventas"
-SOURCE_PROPERTY = "vitrina.source"
 STAR_TABLES = DIMENSION_TABLES + [FACT_TABLE]
 QUARANTINE_TABLE = "order_quarantine"
 # Refused rows are kept apart from the star, in a sibling database with this suffix.
 QUARANTINE_SUFFIX = "_quarantine"
+# Each load writes its rows of all tables apart, in another sibling database. A load becomes
+# visible everywhere at once when the list of loads kept there names it as finished.
+LOADS_SUFFIX = "_cargas"
+LOADS_TABLE = "cargas"
+LOADS_DDL = "carga BIGINT, terminada BOOLEAN, cuarentena_desde BIGINT, origen STRING"
 QUARANTINE_DDL = "source_file STRING, line_no BIGINT, order_id BIGINT, purchase_date STRING, reason STRING"
 
 FACT_COLUMNS = ["order_id", "fecha_id", "cliente_id", "producto_id", "metodo_pago_id",
@@ -390,16 +394,23 @@ def _qualified(database: str, table: str) -> str:
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the database and the six star tables (and the quarantine) when absent."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    for table, ddl in STAR_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(database, table)} ({ddl}) USING parquet")
-    side = quarantine_database(database)
-    side_where = f" LOCATION '{location.rstrip('/')}{QUARANTINE_SUFFIX}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{side}`{side_where}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(side, QUARANTINE_TABLE)} "
-              f"({QUARANTINE_DDL}) USING parquet")
+    """Create the database and the six star tables (and the quarantine) when absent.
+
+    The tables are views of the rows that finished loads have written.
+    """
+    loads = database + LOADS_SUFFIX
+    for name, suffix in ((loads, LOADS_SUFFIX), (database, ""), (quarantine_database(database), QUARANTINE_SUFFIX)):
+        where = f" LOCATION '{location.rstrip('/')}{suffix}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(loads, LOADS_TABLE)} "
+              f"({LOADS_DDL}) USING parquet")
+    finished = f"FROM {_qualified(loads, LOADS_TABLE)} WHERE terminada"
+    for table, ddl in (STAR_DDL | {QUARANTINE_TABLE: QUARANTINE_DDL}).items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(loads, table)} ({ddl}, carga BIGINT) USING parquet PARTITIONED BY (carga)")
+        shown = _qualified(quarantine_database(database) if table == QUARANTINE_TABLE else database, table)
+        since = f" AND carga >= (SELECT max(cuarentena_desde) {finished})" if table == QUARANTINE_TABLE else ""
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {shown} AS SELECT * EXCEPT (carga) FROM {_qualified(loads, table)} "
+                  f"WHERE carga IN (SELECT carga {finished}){since}")
 
 
 def quarantine_database(database: str) -> str:
@@ -428,11 +439,14 @@ def drop_warehouse(spark: SparkSession, database: str) -> DataFrame:
 
     Returns table_name and whether it existed before the drop.
     """
+    if spark.catalog.tableExists(f"{database}{LOADS_SUFFIX}.{LOADS_TABLE}"):
+        finish_load(spark, database, begin_load(spark, database))  # from here on the star has no source
     existed = []
     for table in [FACT_TABLE] + DIMENSION_TABLES:
         present = spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}")
         if present:
-            spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, table)}")
+            spark.sql(f"DROP VIEW IF EXISTS {_qualified(database, table)}")
+            spark.sql(f"DROP TABLE IF EXISTS {_qualified(database + LOADS_SUFFIX, table)}")
         existed.append((table, bool(present)))
     return spark.createDataFrame(existed, "table_name STRING, existed BOOLEAN")
 
@@ -441,12 +455,43 @@ def drop_quarantine(spark: SparkSession, database: str) -> None:
     """Drop the quarantine kept beside ``database``, when present."""
     side = quarantine_database(database)
     if spark.catalog.databaseExists(side):
-        spark.sql(f"DROP TABLE IF EXISTS {_qualified(side, QUARANTINE_TABLE)}")
+        spark.sql(f"DROP VIEW IF EXISTS {_qualified(side, QUARANTINE_TABLE)}")
+        spark.sql(f"DROP TABLE IF EXISTS {_qualified(database + LOADS_SUFFIX, QUARANTINE_TABLE)}")
+
+
+# --------------------------------------------------------------------------- loads
+
+def _loads(spark: SparkSession, database: str) -> list[Row]:
+    """What is noted of every load, in order: a row when it began and one when it was finished."""
+    return spark.table(_qualified(database + LOADS_SUFFIX, LOADS_TABLE)).orderBy("carga").collect()
+
+
+def _note_load(spark: SparkSession, database: str, *values) -> None:
+    # A single row in a single new file, so readers find all of it or nothing.
+    spark.createDataFrame([values], LOADS_DDL).coalesce(1).write.insertInto(_qualified(database + LOADS_SUFFIX, LOADS_TABLE))
+
 
+def begin_load(spark: SparkSession, database: str) -> int:
+    """A number of its own for the load that begins. One load runs at a time."""
+    load = max((row["carga"] for row in _loads(spark, database)), default=0) + 1
+    _note_load(spark, database, load, False, None, None)
+    return load
 
-def read_star(spark: SparkSession, database: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    dims = {t: spark.table(_qualified(database, t)) for t in DIMENSION_TABLES}
-    return dims, spark.table(_qualified(database, FACT_TABLE))
+
+def finish_load(spark: SparkSession, database: str, load: int, source: str | None = None, new_quarantine: bool = False) -> None:
+    """Show all rows of ``load`` to readers, in one step.
+
+    ``source`` notes which input the star now holds. With ``new_quarantine`` the load's
+    refused rows take the place of the earlier ones instead of being added to them.
+    """
+    _note_load(spark, database, load, True, load if new_quarantine else 0, source)
+
+
+def read_star(spark: SparkSession, database: str, unfinished: int | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The dimensions by name, and the fact, all as of the same finished load; an ``unfinished`` one can be included."""
+    loads = [row["carga"] for row in _loads(spark, database) if row["terminada"] or row["carga"] == unfinished]
+    tables = {t: spark.table(_qualified(database + LOADS_SUFFIX, t)).where(F.col("carga").isin(loads)).drop("carga") for t in STAR_TABLES}
+    return {t: tables[t] for t in DIMENSION_TABLES}, tables[FACT_TABLE]
 
 
 def stored_star_join(spark: SparkSession, database: str, columns: Sequence[str] = STAR_JOIN_COLUMNS) -> DataFrame:
@@ -455,33 +500,29 @@ def stored_star_join(spark: SparkSession, database: str, columns: Sequence[str]
     return star_join(fact, dims, columns)
 
 
-def set_source(spark: SparkSession, database: str, fingerprint: str) -> None:
-    """Note on the fact table which input it was loaded from."""
-    spark.sql(f"ALTER TABLE {_qualified(database, FACT_TABLE)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{fingerprint}')")
-
-
 def source_of(spark: SparkSession, database: str) -> str | None:
-    """The input noted on the fact table; none before a load has ended."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_qualified(database, FACT_TABLE)}").where(F.col("key") == SOURCE_PROPERTY).collect()
-    return rows[0]["value"] if rows else None
+    """The input that the last load noted as its source."""
+    finished = [row["origen"] for row in _loads(spark, database) if row["terminada"]]
+    return finished[-1] if finished else None
 
 
-def append_to_table(df: DataFrame, database: str, table: str) -> None:
-    """Append ``df`` to a catalog table, columns cast to the table's types in table order."""
-    target = df.sparkSession.table(_qualified(database, table))
-    df.select(*[F.col(c).cast(t) for c, t in zip(target.columns, [f.dataType for f in target.schema.fields])]) \
-        .write.insertInto(_qualified(database, table))
+def append_to_table(df: DataFrame, database: str, table: str, load: int) -> None:
+    """Write ``df`` as rows that ``load`` adds to a table, columns matched by name and cast to its types."""
+    parts = _qualified(database + LOADS_SUFFIX, table)
+    df.withColumn("carga", F.lit(load)).select(
+        *[F.col(f.name).cast(f.dataType) for f in df.sparkSession.table(parts).schema.fields]).write.insertInto(parts)
 
 
-def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
-                   location: str | None = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location: str | None = None,
+                   source: str | None = None) -> DataFrame:
     """Clean ``raw``, refuse what the star cannot hold, and append the star tables.
 
     Every row is validated before the first write. A load whose order ids are already in
     the stored fact is refused as a whole (``LoadRefused``) and writes nothing. Refused
     rows go to the quarantine with their reason, then the five dimensions, then the fact.
-    Dimension keys already stored keep their ids; new keys continue after the highest id.
-    Returns the stored fact rows of this load.
+    Readers see none of these rows until all are written; of a load that stops before, they
+    never see any. Dimension keys already stored keep their ids; new keys continue after the
+    highest id. Returns the stored fact rows of this load.
     """
     create_warehouse(spark, database, location)
     dims_before, fact_before = read_star(spark, database)
@@ -491,19 +532,22 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str,
     clash = loaded.select("order_id").join(fact_before.select("order_id"), "order_id", "left_semi")
     if clash.limit(1).count() > 0:
         raise LoadRefused(f"order ids of this load are already stored in {database}.{FACT_TABLE}")
+    # Rows that an earlier load of the same exports has refused are listed once.
+    known = spark.table(_qualified(quarantine_database(database), QUARANTINE_TABLE)).select(*ORD)
+    load = begin_load(spark, database)
+    append_to_table(quarantine.join(known, ORD, "left_anti"), database, QUARANTINE_TABLE, load)
+    append_star(loaded, database, load, dims_before)
+    finish_load(spark, database, load, source)
+    return spark.table(_qualified(database + LOADS_SUFFIX, FACT_TABLE)).where(F.col("carga") == load).drop("carga")
+
+
+def append_star(loaded: DataFrame, database: str, load: int, dims_before: dict[str, DataFrame]) -> None:
+    """Write the dimension rows that ``loaded`` orders add to ``dims_before``, then their fact rows, as part of ``load``."""
     # Ids come from a materialised numbering, so writing and re-reading them agree.
-    new_dims = all_dimensions(loaded, dims_before)
-
-    # A re-run after an interrupted load must not quarantine the same rows twice.
-    side = _qualified(quarantine_database(database), QUARANTINE_TABLE)
-    quarantine = quarantine.join(spark.table(side).select(*ORD), ORD, "left_anti")
-    append_to_table(quarantine, quarantine_database(database), QUARANTINE_TABLE)
-    for name in DIMENSION_TABLES:
-        append_to_table(new_dims[name], database, name)
-    dims_after, _ = read_star(spark, database)
-    fact = fact_rows(loaded, dims_after)
-    append_to_table(fact, database, FACT_TABLE)
-    return spark.table(_qualified(database, FACT_TABLE)).join(loaded.select("order_id"), "order_id", "left_semi")
+    for name, rows in all_dimensions(loaded, dims_before).items():
+        append_to_table(rows, database, name, load)
+    dims_after, _ = read_star(loaded.sparkSession, database, load)
+    append_to_table(fact_rows(loaded, dims_after), database, FACT_TABLE, load)
 
 
 def arrival_lag(raw: DataFrame, loaded: DataFrame) -> DataFrame:
