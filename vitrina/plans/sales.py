@@ -15,7 +15,7 @@ from vitrina.functions.dates import month_label, month_start
 from vitrina.functions.numbers import money_text
 from vitrina.operators import distributions as dist
 from vitrina.operators.ranking import top_group, top_k
-from vitrina.operators.stats import correlation_matrix, exact_quantiles, modes, to_long, value_counts
+from vitrina.operators.stats import correlation_matrix, modes, row_quantiles, to_long, value_counts
 from vitrina.session import cut_lineage
 
 STAT_COLUMNS = ["edad", "precio_unitario", "cantidad", "total_orden"]
@@ -36,8 +36,9 @@ def basic_order_stats(star: DataFrame) -> DataFrame:
     Three rows (stat = mean, median, mode), one double column per measure.
     """
     # Stored, because all three statistics follow from them.
-    counts = cut_lineage(value_counts(to_long(star, STAT_COLUMNS), ["column_name"]))
-    med = exact_quantiles(counts, ["column_name"], {"median": 0.5})
+    values = cut_lineage(to_long(star, STAT_COLUMNS))
+    counts = value_counts(values, ["column_name"])
+    med = row_quantiles(values, ["column_name"], {"median": 0.5})
     mod = modes(counts, ["column_name"])
     means = counts.groupBy("column_name").agg((F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"))
     per_col = means.join(med, "column_name").join(mod, "column_name")
