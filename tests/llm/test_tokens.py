@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.odd_rows import documents, empty
 from vitrina.llm import token_counts
-from vitrina.llm.packing import pack_sequences, plan_packs, tokenized_pieces
+from vitrina.llm.packing import _encoding, encode, pack_sequences, plan_packs, tokenized_pieces
 from vitrina.llm.piece_codec import MarkedWords, decode_pieces, encode_pieces
 from vitrina.llm.token_counts import TokenCounter, count_tokens
 
@@ -103,3 +103,11 @@ def test_equal_lengths_share_sequences():
     assert max(p.first_sequence + p.count for p in places) == 100
 
 
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\t", "　", " \n"])
+def test_very_long_white_space_is_encoded_as_the_library_does(space):
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    long = space * (1_000_000 // len(space))
+    for text in (long, f"word{long}", f"{long}word", f"a  {long}\n{long}.b", f"a{long}<|endoftext|>{long}é", f"x{space * 12_000}'s"):
+        assert encode(_encoding(RANKS), text).tolist() == reference.encode(text, add_special_tokens=False).ids

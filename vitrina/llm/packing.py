@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import re
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -27,6 +28,8 @@ from vitrina.session import cut_lineage
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 END_OF_TEXT = "<|endoftext|>"
+#: White space of a length on which matching the split pattern would run out of stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @functools.lru_cache(maxsize=2)
@@ -39,6 +42,20 @@ def _encoding(ranks_file: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode(encoding, text: str) -> np.ndarray:
+    """The ids of ``text``. Very long white space is encoded apart, cut off where the split pattern cuts it:
+    before its last character if a word follows, else at its end."""
+    ids, done = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        last = space.end() == len(text) or text.startswith(END_OF_TEXT, space.end())
+        end = space.end() if last else space.end() - 1
+        ids += [encoding.encode_to_numpy(text[done:space.start()], allowed_special="all"),
+                encoding._encode_single_piece(text[space.start():end])]
+        done = end
+    rest = encoding.encode_to_numpy(text[done:], allowed_special="all")
+    return np.concatenate([*ids, rest]) if ids else rest
+
+
 def token_pieces(text: Column, ranks_file: str, capacity: int, end_id: int) -> Column:
     """Each text's ids followed by ``end_id``, cut into pieces of ``capacity`` ids and a last one.
 
@@ -54,7 +71,7 @@ def token_pieces(text: Column, ranks_file: str, capacity: int, end_id: int) -> C
         ids, ends, starts, totals, pieces = bytearray(), [0], [], [], [0]
         for t in texts:
             first = len(ids)
-            ids += encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype("<u4", copy=False).data
+            ids += encode(encoding, t.as_py() or "").astype("<u4", copy=False).data
             ids += end
             total = (len(ids) - first) // 4
             for start in range(0, total, capacity):
