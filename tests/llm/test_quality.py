@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -226,3 +227,18 @@ def test_pipeline_stages_take_effect(spark, folder):
     assert docs.where("text like '%hunter2%'").count() == 0
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept[3]
+
+
+@pytest.mark.parametrize("page", [
+    '<p class="x>some text here, yes.</p>' * 28_000, "<div>" * 20_000 + "a</b1></section></table>" * 40_000,
+    "<div>" * 100_000 + "Text, yes." + "</div>" * 100_000, "<div>" * 50_000 + "<p><a href=x>link</a></p>" * 30_000,
+    "<a '\"" * 200_000, "<" + "a" * 1_000_000, "<!" * 500_000])
+def test_broken_pages_take_time_in_proportion_to_their_length(page):
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 15
+
+
+def test_captions_belong_to_the_text():
+    page = f"<body><article><h1>Head</h1>{LONG}<figure><img src=a><figcaption>A caption.</figcaption></figure>{LONG}</article></body>"
+    assert "A caption." in main_text(page) and main_text(page).startswith("Head")

@@ -3,9 +3,9 @@
 Running text gathers under a few root-to-leaf tag paths, with many characters and much
 punctuation for each node, while menus and notices are spread over nodes of a few words.
 For every path both ratios are taken, smoothed over neighbouring nodes and multiplied, also
-by the share of text outside links; paths above a threshold hold running text. The element around all of it, an article if it
-lies in one, is the main text with all its headings, lists and tables, however short or
-full of links.
+by the share of text outside links; paths above a threshold hold running text. The
+element around all of it, an article if it lies in one, is the main text with all its
+headings, lists, tables and captions, however short or full of links.
 Elements whose tag marks page furniture, and hidden ones, never count. Names are weaker
 evidence, as wrappers and sections of the text bear them too: an element named like
 furniture goes only where its text is sparse or a discussion, and never with most of the
@@ -17,7 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +26,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: A tag whose quotes do not close soon ends at the next bracket, so broken ones are not read again and again.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"]{0,2000}"|'[^']{0,2000}')*+|[^<>]*+)>|<[!?/][^<>]*+>""", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements of the page around its text, by tag and by words in the class, id or role.
-_FURNITURE = set("nav footer aside button select menu dialog head figcaption".split())
+_FURNITURE = set("nav footer aside button select menu dialog head".split())
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|footer|header|masthead|sidebar|aside|ads?|advert\w*|sponsor\w*|"
     r"promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
@@ -78,7 +79,7 @@ class Block(NamedTuple):
 
 def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
     """Elements and blocks in page order; element 0 is the page itself."""
-    elements, stack = [Element(0, "", 0, False, False, _PLAIN)], [0]
+    elements, stack, opened = [Element(0, "", 0, False, False, _PLAIN)], [0], Counter()
     paths: dict[tuple[int, str], int] = {}
     blocks, text, linked, in_link, at = [], [], 0, 0, 0
 
@@ -103,12 +104,14 @@ def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
         elif name and name not in _INLINE:
             close_block()
             if tag[2]:
-                if any(name == elements[opened].tag for opened in stack):
-                    while elements[stack.pop()].tag != name:
-                        pass
+                while opened[name]:
+                    ended = elements[stack.pop()].tag
+                    opened[ended] -= 1
+                    if ended == name:
+                        break
             elif name not in _EMPTY:
                 while name in _ENDS.get(elements[stack[-1]].tag, ()):
-                    stack.pop()
+                    opened[elements[stack.pop()].tag] -= 1
                 above = elements[stack[-1]]
                 values = {k.lower(): x or y or z for k, x, y, z in _ATTRIBUTE.findall(tag[4])} if tag[4] else {}
                 classes = values.get("class", "")
@@ -118,6 +121,7 @@ def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
                 elements.append(Element(stack[-1], name, path, furniture, above.in_article or name in _ARTICLES,
                                         _kind(name, values) if values or name == "form" else _PLAIN))
                 stack.append(len(elements) - 1)
+                opened[name] += 1
     text.append(html.unescape(page[at:]))
     close_block()
     return elements, blocks
@@ -269,18 +273,17 @@ def _menus(elements: list[Element], blocks: list[Block], running: list[Block], r
     if elements[root].in_article:
         return set()
 
-    def part(element: int) -> int:
-        while elements[element].parent > root:
-            element = elements[element].parent
-        return element
-
     links = [b for b in blocks if 2 * b.linked > len(b.text) and not _HEADING.fullmatch(elements[b.element].tag)]
     if not links:
         return set()
-    parts = {part(b.element) for b in running}
+    part = list(range(len(elements)))  # the element's outermost one within the root
+    for i, element in enumerate(elements):
+        if element.parent > root:
+            part[i] = part[element.parent]
+    parts = {part[b.element] for b in running}
     direct = any(elements[b.element].parent == root or b.element == root for b in running)
     start = running[0].element if elements[root].tag in ("", "html", "body") else root
-    return {b for b in links if b.element < start or not direct and part(b.element) not in parts}
+    return {b for b in links if b.element < start or not direct and part[b.element] not in parts}
 
 
 def extract_main_text(page: Column) -> Column:
