@@ -7,8 +7,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import PLAIN, documents, empty
+from vitrina.llm import exact_dedup
 from vitrina.llm.components import connected_components
 from vitrina.llm.exact_dedup import drop_duplicates, mark_duplicates
 from vitrina.llm.sharding import assign_shards
@@ -96,15 +98,16 @@ def test_unlike_texts_stay_whatever_their_keys(spark):
         assert sorted(r.text for r in kept) == sorted(texts)
 
 
-@pytest.mark.parametrize("places", [64, 1 << 26])
-def test_exact_duplicates_by_brute_force(spark, places):
+@pytest.mark.parametrize("most_blocks", [0, 1 << 14])
+def test_exact_duplicates_by_brute_force(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(exact_dedup, "MOST_BLOCKS", most_blocks)
     docs = documents(spark)
     rows = docs.select("doc_id", "text").collect()
     ids = defaultdict(list)
     for doc_id, text in rows:
         ids[text or ""].append(doc_id)
     largest = {t: max((i for i in members if i is not None), default=None) for t, members in ids.items()}
-    marked = mark_duplicates(docs, places=places)
+    marked = mark_duplicates(docs)
     assert [c for c in marked.columns if c == "kept"] == ["kept"]
     got = marked.select("doc_id", "text", "keep_id", "group_size", "kept", "text_sha256").collect()
     assert len(got) == len(rows)
@@ -114,7 +117,7 @@ def test_exact_duplicates_by_brute_force(spark, places):
         assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
         assert not r.kept or r.doc_id == r.keep_id
     assert sorted(r.text or "" for r in got if r.kept) == sorted(ids)
-    clean = drop_duplicates(docs, places=places)
+    clean = drop_duplicates(docs)
     assert clean.columns == docs.columns and clean.count() == len(ids)
     assert drop_duplicates(empty(spark)).count() == 0
 
@@ -137,3 +140,14 @@ def test_shards_are_even_stable_and_numbered(spark):
     assert assign_shards(documents(spark), 3).count() == documents(spark).count()
     assert {r.shard for r in assign_shards(docs, 1).collect()} == {0}
     assert assign_shards(empty(spark), 3).count() == 0
+
+
+def test_few_unique_texts_pass_for_repeated_ones(spark, monkeypatch):
+    texts = F.when(F.col("id") < 150_000, F.concat(F.lit("copy "), F.floor(F.col("id") / 3))).otherwise(F.concat(F.lit("own "), "id"))
+    rows = spark.range(400_000).select(texts.alias("_text"))
+    found = exact_dedup.possibly_repeated(rows).groupBy(F.col("_text").startswith("copy").alias("copy"), "again").count().collect()
+    counts = {(r["copy"], r["again"]): r["count"] for r in found}
+    assert counts[True, True] == 150_000 and (True, False) not in counts and counts[False, True] < 0.1 * 250_000
+    monkeypatch.setattr(exact_dedup, "PLACES_EACH", 1)  # a crowded filter only lets more rows through
+    crowded = exact_dedup.possibly_repeated(rows)
+    assert crowded.where("_text like 'copy%' and not again").count() == 0

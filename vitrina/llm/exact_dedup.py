@@ -1,9 +1,10 @@
 """Exact duplicates, shuffling only the rows that a Bloom filter finds possibly repeated.
 
-The first pass marks, for every text's hash, its places in a bit table and keeps the
-places that were marked more than once. In the second pass a row whose places are not
-all among them has a text of its own and goes straight through; only the other rows are
-shuffled and compared in full.
+The first pass counts the hashes of the texts, without the texts, and marks those that
+occur more than once in a filter whose size follows their number. In the second pass a row
+that the filter does not know has a text of its own and goes straight through; only the
+other rows are shuffled and compared in full. At any size about one unique text in a
+hundred is taken for a repeated one.
 """
 
 from __future__ import annotations
@@ -17,15 +18,14 @@ from pyspark.sql import Window
 from vitrina.llm.columns import KEY, ROW, TEXT, col, packed, unpacked
 from vitrina.session import cut_lineage
 
-#: Places in the bit table. It takes at most 2^26 / 64 rows of two longs, whatever the
-#: input; a larger corpus only lets more rows through to the exact comparison.
-FILTER_PLACES = 1 << 26
-
-
-def _places(places: int) -> list[Column]:
-    """Two places for each text, from the two halves of its hash."""
-    h = F.xxhash64(F.col(TEXT))
-    return [h.bitwiseAND(F.lit(places - 1)), F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(places - 1))]
+#: The filter consists of blocks of 2^16 places; each repeated hash marks two places of one block.
+BLOCK_PLACES = 1 << 16
+#: Places in the filter for each repeated hash.
+PLACES_EACH = 16
+#: Blocks that are sent to every executor, 128 MB in all. A larger filter is not made: the
+#: rows then meet the repeated hashes in a shuffle.
+MOST_BLOCKS = 1 << 14
+_HASH = "_hash"
 
 
 def _bit(place: Column) -> Column:
@@ -33,15 +33,42 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def repeated_places(rows: DataFrame, places: int) -> DataFrame:
-    """The filter: ``word`` and ``bits`` of the places that more than one text's hash fell on."""
-    hit = rows.select(F.explode(F.array(*_places(places))).alias("place")).groupBy("place").count().where("count > 1")
-    return (hit.groupBy(F.shiftright("place", 6).alias("word"))
-            .agg(F.bit_or(_bit(F.col("place"))).alias("bits")))
+def _places() -> list[Column]:
+    """Two places in the hash's block, from its upper half; the lower half names the block."""
+    return [F.shiftrightunsigned(F.col(_HASH), n).bitwiseAND(F.lit(BLOCK_PLACES - 1)) for n in (32, 48)]
+
+
+def bloom_filter(hashes: DataFrame, blocks: int) -> DataFrame:
+    """One row per ``block`` with its ``words`` of 64 places each, in which every hash has marked its two."""
+    block = F.col(_HASH).bitwiseAND(F.lit(blocks - 1)).alias("block")
+    marks = hashes.select(block, F.explode(F.array(*_places())).alias("place")).select(
+        "block", F.shiftright("place", 6).alias("word"), _bit(F.col("place")).alias("bits"))
+    words = BLOCK_PLACES // 64
+    blank = hashes.sparkSession.range(blocks * words).select(
+        F.floor(F.col("id") / words).alias("block"), (F.col("id") % words).alias("word"), F.lit(0).cast("long").alias("bits"))
+    filled = marks.union(blank).groupBy("block", "word").agg(F.bit_or("bits").alias("bits"))
+    return filled.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")).select(
+        "block", F.col("words.bits").alias("words"))
+
+
+def possibly_repeated(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``again``: false only where no other row has the same text."""
+    hashed = rows.withColumn(_HASH, F.xxhash64(TEXT))
+    repeated = cut_lineage(hashed.groupBy(_HASH).count().where("count > 1").select(_HASH))
+    blocks = 1 << (repeated.count() * PLACES_EACH // BLOCK_PLACES).bit_length()
+    if blocks > MOST_BLOCKS:
+        known = repeated.select(F.col(_HASH).alias("known"))
+        return hashed.join(known, F.col(_HASH) == F.col("known"), "left").select(*rows.columns, F.col("known").isNotNull().alias("again"))
+    marked = F.lit(True)
+    for place in _places():
+        marked = marked & (F.get("words", F.shiftright(place, 6).cast("int")).bitwiseAND(_bit(place)) != 0)
+    # No more than ``MOST_BLOCKS`` rows of 8 KB.
+    return hashed.join(F.broadcast(bloom_filter(repeated, blocks)), F.col(_HASH).bitwiseAND(F.lit(blocks - 1)) == F.col("block")).select(
+        *rows.columns, marked.alias("again"))
 
 
 def mark_duplicates(docs: DataFrame, carry: Sequence[str] | None = None, key: str = "doc_id",
-                    text: str = "text", places: int = FILTER_PLACES) -> DataFrame:
+                    text: str = "text") -> DataFrame:
     """Which row of each group of equal texts stays: the one with the largest key.
 
     Returns the carried columns (all by default) of every row, then ``keep_id`` (key of the
@@ -50,19 +77,8 @@ def mark_duplicates(docs: DataFrame, carry: Sequence[str] | None = None, key: st
     kept. A null key stays only where a text has no other. A carried column named like a
     result gives way to it. An empty input gives an empty result.
     """
-    if places < 64 or places & (places - 1):
-        raise ValueError("places must be a power of two, at least 64")
     carry = list(docs.columns if carry is None else carry)
-    rows = packed(docs, text, carry, key)
-    # At most places / 64 rows, so every executor can hold it.
-    marked = F.broadcast(repeated_places(rows, places))
-    tested = rows
-    for n, place in enumerate(_places(places)):
-        word = marked.select(F.col("word").alias(f"word{n}"), F.col("bits").alias(f"bits{n}"))
-        tested = tested.join(word, F.shiftright(place, 6) == F.col(f"word{n}"), "left")
-    hit = [F.coalesce(F.col(f"bits{n}").bitwiseAND(_bit(p)) != 0, F.lit(False)) for n, p in enumerate(_places(places))]
-    tested = tested.select(ROW, TEXT, KEY, (hit[0] & hit[1]).alias("again"))
-
+    tested = possibly_repeated(packed(docs, text, carry, key))
     sha = F.sha2(F.encode(F.col(TEXT), "UTF-8"), 256).alias("text_sha256")
     alone = tested.where("not again").select(
         ROW, F.col(KEY).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), sha)
@@ -79,11 +95,10 @@ def mark_duplicates(docs: DataFrame, carry: Sequence[str] | None = None, key: st
     return unpacked(alone.union(compared), carry, ["keep_id", "group_size", "kept", "text_sha256"])
 
 
-def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    places: int = FILTER_PLACES) -> DataFrame:
+def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without all but one row of each text, the one with the largest key; columns unchanged."""
     whole = docs.select(F.struct(*[col(c).alias(c) for c in docs.columns]).alias("doc"))
     marked = mark_duplicates(whole.select("doc", F.col("doc").getField(key).alias("doc_key"),
                                           F.col("doc").getField(text).alias("doc_text")),
-                             ["doc"], "doc_key", "doc_text", places)
+                             ["doc"], "doc_key", "doc_text")
     return marked.where("kept").select("doc.*")
