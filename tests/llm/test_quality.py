@@ -242,3 +242,18 @@ def test_broken_pages_take_time_in_proportion_to_their_length(page):
 def test_captions_belong_to_the_text():
     page = f"<body><article><h1>Head</h1>{LONG}<figure><img src=a><figcaption>A caption.</figcaption></figure>{LONG}</article></body>"
     assert "A caption." in main_text(page) and main_text(page).startswith("Head")
+
+
+def test_many_secrets_of_one_text_are_placed_and_masked(spark):
+    """Made-up credentials, more than are put together at once."""
+    rng = random.Random(8)
+    parts = ["password = hunter2secret", "AKIA" + "Q" * 16, "0123456789abcdef" * 2, "é word", "token: abc", "\n"]
+    text = " ".join(rng.choice(parts) for _ in range(5000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    wanted = [(m.start(), n, m.end()) for n, kind in enumerate(KINDS) if kind.alone
+              for m in re.finditer(kind.pattern, text, re.A) if len(m.group(kind.group)) >= kind.least]
+    found = find_secrets(docs, ["doc_id"]).first()
+    assert [tuple(s) for s in found["base"]] == sorted(wanted) and len(wanted) > 2000
+    assert found["secrets"] == found["base"]
+    pattern = "password = hunter2secret|AKIAQ{16}|(?:0123456789abcdef){2}"
+    assert mask_secrets(docs).first()["text"] == re.sub(pattern, "[secret]", text)

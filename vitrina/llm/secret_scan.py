@@ -10,7 +10,7 @@ holds few of them and no document or stretch can grow hot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +47,27 @@ KINDS = [
 #: Parts that make a part of the first kind worth reporting.
 COMPLEMENTS = {"secret": ["identifier", "endpoint"], "identifier": ["secret"], "endpoint": []}
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Matches that are placed together. Lists are copied as they grow, so a text's many matches
+#: are put together in runs of this length first.
+RUN = 300
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """The array ``items`` cut into arrays of ``RUN`` items."""
+    return _once(items, lambda whole: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(whole) / RUN).cast("int") - 1, F.lit(0))),
+        lambda n: F.slice(whole, n * RUN + 1, RUN)))
 
 
 def spans_of(text: Column, number: int) -> Column:
     """Places in ``text``, in code points, of the kind's matches: leftmost first, none overlapping.
 
-    The text between the matches gives their places. The time grows with the square of one
-    text's matches; ten thousand take well under a second.
+    The text between the matches gives their places.
     """
     kind = KINDS[number]
     pattern = F.lit(kind.pattern)
@@ -75,7 +89,14 @@ def spans_of(text: Column, number: int) -> Column:
     matches = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("found"), checked.alias("checked")),
                          lambda before, m: F.struct(before.alias("before"), m["found"].alias("found"),
                                                     m["checked"].alias("checked")))
-    return F.when(text.rlike(kind.pattern), F.aggregate(matches, start, add, lambda s: s["spans"])).otherwise(
+
+    def join(done: Column, run: Column) -> Column:
+        moved = F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + done["at"]).alias("end")))
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["spans"], moved).alias("spans"))
+
+    runs = F.transform(_runs(matches), lambda run: F.aggregate(run, start, add))
+    return F.when(text.rlike(kind.pattern), F.aggregate(runs, start, join, lambda s: s["spans"])).otherwise(
         F.array().cast(_SPANS))
 
 
@@ -134,15 +155,25 @@ def spans_text(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with every stretch that sorted ``spans`` cover replaced by one ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cover(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return (F.when(span["end"] <= done["at"], done)
-                .when(span["start"] < done["at"], F.struct(span["end"].alias("at"), done["out"].alias("out")))
-                .otherwise(F.struct(span["end"].alias("at"), F.concat(done["out"], before, F.lit(mask)).alias("out"))))
-
-    rebuilt = F.aggregate(spans, start, cover, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    def cover(stretch: Column, begin: Column) -> Callable[[Column, Column], Column]:
+        def step(done: Column, span: Column) -> Column:
+            before = F.substring(stretch, done["at"] - begin + 1, span["start"] - done["at"])
+            return (F.when(span["end"] <= done["at"], done)
+                    .when(span["start"] < done["at"], F.struct(span["end"].alias("at"), done["out"].alias("out")))
+                    .otherwise(F.struct(span["end"].alias("at"), F.concat(done["out"], before, F.lit(mask)).alias("out"))))
+        return step
+
+    def cover_run(done: Column, run: Column) -> Column:
+        # Only the stretch of the text that the run lies in is looked at for each of its spans.
+        stretch = F.substring(text, done["at"] + 1, F.greatest(F.array_max(F.transform(run, lambda s: s["start"])) - done["at"], F.lit(0)))
+        begun = F.struct(stretch.alias("stretch"), done["at"].alias("begin"), run.alias("run"))
+        covered = _once(begun, lambda b: F.aggregate(
+            b["run"], F.struct(b["begin"].alias("at"), F.lit("").alias("out")), cover(b["stretch"], b["begin"])))
+        return _once(covered, lambda c: F.struct(c["at"].alias("at"), F.concat(done["parts"], F.array(c["out"])).alias("parts")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rebuilt = F.aggregate(_runs(spans), start, cover_run,
+                          lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
