@@ -11,7 +11,7 @@ import pytest
 from tests.conftest import tables_dir
 from tests.support import duck_rows
 from vitrina import jobs
-from vitrina.plans.warehouse import LoadRefused
+from vitrina.plans.warehouse import STAR_TABLES, LoadRefused
 from vitrina.plans.warehouse_sql import STAR_CHAIN
 from vitrina.sources.tables import WINE_COLUMNS
 
@@ -98,4 +98,5 @@ def test_each_folder_has_its_own_warehouse_and_changes_are_noticed(spark, scratc
 
 def test_breakdowns_read_only_the_tables_they_need(spark):
     df = jobs.sales_by_region(spark, tables_dir("sf0.001"))
-    assert {f.rsplit("/", 2)[-2] for f in df.inputFiles()} == {"facts_ventas", "dim_region_envio"}
+    tables = [set(f.split("/")) & set(STAR_TABLES) for f in df.inputFiles()]
+    assert set.union(*tables) == {"facts_ventas", "dim_region_envio"} and all(len(t) == 1 for t in tables)
