@@ -25,6 +25,11 @@ def text_to_double(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE)).try_cast("double")
 
 
+def text_to_quantity(text: Column) -> Column:
+    """A decimal text as an exact number with six decimals, for sums that must come out even."""
+    return F.btrim(text, F.lit(_WHITE_SPACE)).cast("decimal(28,6)")
+
+
 def _then(value: Column, step) -> Column:
     """``step(value)``, with ``value`` evaluated once however often the step uses it."""
     return F.transform(F.array(value), step)[0]

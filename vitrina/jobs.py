@@ -258,6 +258,26 @@ def age_total_scatter(spark, source_dir):
     return sales.age_total_scatter(_star(spark, source_dir, "edad", "total_orden"))
 
 
+def age_total_density(spark, source_dir):
+    """The age against order total plot as a grid that is finer where orders are dense."""
+    return sales.age_total_density(_star(spark, source_dir, "edad", "total_orden"))
+
+
+def sales_cube(spark, source_dir):
+    """Orders, units, sales and customers by year, category, region, gender and payment method, with all subtotals."""
+    return sales.sales_cube(_star(spark, source_dir, *sales.CUBE_COLUMNS, "cliente_id", "cantidad", "total_orden"))
+
+
+def customer_rfm_scores(spark, source_dir):
+    """Customers scored by how recently, how often and for how much they buy."""
+    return sales.customer_rfm_scores(_star(spark, source_dir, "cliente_id", "fecha", "total_orden"))
+
+
+def sales_forecast(spark, source_dir):
+    """Expected sales per category for the next twelve months."""
+    return sales.sales_forecast(_star(spark, source_dir, "fecha", "categoria", "total_orden"))
+
+
 def order_total_box_by_gender(spark, source_dir):
     """Box-plot statistics of order totals per gender."""
     return sales.order_total_box_by_gender(_star(spark, source_dir, "genero", "total_orden"))
@@ -495,6 +515,24 @@ def stock_projection(spark, source_dir):
     return erp_reports.stock_projection(*[_import(spark, source_dir, flow).taken for flow in (erp.PURCHASES, erp.SALES)])
 
 
+def fifo_cost_of_sales(spark, source_dir):
+    """What every sales order's units cost, the units bought first being sold first."""
+    return erp_reports.fifo_cost_of_sales(*[_import(spark, source_dir, flow) for flow in (erp.PURCHASES, erp.SALES)])
+
+
+def slow_moving_stock(spark, source_dir):
+    """What lies unsold per product, what it cost and how long it has lain there."""
+    return erp_reports.slow_moving_stock(*[_import(spark, source_dir, flow) for flow in (erp.PURCHASES, erp.SALES)],
+                                         read_table(spark, source_dir, "product_catalog"))
+
+
+def repeated_feed_orders(spark, source_dir):
+    """Orders that exist because a feed line was sent again, with the order they repeat."""
+    again = [erp_reports.repeated_orders(_import(spark, source_dir, flow)).select(F.lit(feed).alias("feed"), "*")
+             for feed, flow in (("compras", erp.PURCHASES), ("ventas", erp.SALES))]
+    return again[0].union(again[1])
+
+
 def unknown_product_suggestions(spark, source_dir):
     """The catalog name that each unknown product of the two feeds most likely misspells."""
     rejected = [_import(spark, source_dir, flow).rejected.select("product", "reason") for flow in (erp.PURCHASES, erp.SALES)]

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from vitrina.session import cut_lineage
 
@@ -44,15 +45,17 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
     """Add the running sum of ``weight`` (1 per row by default) in ``order_by`` order.
 
     ``upto`` is the inclusive running sum within the row's ``group_by`` group and
-    ``total`` the group's full sum. Rows that tie on ``group_by`` + ``order_by`` land in
-    the same range bucket; their relative order is then arbitrary.
+    ``total`` the group's full sum. Decimal weights give exact decimal sums, others are added
+    as whole numbers. Rows that tie on ``group_by`` + ``order_by`` land in the same range
+    bucket; their relative order is then arbitrary.
     """
     n = buckets
     group_cols = list(group_by)
     order_cols = _as_cols(order_by)
     if weight is None:
         return _running_counts(df, order_cols, group_cols, n, upto, total)
-    w = F.col(weight).cast("long")
+    exact = isinstance(df.schema[weight].dataType, DecimalType)
+    w = F.col(weight) if exact else F.col(weight).cast("long")
 
     ranged = cut_lineage(_range(df.withColumn("_w", w), n, [F.col(g) for g in group_cols] + order_cols)
                          .withColumn("_bucket", F.spark_partition_id()))
@@ -71,10 +74,33 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
         # Size is bounded by the bucket count, so the broadcast is safe at any scale.
         per_bucket = F.broadcast(per_bucket)
     out = ranged.join(per_bucket, ["_bucket", *group_cols])
-    out = out.withColumn(upto, (F.col("_offset") + F.col("_local")).cast("long"))
+    running = F.col("_offset") + F.col("_local")
+    out = out.withColumn(upto, running if exact else running.cast("long"))
     return out.drop("_w", "_bucket", "_local", "_offset")
 
 
+def carry_forward(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str],
+                  columns: Sequence[str]) -> DataFrame:
+    """Fill the nulls of ``columns`` with the last value before them in the row's group.
+
+    ``order_by`` must be unique within a group. A group may span many range buckets: each
+    bucket carries its own values on, and one row per (bucket, group) hands over what earlier
+    buckets ended with. Nulls before a group's first value stay.
+    """
+    keys = [F.col(g) for g in group_by] + _as_cols(order_by)
+    ranged = cut_lineage(_range(df, None, keys).withColumn("_bucket", F.spark_partition_id()))
+    here = Window.partitionBy("_bucket", *group_by).orderBy(*_as_cols(order_by)).rowsBetween(_UNBOUNDED, Window.currentRow)
+    carried = ranged.withColumns({c: F.last(c, ignorenulls=True).over(here) for c in columns})
+
+    place = F.row_number().over(Window.partitionBy("_bucket", *group_by).orderBy(*_as_cols(order_by)))
+    ends = carried.withColumn("_place", place).groupBy("_bucket", *group_by).agg(
+        *[F.max_by(c, "_place").alias(f"_end_{c}") for c in columns])
+    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+    ends = ends.select("_bucket", *group_by, *[F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in columns])
+    return carried.join(ends, ["_bucket", *group_by]).withColumns(
+        {c: F.coalesce(c, f"_before_{c}") for c in columns}).drop("_bucket", *[f"_before_{c}" for c in columns])
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
                 group_by: Sequence[str] = (), start: Column | int = 1,
                 buckets: int | None = None) -> DataFrame:

@@ -86,17 +86,17 @@ class ImportResult:
     """The outputs of one import; each is planned, and stored where needed, when first asked for."""
 
     def __init__(self, feed: DataFrame, partners: DataFrame, catalog: DataFrame, flow: Flow, first_order):
-        self._feed, self._before, self._catalog, self._flow, self._first = feed, partners, catalog, flow, first_order
+        self._feed, self._before, self._catalog, self.flow, self._first = feed, partners, catalog, flow, first_order
 
     @cached_property
     def rows(self) -> DataFrame:
         """Every feed row, parsed, with the ``product_id`` that its product names, if any."""
         ids = lowest_id_by_name(self._catalog, "product_id").withColumnRenamed("name", "product")
-        return parse_feed(self._feed, self._flow).join(ids, "product", "left")
+        return parse_feed(self._feed, self.flow).join(ids, "product", "left")
 
     @cached_property
     def partners(self) -> DataFrame:
-        return upsert_partners(parse_feed(self._feed, self._flow).where("readable"), self._before, self._flow)
+        return upsert_partners(parse_feed(self._feed, self.flow).where("readable"), self._before, self.flow)
 
     @cached_property
     def taken(self) -> DataFrame:
@@ -111,7 +111,7 @@ class ImportResult:
     @cached_property
     def rejected(self) -> DataFrame:
         reason = F.when(~F.col("readable"), F.lit("bad_value")).when(F.col("product_id").isNull(), F.lit("product_not_found"))
-        return (self.rows.select("line_no", self._flow.party, "product", reason.alias("reason"))
+        return (self.rows.select("line_no", self.flow.party, "product", reason.alias("reason"))
                 .where("reason is not null"))
 
     @cached_property
@@ -120,23 +120,23 @@ class ImportResult:
 
         Numbering stores them as the texts they came as; readers work out the values they need.
         """
-        texts = self.taken.select("line_no", self._flow.party, "product", "product_id", "quantity", "unit_price", "order_date")
+        texts = self.taken.select("line_no", self.flow.party, "product", "product_id", "quantity", "unit_price", "order_date")
         return with_values(number_rows(texts, ["line_no"], "order_id", start=self._first)).withColumn(
-            "order_name", F.format_string(f"{self._flow.prefix}%05d", F.col("order_id")))
+            "order_name", F.format_string(f"{self.flow.prefix}%05d", F.col("order_id")))
 
     def with_partner(self, rows: DataFrame) -> DataFrame:
         """``rows`` of this import with the ``partner_id`` of their vendor or customer."""
-        ids = lowest_id_by_name(self.partners, "partner_id").withColumnRenamed("name", self._flow.party)
-        return rows.join(ids, self._flow.party)
+        ids = lowest_id_by_name(self.partners, "partner_id").withColumnRenamed("name", self.flow.party)
+        return rows.join(ids, self.flow.party)
 
     @cached_property
     def orders(self) -> DataFrame:
         return self.with_partner(self.accepted).select(
-            "order_id", "order_name", "line_no", "partner_id", "date_order", F.lit(self._flow.state).alias("state"))
+            "order_id", "order_name", "line_no", "partner_id", "date_order", F.lit(self.flow.state).alias("state"))
 
     @cached_property
     def status(self) -> DataFrame:
-        done = self.accepted.select("line_no", F.lit(self._flow.accepted).alias("outcome"), "order_name")
+        done = self.accepted.select("line_no", F.lit(self.flow.accepted).alias("outcome"), "order_name")
         return done.unionByName(self.rejected.select("line_no", F.col("reason").alias("outcome"),
                                                      F.lit(None).cast("string").alias("order_name")))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.numbers import text_to_quantity
 from vitrina.operators.nearest import near_texts
+from vitrina.operators.ordering import carry_forward, running_totals
 from vitrina.plans.erp import ImportResult, vendor_bills
 from vitrina.session import cut_lineage
 
@@ -89,6 +91,78 @@ def stock_projection(bought: DataFrame, sold: DataFrame) -> DataFrame:
                        either(balance, F.sum("net").over(so_far)).alias("saldo"))
 
 
+# --------------------------------------------------------------------------- what sold units cost
+
+def _unit_spans(orders: DataFrame) -> DataFrame:
+    """``orders`` with a positive quantity, each with its product's units ``first`` to ``last`` that it holds.
+
+    A product's units are counted through its orders by date, then order number.
+    """
+    moved = orders.select("order_id", "product_id", "date_order", "price", text_to_quantity(F.col("quantity")).alias("units")).where("units > 0")
+    spans = running_totals(moved, ["date_order", "order_id"], ["product_id"], weight="units", upto="last", total="all_units")
+    return spans.withColumn("first", F.col("last") - F.col("units"))
+
+
+def fifo_cost_of_sales(bought: ImportResult, sold: ImportResult) -> DataFrame:
+    """Per sales order, what its units cost when the units bought first are sold first.
+
+    Purchases and sales cut a product's row of units at their ends. Between two neighbouring
+    cuts lie units of one purchase and one sale: those that end next. Walking the cuts from
+    the last to the first carries both along, so no purchase is paired with each sale, and
+    a product with very many orders spreads over many tasks.
+    """
+    sales = cut_lineage(_unit_spans(sold.accepted))
+    nothing = lambda like: F.lit(None).cast(like)
+    purchase, sale = "struct<first: decimal(38,6), price: double>", "struct<first: decimal(38,6), order_id: bigint>"
+    cuts = _unit_spans(bought.accepted).select(
+        "product_id", "last", F.struct("first", "price").cast(purchase).alias("purchase"), nothing(sale).alias("sale")).unionByName(
+        sales.select("product_id", "last", nothing(purchase).alias("purchase"), F.struct("first", "order_id").cast(sale).alias("sale")))
+    # A side ends only once at a place, so this joins the two sides' ends and nothing else.
+    cuts = cuts.groupBy("product_id", "last").agg(F.max("purchase").alias("purchase"), F.max("sale").alias("sale"))
+    between = carry_forward(cuts, [F.col("last").desc()], ["product_id"], ["purchase", "sale"])
+    units = F.col("last") - F.greatest("purchase.first", "sale.first")
+    covered = (between.where("purchase is not null and sale is not null")
+               .select("sale.order_id", units.alias("units"), (units.cast("double") * F.col("purchase.price")).alias("cost"))
+               .groupBy("order_id").agg(F.sum("units").cast("double").alias("units"), F.sum("cost").alias("cost")))
+    none = F.lit(0.0)
+    return sales.select("order_id", "product_id", F.col("units").cast("double").alias("cantidad"), "price").join(covered, "order_id", "left").select(
+        "order_id", "product_id", "cantidad", F.coalesce("units", none).alias("cubierta"), F.coalesce("cost", none).alias("costo"),
+        (F.coalesce("units", none) * F.col("price")).alias("ingreso"))
+
+
+def slow_moving_stock(bought: ImportResult, sold: ImportResult, catalog: DataFrame) -> DataFrame:
+    """Per product with stock: the units left, what they cost, their mean age in days, and the share sold.
+
+    The units bought first are sold first, so those beyond the number of units sold are left.
+    Ages run to the latest date of any order.
+    """
+    dates = bought.taken.select("date_order").union(sold.taken.select("date_order"))
+    gone = sold.taken.select("product_id", text_to_quantity(F.col("quantity")).alias("units")).where("units > 0").groupBy(
+        "product_id").agg(F.sum("units").alias("sold"))
+    sold_units = F.coalesce("sold", F.lit(0).cast("decimal(38,6)"))
+    left = F.col("last") - F.greatest("first", sold_units)
+    stock = _unit_spans(bought.accepted).join(gone, "product_id", "left").where(F.col("last") > sold_units)
+    age = F.date_diff(dates.agg(F.max("date_order")).scalar(), "date_order")
+    per = stock.withColumns({"left": left, "weight": left.cast("double"), "age": age}).groupBy("product_id").agg(
+        F.sum("left").cast("double").alias("existencia"), F.sum(F.col("weight") * F.col("price")).alias("valor"),
+        (F.sum(F.col("weight") * F.col("age")) / F.sum("weight")).alias("dias"),
+        F.max(sold_units.cast("double") / F.col("all_units").cast("double")).alias("rotacion"))
+    return per.join(catalog.select("product_id", F.col("name").alias("producto")), "product_id").select(
+        "product_id", "producto", "existencia", "valor", "dias", "rotacion")
+
+
+def repeated_orders(result: ImportResult) -> DataFrame:
+    """Orders whose feed row says the same as an earlier one, with the first order of that row.
+
+    Rows are compared as written; the feed's own total is not read.
+    """
+    said = [result.flow.party, "product", "quantity", "unit_price", "order_date"]
+    again = result.accepted.groupBy(*said).agg(
+        F.min(F.struct("line_no", "order_name")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return result.accepted.join(again, said).where("line_no > first.line_no").select(
+        "line_no", "order_name", F.col("first.order_name").alias("original"), F.col("amount").alias("importe"))
+
+
 # --------------------------------------------------------------------------- unknown products
 
 def _folded(name: Column) -> Column:

@@ -183,3 +183,48 @@ SELECT p.*, cestas / a.n AS confianza_ab, cestas / b.n AS confianza_ba,
        cestas * (SELECT count(*) FROM (SELECT DISTINCT customer, order_date FROM items)) / (a.n * b.n) AS lift
 FROM pairs p JOIN holding a ON a.product = producto_a JOIN holding b ON b.product = producto_b
 """
+
+# Units of a product that each order holds, counted through the orders of its side.
+_UNIT_SPANS = _BOTH_CHAINS + "".join(f"""
+, {side}_units AS (
+  SELECT order_id, product_id, date_order, CAST(price_text AS DOUBLE) AS price, CAST(qty_text AS DECIMAL(28,6)) AS units FROM {side}_orders
+), {side}_spans AS (
+  SELECT *, sum(units) OVER (PARTITION BY product_id ORDER BY date_order, order_id) AS last,
+         sum(units) OVER (PARTITION BY product_id ORDER BY date_order, order_id) - units AS first,
+         sum(units) OVER (PARTITION BY product_id) AS all_units
+  FROM {side}_units WHERE units > 0
+)""" for side in ("buy", "sell"))
+
+FIFO_COST_OF_SALES_SQL = _UNIT_SPANS + """
+, shared AS (
+  SELECT s.order_id, b.price, least(b.last, s.last) - greatest(b.first, s.first) AS units
+  FROM sell_spans s JOIN buy_spans b ON b.product_id = s.product_id AND b.first < s.last AND s.first < b.last
+), covered AS (
+  SELECT order_id, CAST(sum(units) AS DOUBLE) AS units, sum(CAST(units AS DOUBLE) * price) AS cost FROM shared GROUP BY order_id
+)
+SELECT s.order_id, s.product_id, CAST(s.units AS DOUBLE) AS cantidad, coalesce(c.units, 0) AS cubierta,
+       coalesce(c.cost, 0) AS costo, coalesce(c.units, 0) * s.price AS ingreso
+FROM sell_spans s LEFT JOIN covered c USING (order_id)
+"""
+
+SLOW_MOVING_STOCK_SQL = _UNIT_SPANS + """
+, sold AS (SELECT product_id, sum(units) AS sold FROM sell_spans GROUP BY product_id),
+stock AS (
+  SELECT b.*, coalesce(sold, 0) AS sold, CAST(b.last - greatest(b.first, coalesce(sold, 0)) AS DOUBLE) AS remaining,
+         (SELECT max(date_order) FROM (SELECT date_order FROM buy_orders UNION ALL SELECT date_order FROM sell_orders)) - date_order AS age
+  FROM buy_spans b LEFT JOIN sold USING (product_id) WHERE b.last > coalesce(sold, 0)
+)
+SELECT product_id, any_value(c.name) AS producto, sum(remaining) AS existencia, sum(remaining * price) AS valor,
+       sum(remaining * age) / sum(remaining) AS dias, CAST(any_value(sold) AS DOUBLE) / CAST(any_value(all_units) AS DOUBLE) AS rotacion
+FROM stock JOIN product_catalog c USING (product_id) GROUP BY product_id
+"""
+
+REPEATED_FEED_ORDERS_SQL = _BOTH_CHAINS + " UNION ALL ".join(f"""
+{", rows_said AS (" if feed == "compras" else ""}
+SELECT '{feed}' AS feed, line_no, order_name, first_value(order_name) OVER said AS original, row_number() OVER said AS time,
+       CAST(round(CAST(CAST(qty_text AS DOUBLE) AS DECIMAL(24,8)) * CAST(CAST(price_text AS DOUBLE) AS DECIMAL(24,8)), 2) AS DECIMAL(18,2)) AS importe
+FROM {side}_orders JOIN {side}_accepted a USING (line_no)
+WINDOW said AS (PARTITION BY a.{party}, a.product, a.quantity, a.unit_price, a.order_date ORDER BY line_no)
+""" for feed, side, party in (("compras", "buy", "vendor"), ("ventas", "sell", "customer"))) + """)
+SELECT feed, line_no, order_name, original, importe FROM rows_said WHERE time > 1
+"""

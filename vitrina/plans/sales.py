@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.dates import month_label, month_start
 from vitrina.functions.numbers import money_text
 from vitrina.operators import distributions as dist
+from vitrina.operators.ordering import running_totals
 from vitrina.operators.ranking import top_group, top_k
 from vitrina.operators.stats import correlation_matrix, modes, row_quantiles, to_long, value_counts
 from vitrina.session import cut_lineage
@@ -88,6 +89,12 @@ def age_total_scatter(star: DataFrame) -> DataFrame:
     return dist.scatter_points(star, "edad", "total_orden", "puntos")
 
 
+def age_total_density(star: DataFrame) -> DataFrame:
+    """The same plot as a grid that is finer where orders are dense."""
+    return dist.density_grid(star, "edad", "total_orden").withColumnsRenamed(
+        {"desde_x": "edad_desde", "desde_y": "total_desde"})
+
+
 def order_total_box_by_gender(star: DataFrame) -> DataFrame:
     long_df = star.select("genero", F.col("total_orden").cast("double").alias("value"))
     return dist.box_stats(long_df, "genero")
@@ -224,3 +231,75 @@ def customer_cohort_retention(star: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("clientes"), F.sum("total").cast("decimal(20,2)").alias("total"))
     size = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("cohorte"))
     return groups.withColumn("retencion", F.col("clientes") / size)
+
+
+# --------------------------------------------------------------------------- customers, subtotals and outlook
+
+CUBE_COLUMNS = ["anio", "categoria", "region", "genero", "metodo_pago"]
+
+
+def sales_cube(star: DataFrame) -> DataFrame:
+    """Orders, units, sales and customers for every way to group by ``CUBE_COLUMNS``.
+
+    A column that a row isn't grouped by is null. Orders are first summed up by customer, so
+    the 32 groupings multiply those sums and not the orders. Customer 0 stands for a missing
+    one and isn't counted.
+    """
+    bought = star.groupBy(*CUBE_COLUMNS, "cliente_id").agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum("cantidad").alias("unidades"), F.sum("total_orden").alias("total"))
+    return bought.cube(*CUBE_COLUMNS).agg(
+        F.sum("pedidos").alias("pedidos"), F.sum("unidades").alias("unidades"), F.sum("total").cast("decimal(20,2)").alias("total"),
+        F.count_distinct(F.when(F.col("cliente_id") != 0, F.col("cliente_id"))).alias("clientes"))
+
+
+def customer_rfm_scores(star: DataFrame) -> DataFrame:
+    """How recently, how often and for how much each known customer buys, scored from 1 to 5.
+
+    A score is 1 plus the whole part of five times the share of customers with a worse value.
+    The lowest value of each score is found from running counts over distinct values; these
+    fifteen limits at most then score every customer without ranking them.
+    """
+    per = star.where("cliente_id != 0").groupBy("cliente_id").agg(
+        F.max("fecha").alias("ultima"), F.count(F.lit(1)).alias("frecuencia"), F.sum("total_orden").cast("decimal(20,2)").alias("monto"))
+    per = cut_lineage(per)
+    customers = per.select("cliente_id", F.date_diff(per.agg(F.max("ultima")).scalar(), "ultima").alias("recencia"), "frecuencia", "monto")
+    measures = {"r": -F.col("recencia"), "f": F.col("frecuencia"), "m": F.col("monto")}  # higher is better
+
+    values = customers.select(F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("decimal(20,2)").alias("value"))
+                                                 for name, value in measures.items()])))
+    ranked = running_totals(values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")), ["value"], ["measure"], weight="n")
+    limits = ranked.selectExpr("measure", "value", "cast(1 + 5 * (_upto - n) div _total as int) AS score").groupBy(
+        "measure", "score").agg(F.min("value").alias("lowest"))
+    limits = limits.agg(F.collect_list(F.struct("measure", "score", "lowest"))).scalar()
+
+    def score(name: str) -> F.Column:
+        reached = F.filter("limits", lambda at: (at["measure"] == name) & (at["lowest"] <= measures[name]))
+        return F.array_max(F.transform(reached, lambda at: at["score"])).alias(name)
+
+    return customers.withColumn("limits", limits).select(
+        "cliente_id", "recencia", "frecuencia", "monto", *[score(name) for name in measures])
+
+
+def sales_forecast(star: DataFrame, months: int = 12) -> DataFrame:
+    """Expected sales per category for the ``months`` after the last one with sales.
+
+    A month's sales are a constant for its calendar month plus a slope times its number,
+    fitted by least squares. Taking each calendar month's means away leaves the slope alone,
+    so plain sums solve the fit. Null with fewer than 13 months of sales to learn from.
+    """
+    sold = cut_lineage(monthly_sales_by_category(star))  # one row per category and month
+    first, last = (sold.agg(end("mes")).scalar() for end in (F.min, F.max))
+    every_month = sold.groupBy("categoria").agg(F.sequence(first, last, F.expr("interval 1 month")).alias("meses"))
+    history = (every_month.select("categoria", F.posexplode("meses").alias("t", "mes")).join(sold, ["categoria", "mes"], "left")
+               .select("categoria", F.month("mes").alias("mes_del_anio"), "t", F.coalesce(F.col("total").cast("double"), F.lit(0.0)).alias("y")))
+    season = Window.partitionBy("categoria", "mes_del_anio")
+    history = history.withColumns({"mean_t": F.avg("t").over(season), "mean_y": F.avg("y").over(season)})
+    off = F.col("t") - F.col("mean_t")
+    slopes = history.groupBy("categoria").agg(
+        F.try_divide(F.sum(off * F.col("y")), F.when(F.sum(off * off) > 0, F.sum(off * off))).alias("slope"))
+    seasons = history.groupBy("categoria", "mes_del_anio").agg(F.first("mean_t").alias("mean_t"), F.first("mean_y").alias("mean_y"))
+    ahead = every_month.select("categoria", F.size("meses").alias("n"), F.element_at("meses", -1).alias("last"),
+                               F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"))
+    ahead = ahead.select("categoria", F.add_months("last", F.col("k")).alias("mes"), (F.col("n") + F.col("k") - 1).alias("t"))
+    return (ahead.withColumn("mes_del_anio", F.month("mes")).join(seasons, ["categoria", "mes_del_anio"], "left").join(slopes, "categoria")
+            .select("categoria", "mes", (F.col("mean_y") + F.col("slope") * (F.col("t") - F.col("mean_t"))).alias("pronostico")))

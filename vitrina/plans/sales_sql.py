@@ -187,3 +187,57 @@ SELECT CAST(cohorte AS DATE) AS cohorte, datediff('month', cohorte, mes) AS mese
        sum(total_orden) AS total, count(DISTINCT cliente_id) / any_value(n) AS retencion
 FROM known JOIN sizes USING (cohorte) GROUP BY cohorte, mes
 """
+
+AGE_TOTAL_DENSITY_SQL = STAR_CHAIN + """
+, axes AS (
+  SELECT count(*) AS n, min(edad) AS x0, max(edad) - min(edad) AS width,
+         CAST(min(total_orden) * 100 AS BIGINT) AS y0, CAST((max(total_orden) - min(total_orden)) * 100 AS BIGINT) AS height FROM star
+), cells AS (
+  SELECT nivel, CASE WHEN width = 0 THEN 0 ELSE least((CAST(edad AS BIGINT) - x0) * (1 << nivel) // width, (1 << nivel) - 1) END AS columna,
+         CASE WHEN height = 0 THEN 0 ELSE least((CAST(total_orden * 100 AS BIGINT) - y0) * (1 << nivel) // height, (1 << nivel) - 1) END AS fila,
+         count(*) AS puntos
+  FROM star, axes, (SELECT CAST(unnest(range(11)) AS INTEGER) AS nivel) GROUP BY ALL
+)
+SELECT c.nivel, CAST(c.columna AS INTEGER) AS columna, CAST(c.fila AS INTEGER) AS fila,
+       x0 + c.columna * width / CAST(1 << c.nivel AS DOUBLE) AS edad_desde,
+       (y0 + c.fila * height / CAST(1 << c.nivel AS DOUBLE)) / 100 AS total_desde, c.puntos
+FROM cells c LEFT JOIN cells p ON p.nivel = c.nivel - 1 AND p.columna = c.columna // 2 AND p.fila = c.fila // 2, axes
+WHERE (c.nivel = 0 OR p.puntos * 1000 > n) AND (c.nivel = 10 OR c.puntos * 1000 <= n)
+"""
+
+SALES_CUBE_SQL = STAR_CHAIN + """
+SELECT anio, categoria, region, genero, metodo_pago, count(*) AS pedidos, sum(cantidad) AS unidades,
+       sum(total_orden) AS total, count(DISTINCT nullif(cliente_id, 0)) AS clientes
+FROM star JOIN facts_ventas USING (order_id, cantidad, total_orden)
+GROUP BY CUBE (anio, categoria, region, genero, metodo_pago) HAVING count(*) > 0
+"""
+
+CUSTOMER_RFM_SCORES_SQL = STAR_CHAIN + """
+, per AS (
+  SELECT cliente_id, max(fecha) AS ultima, count(*) AS frecuencia, sum(total_orden) AS monto
+  FROM facts_ventas JOIN dim_fecha USING (fecha_id) WHERE cliente_id <> 0 GROUP BY cliente_id
+), measured AS (
+  SELECT cliente_id, (SELECT max(ultima) FROM per) - ultima AS recencia, frecuencia, monto, (SELECT count(*) FROM per) AS n FROM per
+)
+SELECT cliente_id, recencia, frecuencia, monto, 1 + 5 * (rank() OVER (ORDER BY recencia DESC) - 1) // n AS r,
+       1 + 5 * (rank() OVER (ORDER BY frecuencia) - 1) // n AS f, 1 + 5 * (rank() OVER (ORDER BY monto) - 1) // n AS m
+FROM measured
+"""
+
+# Both means of a calendar month taken away, the slope is a simple regression.
+SALES_FORECAST_SQL = STAR_CHAIN + """
+, months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(fecha)), date_trunc('month', max(fecha)), INTERVAL 1 MONTH)) AS DATE) AS mes FROM star
+), history AS (
+  SELECT c.categoria, m.mes, m.t, coalesce(sum(s.total_orden), 0)::DOUBLE AS y
+  FROM (SELECT DISTINCT categoria FROM star) c CROSS JOIN (SELECT mes, row_number() OVER (ORDER BY mes) AS t FROM months) m
+  LEFT JOIN star s ON s.categoria = c.categoria AND date_trunc('month', s.fecha) = m.mes GROUP BY ALL
+), centred AS (
+  SELECT *, avg(t) OVER w AS mt, avg(y) OVER w AS my FROM history WINDOW w AS (PARTITION BY categoria, month(mes))
+), fitted AS (SELECT categoria, regr_slope(y - my, t - mt) AS slope, max(t) AS n, max(mes) AS last FROM centred GROUP BY categoria),
+ahead AS (SELECT *, unnest(range(1, 13)) AS k FROM fitted)
+SELECT a.categoria, CAST(a.last + to_months(CAST(a.k AS INTEGER)) AS DATE) AS mes,
+       CASE WHEN a.n >= 13 THEN any_value(c.my + a.slope * (a.n + a.k - c.mt)) END AS pronostico
+FROM ahead a LEFT JOIN centred c ON c.categoria = a.categoria AND month(c.mes) = month(a.last + to_months(CAST(a.k AS INTEGER)))
+GROUP BY a.categoria, a.last, a.k, a.n
+"""
