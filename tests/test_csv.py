@@ -3,8 +3,15 @@
 import glob
 import math
 import os
+import random
+import zlib
 
-from vitrina.sources.csv import csv_scan, csv_scan_delimited, read_csv_with_bom, write_csv_with_bom
+import pytest
+
+from tests.support import data_dir
+from vitrina import jobs
+from vitrina.sources.csv import csv_records, csv_scan, csv_scan_delimited, read_csv_with_bom, write_csv_with_bom
+from vitrina.sources.csv_file import csv_file_figures, joined_crc32, write_csv_file
 from vitrina.sources.tables import PURCHASE_FEED_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS, WINE_SCHEMA
 
 
@@ -45,3 +52,60 @@ def test_inferred_scan(spark, scratch):
         fh.write("a,b\n1,\"x, y\"\n2,z\n")
     df = csv_scan(spark, path)
     assert dict(df.dtypes)["a"] == "int" and sorted(r.b for r in df.collect()) == ["x, y", "z"]
+
+
+def test_files_of_different_widths_are_read_by_their_headers(spark, scratch):
+    for name, text in {"a.csv": "n,m\n1,2\n", "b.csv": "x,y,n,m\n9,9,3,4\n", "c.csv": 'k,"a, b",m,q,n\nK,9,6,9,5\n'}.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = csv_records(spark, scratch, {"n": "n", "m": "m", "k": "k"}, optional=["k"]).orderBy("position").collect()
+    assert [(r.n, r.m, r.k, r.source_file) for r in rows] == [("1", "2", None, "a.csv"), ("3", "4", None, "b.csv"), ("5", "6", "K", "c.csv")]
+    with pytest.raises(Exception, match="no column k"):
+        csv_records(spark, scratch, {"n": "n", "k": "k"}).collect()
+
+
+def csv_bytes(header, rows):
+    def field(value):
+        if value is None:
+            return ""
+        text = str(value)
+        return '"' + text.replace('"', '""') + '"' if text == "" or set(text) & set(',"\r\n') else text
+    return ("\ufeff" + "".join(",".join(map(field, row)) + "\n" for row in [header, *rows])).encode()
+
+
+def test_joined_checksums():
+    draw = random.Random(5)
+    for sizes in [(0, 0), (0, 5), (7, 0), (1, 1), (300, 70_000)]:
+        a, b = (draw.randbytes(size) for size in sizes)
+        assert joined_crc32(zlib.crc32(a), zlib.crc32(b), len(b)) == zlib.crc32(a + b)
+
+
+def test_one_file_from_many_tasks(spark, scratch):
+    draw = random.Random(11)
+    texts = ["", None, "plain", " spaces ", 'a "quote"', "x,y", "line\nbreak", "cr\rhere", '"\n"\n', "ñandú €"]
+    rows = [(n, draw.choice(texts), draw.choice(texts)) for n in range(3000)]
+    path = os.path.join(scratch, "out.csv")
+    shuffled = spark.createDataFrame(draw.sample(rows, len(rows)), "n long, a string, b string").repartition(7)
+    # Small pieces, so that quoted line breaks fall on their borders.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for wanted in (rows, rows[:0], rows[5:900]):  # each takes the place of the one before
+            kept = {r[0] for r in wanted}
+            write_csv_file(shuffled.where(shuffled.n.isin(list(kept))) if kept else shuffled.limit(0), path, {"a": "A, a", "b": "B"}, ["n"])
+            with open(path, "rb") as file:
+                found = file.read()
+            assert found == csv_bytes(["A, a", "B"], [r[1:] for r in wanted])
+            assert csv_file_figures(spark, path) == (len(wanted), len(found), zlib.crc32(found))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [name for name in os.listdir(scratch) if not name.startswith(".")] == ["out.csv"]
+
+
+def test_exported_catalog_comes_back_unchanged(spark, scratch):
+    source = data_dir("odd")
+    manifest = {r.archivo: r.filas for r in jobs.export_erp_files(spark, source, scratch).collect()}
+    catalog = spark.read.parquet(os.path.join(source, "product_catalog.parquet")).orderBy("product_id").collect()
+    assert manifest["productos.csv"] == len(catalog)
+    back = jobs.import_catalog_files(spark, os.path.join(scratch, "productos.csv"), "catalog_of_the_export").orderBy("product_id").collect()
+    assert [tuple(r)[1:] for r in back] == [tuple(r)[1:] for r in catalog]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.plans import erp, erp_reports, order_repair, sales, wine
 from vitrina.session import fresh_checkpoint_path
 from vitrina.sources.csv import csv_records, csv_scan_delimited, csv_scan_text, read_csv_with_bom, write_csv_with_bom
+from vitrina.sources.csv_file import csv_file_figures, write_csv_file
 from vitrina.sources.tables import (ORDER_BUSINESS_COLUMNS, PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA, STORE_ORDERS_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS,
                                     WINE_SCHEMA, read_table, read_wine_samples)
 from vitrina.plans import warehouse as wh
@@ -592,6 +593,46 @@ def import_feed_files(spark: SparkSession, purchases_csv: str, sales_csv: str, s
     return outcomes[0].union(outcomes[1])
 
 
+#: Columns of the product catalog's files, by header. Older files have no product type.
+CATALOG_FILE_HEADERS = {"Nombre": "name", "Categoría": "category", "Precio": "list_price", "Disponible": "available",
+                        "Descripción": "description", "Tipo": "kind"}
+
+
+def import_catalog_files(spark: SparkSession, csv_path: str, database: str, multi_line: bool = True) -> DataFrame:
+    """Make one product of every record of the catalog files, store them in ``database`` and return them.
+
+    Products are numbered from 1 as they stand in the files, by file path. A price that is no
+    number stops the import before anything is written.
+    """
+    records = csv_records(spark, csv_path, CATALOG_FILE_HEADERS, multi_line, optional=["Tipo"])
+    products = records.select(F.col("position").alias("product_id"), *CATALOG_FILE_HEADERS.values()).withColumn(
+        "list_price", F.col("list_price").cast("decimal(10,2)"))
+    erp.write_tables(spark, {"products": products}, database, warehouse_location(spark, database))
+    return spark.table(f"`{database}`.`products`")
+
+
+def export_erp_files(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
+    """Write catalog, purchases and sales as one CSV file each into ``folder``; returns their manifest.
+
+    The manifest has each file's records, bytes and CRC-32 as read back from the file.
+    """
+    by_column = {column: header for header, column in FEED_FILE_HEADERS.items()}
+    exports = {"productos.csv": ("product_catalog", {column: header for header, column in CATALOG_FILE_HEADERS.items()}, "product_id"),
+               "compras.csv": ("purchase_feed", {"vendor": "Proveedor", **by_column}, "line_no"),
+               "ventas.csv": ("sales_feed", {"customer": "Cliente", **by_column}, "line_no")}
+    manifest = []
+    for file, (table, columns, order) in exports.items():
+        path = f"{folder.rstrip('/')}/{file}"
+        write_csv_file(read_table(spark, source_dir, table), path, columns, [order])
+        manifest.append((file, *csv_file_figures(spark, path)))
+    return spark.createDataFrame(manifest, "archivo string, filas long, bytes long, crc32 long")
+
+
+def erp_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exports in a fresh folder under the session's checkpoint folder."""
+    return export_erp_files(spark, source_dir, fresh_checkpoint_path(spark, "erp_files"))
+
+
 def purchase_feed_csv_roundtrip_at(spark: SparkSession, source_dir: str, csv_dir: str) -> DataFrame:
     """Write the purchase feed as a BOM-prefixed CSV under ``csv_dir`` and read it back."""
     feed = read_table(spark, source_dir, "purchase_feed")
