@@ -14,8 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.plans import erp, erp_reports, order_repair, sales, wine
-from vitrina.session import fresh_checkpoint_path
+from vitrina.plans import erp, erp_reports, order_history, order_repair, sales, wine
+from vitrina.session import cut_lineage, fresh_checkpoint_path
 from vitrina.sources.csv import csv_records, csv_scan_delimited, csv_scan_text, read_csv_with_bom, write_csv_with_bom
 from vitrina.sources.csv_file import csv_file_figures, write_csv_file
 from vitrina.sources.tables import (ORDER_BUSINESS_COLUMNS, PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA, STORE_ORDERS_SCHEMA, WINE_COLUMNS, WINE_FILE_HEADERS,
@@ -172,6 +172,30 @@ def reload_quarantine(spark: SparkSession, source_dir: str, database: str) -> Da
     return order_repair.reload_quarantine(spark, _orders(spark, source_dir), database)
 
 
+def order_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders sent again with another quantity or total; the corrected fact goes to ``<warehouse>_corrected``."""
+    corrections = cut_lineage(order_history.order_corrections(_orders(spark, source_dir), _loaded(spark, source_dir)))
+    _, fact = wh.read_star(spark, ensure_warehouse(spark, source_dir))
+    db = warehouse_database(source_dir) + "_corrected"
+    erp.write_tables(spark, {wh.FACT_TABLE: order_history.corrected_fact(fact, corrections)}, db, warehouse_location(spark, db))
+    return corrections
+
+
+def customer_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every gender and age a customer has had; ``<warehouse>_profiles`` holds them and the fact with each order's version."""
+    dims, fact = wh.read_star(spark, ensure_warehouse(spark, source_dir))
+    versions, dated = order_history.customer_profile_history(_loaded(spark, source_dir), dims, fact)
+    db = warehouse_database(source_dir) + "_profiles"
+    erp.write_tables(spark, {"dim_cliente_version": versions, wh.FACT_TABLE: dated}, db, warehouse_location(spark, db))
+    return spark.table(f"`{db}`.`dim_cliente_version`")
+
+
+def star_yearly_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One star for each year's end, each from all rows received until then, and what they hold."""
+    db = f"{warehouse_database(source_dir)}_{_orders_fingerprint(spark, source_dir)[:8]}"
+    return order_history.load_yearly_versions(spark, _orders(spark, source_dir), db, lambda name: warehouse_location(spark, name))
+
+
 def warehouse_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the warehouse database and tables when absent; list expected and present tables."""
     db = warehouse_database(source_dir)

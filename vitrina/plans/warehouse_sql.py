@@ -185,3 +185,38 @@ SELECT CAST(date_trunc('month', l.fecha) AS DATE) AS mes, count(*) AS pedidos,
 FROM loaded l JOIN arrivals a USING (source_file, line_no)
 GROUP BY 1
 """
+
+ORDER_CORRECTIONS_SQL = STAR_CHAIN + """
+, later AS (
+  SELECT DISTINCT s.order_id, s.source_file, s.line_no, s.quantity, s.order_total, l.quantity AS units_before, l.order_total AS total_before
+  FROM store_orders s JOIN loaded l USING (order_id)
+  WHERE s.order_id <> 0 AND (s.source_file, s.line_no) > (l.source_file, l.line_no)
+)
+SELECT order_id, count(*) AS envios, any_value(units_before) AS cantidad_previa, any_value(total_before) AS total_previo,
+       coalesce(last(quantity ORDER BY source_file, line_no) FILTER (WHERE quantity IS NOT NULL), any_value(units_before)) AS cantidad,
+       coalesce(last(order_total ORDER BY source_file, line_no) FILTER (WHERE order_total IS NOT NULL), any_value(total_before)) AS total_orden
+FROM later GROUP BY order_id
+"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = STAR_CHAIN + """
+, days AS (
+  SELECT customer_id, fecha, customer_gender, customer_age FROM loaded WHERE customer_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY customer_id, fecha ORDER BY source_file DESC, line_no DESC) = 1
+), changes AS (
+  SELECT * FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY fecha)
+  QUALIFY lag(fecha) OVER w IS NULL OR lag(customer_gender) OVER w <> customer_gender OR lag(customer_age) OVER w <> customer_age
+)
+SELECT customer_id AS cliente_id, CAST(row_number() OVER w AS INTEGER) AS version, customer_gender AS genero, customer_age AS edad,
+       fecha AS desde, CAST(lead(fecha) OVER w - 1 AS DATE) AS hasta
+FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY fecha)
+"""
+
+
+def star_of_year_sql(year: int) -> str:
+    """What the star loaded from all rows received up to the end of ``year`` holds."""
+    until = STAR_CHAIN.replace("FROM store_orders", f"FROM store_orders WHERE year(received_at) <= {year}")
+    return until + f"""
+SELECT {year} AS anio, (SELECT count(*) FROM facts_ventas) AS pedidos, (SELECT coalesce(sum(total_orden), 0) FROM facts_ventas) AS total,
+       (SELECT count(*) FROM dim_cliente) AS clientes, (SELECT count(*) FROM dim_producto) AS productos,
+       (SELECT count(*) FROM quarantine) AS rechazadas
+"""
