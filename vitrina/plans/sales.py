@@ -241,15 +241,20 @@ CUBE_COLUMNS = ["anio", "categoria", "region", "genero", "metodo_pago"]
 def sales_cube(star: DataFrame) -> DataFrame:
     """Orders, units, sales and customers for every way to group by ``CUBE_COLUMNS``.
 
-    A column that a row isn't grouped by is null. Orders are first summed up by customer, so
-    the 32 groupings multiply those sums and not the orders. Customer 0 stands for a missing
-    one and isn't counted.
+    A column that a row isn't grouped by is null. Customer 0 stands for a missing one and
+    isn't counted.
+
+    Orders are first summed up by customer. With all sums of a customer in one task, each
+    grouping finds its distinct customers there, and only totals are shuffled for the 32
+    groupings.
     """
     bought = star.groupBy(*CUBE_COLUMNS, "cliente_id").agg(
-        F.count(F.lit(1)).alias("pedidos"), F.sum("cantidad").alias("unidades"), F.sum("total_orden").alias("total"))
-    return bought.cube(*CUBE_COLUMNS).agg(
-        F.sum("pedidos").alias("pedidos"), F.sum("unidades").alias("unidades"), F.sum("total").cast("decimal(20,2)").alias("total"),
-        F.count_distinct(F.when(F.col("cliente_id") != 0, F.col("cliente_id"))).alias("clientes"))
+        F.count(F.lit(1)).alias("pedidos"), F.sum("cantidad").alias("unidades"), F.sum("total_orden").alias("total")).repartition("cliente_id")
+    every_way = bought.withColumn("grouping", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1))))
+    kept = every_way.withColumns({c: F.when(F.col("grouping").bitwiseAND(2 ** n) != 0, F.col(c)) for n, c in enumerate(CUBE_COLUMNS)})
+    sums = [F.sum("pedidos").alias("pedidos"), F.sum("unidades").alias("unidades"), F.sum("total").cast("decimal(20,2)").alias("total")]
+    return kept.groupBy("cliente_id", "grouping", *CUBE_COLUMNS).agg(*sums).groupBy("grouping", *CUBE_COLUMNS).agg(
+        *sums, F.count_if(F.col("cliente_id") != 0).alias("clientes")).drop("grouping")
 
 
 def customer_rfm_scores(star: DataFrame) -> DataFrame:

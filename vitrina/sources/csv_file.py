@@ -94,38 +94,37 @@ def joined_crc32(first: int, second: int, second_length: int) -> int:
     return _times(first, shift) ^ second
 
 
-def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes, CRC-32 and line ends of each piece of a file, the latter apart for even and odd numbers of quotes before."""
-    pieces: dict[int, list[int]] = {}
-    for batch in batches:
-        starts = batch.column("start").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(starts)) + 1), len(starts)]
-        for begin, end in zip(cuts, cuts[1:]):
-            if begin == end:
-                continue
-            start = int(starts[begin])
-            # Spark's reader leaves out the byte order mark at the start of a file.
-            piece = pieces.setdefault(start, [3, zlib.crc32(BOM.encode()), 0, 0, 0] if start == 0 else [0, 0, 0, 0, 0])
-            data = b"\n".join(batch.column("line").slice(begin, end - begin).to_pylist()) + b"\n"
-            symbols = np.frombuffer(data, np.uint8)
-            open_quote = (np.cumsum(symbols == ord('"'), dtype=np.uint8) + piece[4]) % 2
-            odd = int(open_quote[symbols == ord("\n")].sum())
-            lines = int((symbols == ord("\n")).sum())
-            pieces[start] = [piece[0] + len(data), zlib.crc32(data, piece[1]), piece[2] + lines - odd, piece[3] + odd, int(open_quote[-1])]
-    yield pa.RecordBatch.from_pydict({"start": pa.array(list(pieces), pa.int64()), **{
-        name: pa.array([piece[n] for piece in pieces.values()], pa.int64())
-        for n, name in enumerate(("bytes", "crc32", "closed", "open", "quotes"))}})
-
-
 def csv_file_figures(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Records without the header, bytes and CRC-32 of a file that :func:`write_csv_file` wrote.
 
     The file is read back in pieces, and one row per piece is put together here. An error is
     raised when the pieces do not add up to the file's size.
     """
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bytes, CRC-32 and line ends of each piece of a file, the latter apart for even and odd numbers of quotes before."""
+        pieces: dict[int, list[int]] = {}
+        for batch in batches:
+            starts = batch.column("start").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(starts)) + 1), len(starts)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin == end:
+                    continue
+                start = int(starts[begin])
+                # Spark's reader leaves out the byte order mark at the start of a file.
+                piece = pieces.setdefault(start, [3, zlib.crc32(BOM.encode()), 0, 0, 0] if start == 0 else [0, 0, 0, 0, 0])
+                data = b"\n".join(batch.column("line").slice(begin, end - begin).to_pylist()) + b"\n"
+                symbols = np.frombuffer(data, np.uint8)
+                open_quote = (np.cumsum(symbols == ord('"'), dtype=np.uint8) + piece[4]) % 2
+                odd = int(open_quote[symbols == ord("\n")].sum())
+                lines = int((symbols == ord("\n")).sum())
+                pieces[start] = [piece[0] + len(data), zlib.crc32(data, piece[1]), piece[2] + lines - odd, piece[3] + odd, int(open_quote[-1])]
+        yield pa.RecordBatch.from_pydict({"start": pa.array(list(pieces), pa.int64()), **{
+            name: pa.array([piece[n] for piece in pieces.values()], pa.int64())
+            for n, name in enumerate(("bytes", "crc32", "closed", "open", "quotes"))}})
+
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").cast("binary").alias("line"), F.col("_metadata.file_block_start").alias("start"))
-    pieces = lines.mapInArrow(_sum_up, "start long, bytes long, crc32 long, closed long, open long, quotes long").collect()
+    pieces = lines.mapInArrow(sum_up, "start long, bytes long, crc32 long, closed long, open long, quotes long").collect()
     records = size = crc = quotes = 0
     for piece in sorted(pieces, key=lambda p: p.start):
         records += piece.open if quotes else piece.closed
