@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrina.operators.ordering import (distinct_keep_first, first_seen_order, keep_first,
+from vitrina.operators.ordering import (carry_forward, distinct_keep_first, first_seen_order, keep_first,
                                         number_rows, running_totals)
 
 
@@ -49,3 +49,15 @@ def test_numbering_is_independent_of_partitioning(spark):
     a = number_rows(df.repartition(1), ["line_no"], "n", buckets=4).orderBy("line_no").collect()
     b = number_rows(df.repartition(13), ["line_no"], "n", buckets=9).orderBy("line_no").collect()
     assert [r.n for r in a] == [r.n for r in b] == list(range(1, 501))
+
+
+def test_values_are_carried_across_tasks(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice("aaaaab"), n, n if draw.random() < 0.01 else None) for n in range(3000)]  # long gaps in one large group
+    df = spark.createDataFrame(rows, "g string, n int, v int").repartition(5)
+    for order, walk in ((F.col("n").asc(), rows), (F.col("n").desc(), rows[::-1])):
+        last, want = {}, {}
+        for group, n, value in walk:
+            last[group] = value if value is not None else last.get(group)
+            want[n] = last[group]
+        assert {r.n: r.v for r in carry_forward(df, [order], ["g"], ["v"]).collect()} == want
