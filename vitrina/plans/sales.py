@@ -244,17 +244,31 @@ def sales_cube(star: DataFrame) -> DataFrame:
     A column that a row isn't grouped by is null. Customer 0 stands for a missing one and
     isn't counted.
 
-    Orders are first summed up by customer. With all sums of a customer in one task, each
-    grouping finds its distinct customers there, and only totals are shuffled for the 32
-    groupings.
+    Only the totals by all five columns are repeated for the 32 groupings. Customers are
+    counted one after the other: a list of the places in the finest grouping where a customer
+    bought gives their distinct places in each coarser one, so no task holds 32 rows for
+    every order.
     """
-    bought = star.groupBy(*CUBE_COLUMNS, "cliente_id").agg(
-        F.count(F.lit(1)).alias("pedidos"), F.sum("cantidad").alias("unidades"), F.sum("total_orden").alias("total")).repartition("cliente_id")
-    every_way = bought.withColumn("grouping", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1))))
-    kept = every_way.withColumns({c: F.when(F.col("grouping").bitwiseAND(2 ** n) != 0, F.col(c)) for n, c in enumerate(CUBE_COLUMNS)})
+    bought = cut_lineage(star.groupBy(*CUBE_COLUMNS, "cliente_id").agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum("cantidad").alias("unidades"), F.sum("total_orden").alias("total")))
     sums = [F.sum("pedidos").alias("pedidos"), F.sum("unidades").alias("unidades"), F.sum("total").cast("decimal(20,2)").alias("total")]
-    return kept.groupBy("cliente_id", "grouping", *CUBE_COLUMNS).agg(*sums).groupBy("grouping", *CUBE_COLUMNS).agg(
-        *sums, F.count_if(F.col("cliente_id") != 0).alias("clientes")).drop("grouping")
+    every_way = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1))).alias("grouping")
+    grouped_by = lambda n: F.col("grouping").bitwiseAND(2 ** n) != 0
+
+    # A value's length stands before it, so different values never make the same place.
+    texts = [F.col(c).cast("string") for c in CUBE_COLUMNS]
+    values = F.array(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
+    place = lambda found: F.concat(F.col("grouping").cast("string"), *[F.when(grouped_by(n), found[n]).otherwise("") for n in range(len(CUBE_COLUMNS))])
+    customers = bought.where("cliente_id != 0").select("cliente_id", values.alias("values")).repartition("cliente_id").groupBy(
+        "cliente_id").agg(F.collect_list("values").alias("bought_at"))
+    counted = customers.select("bought_at", every_way).select(
+        F.explode(F.array_distinct(F.transform("bought_at", place))).alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("clientes"))
+
+    finest = bought.groupBy(*CUBE_COLUMNS).agg(*sums).select("*", values.alias("values"), every_way)
+    kept = finest.select("grouping", *[F.when(grouped_by(n), F.col(c)).alias(c) for n, c in enumerate(CUBE_COLUMNS)],
+                         "pedidos", "unidades", "total", place(F.col("values")).alias("place"))
+    return kept.groupBy("place", *CUBE_COLUMNS).agg(*sums).join(counted, "place", "left").select(
+        *CUBE_COLUMNS, "pedidos", "unidades", "total", F.coalesce("clientes", F.lit(0)).alias("clientes"))
 
 
 def customer_rfm_scores(star: DataFrame) -> DataFrame:
