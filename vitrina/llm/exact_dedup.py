@@ -11,60 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from vitrina.llm.columns import KEY, ROW, TEXT, col, packed, unpacked
+from vitrina.operators import repeats
 from vitrina.session import cut_lineage
 
-#: The filter consists of blocks of 2^16 places; each repeated hash marks two places of one block.
-BLOCK_PLACES = 1 << 16
-#: Places in the filter for each repeated hash.
-PLACES_EACH = 16
-#: Blocks that are sent to every executor, 128 MB in all. A larger filter is not made: the
-#: rows then meet the repeated hashes in a shuffle.
-MOST_BLOCKS = 1 << 14
-_HASH = "_hash"
-
-
-def _bit(place: Column) -> Column:
-    """The place's bit in its 64-bit word."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-
-
-def _places() -> list[Column]:
-    """Two places in the hash's block, from its upper half; the lower half names the block."""
-    return [F.shiftrightunsigned(F.col(_HASH), n).bitwiseAND(F.lit(BLOCK_PLACES - 1)) for n in (32, 48)]
-
-
-def bloom_filter(hashes: DataFrame, blocks: int) -> DataFrame:
-    """One row per ``block`` with its ``words`` of 64 places each, in which every hash has marked its two."""
-    block = F.col(_HASH).bitwiseAND(F.lit(blocks - 1)).alias("block")
-    marks = hashes.select(block, F.explode(F.array(*_places())).alias("place")).select(
-        "block", F.shiftright("place", 6).alias("word"), _bit(F.col("place")).alias("bits"))
-    words = BLOCK_PLACES // 64
-    blank = hashes.sparkSession.range(blocks * words).select(
-        F.floor(F.col("id") / words).alias("block"), (F.col("id") % words).alias("word"), F.lit(0).cast("long").alias("bits"))
-    filled = marks.union(blank).groupBy("block", "word").agg(F.bit_or("bits").alias("bits"))
-    return filled.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")).select(
-        "block", F.col("words.bits").alias("words"))
+#: Places in the filter for each repeated hash, and the most blocks it may have.
+PLACES_EACH, MOST_BLOCKS = repeats.PLACES_EACH, repeats.MOST_BLOCKS
 
 
 def possibly_repeated(rows: DataFrame) -> DataFrame:
     """``rows`` with ``again``: false only where no other row has the same text."""
-    hashed = rows.withColumn(_HASH, F.xxhash64(TEXT))
-    repeated = cut_lineage(hashed.groupBy(_HASH).count().where("count > 1").select(_HASH))
-    blocks = 1 << (repeated.count() * PLACES_EACH // BLOCK_PLACES).bit_length()
-    if blocks > MOST_BLOCKS:
-        known = repeated.select(F.col(_HASH).alias("known"))
-        return hashed.join(known, F.col(_HASH) == F.col("known"), "left").select(*rows.columns, F.col("known").isNotNull().alias("again"))
-    marked = F.lit(True)
-    for place in _places():
-        marked = marked & (F.get("words", F.shiftright(place, 6).cast("int")).bitwiseAND(_bit(place)) != 0)
-    # No more than ``MOST_BLOCKS`` rows of 8 KB.
-    return hashed.join(F.broadcast(bloom_filter(repeated, blocks)), F.col(_HASH).bitwiseAND(F.lit(blocks - 1)) == F.col("block")).select(
-        *rows.columns, marked.alias("again"))
+    return repeats.possibly_repeated(rows, TEXT, PLACES_EACH, MOST_BLOCKS)
 
 
 def mark_duplicates(docs: DataFrame, carry: Sequence[str] | None = None, key: str = "doc_id",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.dates import date_parts, parse_day_first, weekday_name
 from vitrina.operators.ordering import (distinct_keep_first, first_seen_order, keep_first, number_rows,
                                         running_totals)
+from vitrina.operators.repeats import possibly_repeated
 from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS
 
@@ -101,7 +102,24 @@ def clean_store_orders(raw: DataFrame) -> DataFrame:
     smallest ``(source_file, line_no)``. Removing repeats before filling keeps a null and
     a 0 in the same place apart. Text is not trimmed or case-folded.
     """
-    return fill_and_parse(distinct_keep_first(raw, ORDER_BUSINESS_COLUMNS, ORD))
+    return fill_and_parse(distinct_orders(raw))
+
+
+def distinct_orders(raw: DataFrame) -> DataFrame:
+    """Export rows without repeats, as exported.
+
+    Equal rows share their order id, so only rows whose id occurs again are compared.
+    """
+    columns = [*ORDER_BUSINESS_COLUMNS, *ORD]
+    tested = possibly_repeated(raw.select(*columns), "order_id")
+    # Few rows, stored because every later pass over the result reads them.
+    compared = cut_lineage(distinct_keep_first(tested.where("again"), ORDER_BUSINESS_COLUMNS, ORD))
+    return tested.where("not again").select(*columns).unionByName(compared)
+
+
+def repeated_orders(raw: DataFrame) -> DataFrame:
+    """All export rows of the order ids that several rows carry, and of few others, stored apart."""
+    return cut_lineage(possibly_repeated(raw, "order_id").where("again").drop("again"))
 
 
 def fill_and_parse(distinct: DataFrame) -> DataFrame:
@@ -162,29 +180,41 @@ class StarIncrement:
     new_dims: dict[str, DataFrame]
 
 
-def classify(clean: DataFrame, loaded_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split clean rows into loaded rows and refused rows with their reason.
+def judge(clean: DataFrame, loaded_ids: DataFrame | None = None) -> DataFrame:
+    """Clean rows with the ``reason`` why the star refuses them, null for those it loads.
 
     Reasons, first that applies: bad_date, too_long, repeated_key (an earlier unrefused
-    row, or an already loaded row, has the same order_id). The first row per order id is
-    found by aggregation and matched back on (order_id, source_file, line_no), so a hot
-    order id (such as filled nulls, all 0) never lands whole in one task.
+    row, or an already loaded row, has the same order_id). Only rows whose order id occurs
+    again are compared. The first of them is found by aggregation and matched back on
+    (order_id, source_file, line_no), so a hot order id (such as filled nulls, all 0) never
+    lands whole in one task.
     """
     reason = (F.when(F.col("fecha").isNull(), F.lit("bad_date"))
               .when(_too_long(), F.lit("too_long")))
-    marked = clean.withColumn("_reason", reason)
-    candidates = marked.where(F.col("_reason").isNull()).drop("_reason")
+    marked = clean.withColumn("reason", reason)
     if loaded_ids is not None:
-        candidates = candidates.join(loaded_ids.select("order_id").distinct(), "order_id", "left_anti")
-    firsts = (candidates.groupBy("order_id").agg(F.min(F.struct(*ORD)).alias("_k"))
-              .select("order_id", *[F.col(f"_k.{c}").alias(c) for c in ORD]))
-    loaded = candidates.join(firsts, ["order_id", *ORD], "left_semi")
-    refused_early = marked.where(F.col("_reason").isNotNull()).select(
-        *ORD, "order_id", "purchase_date", F.col("_reason").alias("reason"))
-    repeated = (marked.where(F.col("_reason").isNull())
-                .join(loaded.select(*ORD), ORD, "left_anti")
-                .select(*ORD, "order_id", "purchase_date", F.lit("repeated_key").alias("reason")))
-    return loaded, refused_early.unionByName(repeated)
+        # Stored, so that its size is known: few orders come again in a later load.
+        taken = cut_lineage(loaded_ids.select("order_id").join(marked.where("reason is null").select("order_id"), "order_id", "left_semi").distinct())
+        marked = marked.join(taken.withColumn("_taken", F.lit(True)), "order_id", "left").withColumn(
+            "reason", F.coalesce("reason", F.when(F.col("_taken"), F.lit("repeated_key"))))
+    columns = [*clean.columns, "reason"]
+    tested = possibly_repeated(marked.select(*columns), "order_id")
+    again = cut_lineage(tested.where("again").select(*columns))
+    firsts = first_seen_order(again.where("reason is null"), ["order_id"], ORD).withColumn("_first", F.lit(True))
+    compared = again.join(firsts, ["order_id", *ORD], "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_first").isNull(), F.lit("repeated_key"))))
+    return tested.where("not again").select(*columns).unionByName(compared.select(*columns))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loaded rows, and the refused rows with their reason, of what :func:`judge` returns."""
+    return (judged.where("reason is null").drop("reason"),
+            judged.where("reason is not null").select(*ORD, "order_id", "purchase_date", "reason"))
+
+
+def classify(clean: DataFrame, loaded_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split clean rows into loaded rows and refused rows with their reason (see :func:`judge`)."""
+    return split_judged(judge(clean, loaded_ids))
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -288,25 +318,21 @@ def all_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None = None)
 def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrement:
     """Everything a load of ``raw`` adds to a star that already holds ``state``."""
     state = state or StarState()
-    distinct = distinct_keep_first(raw, ORDER_BUSINESS_COLUMNS, ORD)
+    distinct = distinct_orders(raw)
     # History only matters where it shares an order id with this load, so it is cut down to
     # those ids before it meets the new rows. Rows are compared as exported: a null and a 0
     # are no repeats of one another.
     if state.seen is not None:
         ids = distinct.select(F.col("order_id").alias("_id")).distinct()
-        seen = state.seen.select(*ORDER_BUSINESS_COLUMNS).join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+        # Stored, so that its size is known: the new rows are shuffled only if much of it is left.
+        seen = cut_lineage(state.seen.select(*ORDER_BUSINESS_COLUMNS).join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi"))
         cond = [distinct[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
         distinct = distinct.join(seen, cond, "left_anti")
     # Loaded rows, the quarantine and the de-duplication state all read the clean rows.
     distinct = cut_lineage(distinct)
     clean = fill_and_parse(distinct)
-    loaded_before = None
-    if state.fact_ids is not None:
-        ids = clean.select("order_id").distinct()
-        loaded_before = state.fact_ids.select("order_id").join(ids, "order_id", "left_semi")
-    loaded, quarantine = classify(clean, loaded_before)
-    # Five dimensions and the fact all read the loaded rows: materialise them once.
-    loaded = cut_lineage(loaded)
+    # Five dimensions, the fact and the quarantine all read the judged rows: materialise them once.
+    loaded, quarantine = split_judged(cut_lineage(judge(clean, state.fact_ids)))
     new_dims = all_dimensions(loaded, state.dims)
     return StarIncrement(distinct=distinct, clean=clean, loaded=loaded, quarantine=quarantine, new_dims=new_dims)
 
@@ -526,9 +552,8 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, database: str, location:
     """
     create_warehouse(spark, database, location)
     dims_before, fact_before = read_star(spark, database)
-    clean = cut_lineage(clean_store_orders(raw))
-    loaded, quarantine = classify(clean)
-    loaded = cut_lineage(loaded)
+    # Stored once: the quarantine, the five dimensions and the fact all read the judged rows.
+    loaded, quarantine = split_judged(cut_lineage(judge(clean_store_orders(raw)), "zstd"))
     clash = loaded.select("order_id").join(fact_before.select("order_id"), "order_id", "left_semi")
     if clash.limit(1).count() > 0:
         raise LoadRefused(f"order ids of this load are already stored in {database}.{FACT_TABLE}")
