@@ -30,7 +30,9 @@ def reload_quarantine(spark: SparkSession, raw: DataFrame, database: str) -> Dat
     refused = cut_lineage(spark.table(f"`{side}`.`{wh.QUARANTINE_TABLE}`"))
     dims, fact = wh.read_star(spark, database)
     bad_dates = refused.where("reason = 'bad_date'").select(*wh.ORD)
-    repaired = cut_lineage(wh.clean_store_orders(raw).join(bad_dates, wh.ORD, "left_semi")
+    # Repeats share their date's text, so only the unreadable ones need to be cleaned again.
+    unreadable = raw.where(parse_day_first(F.col("purchase_date")).isNull())
+    repaired = cut_lineage(wh.clean_store_orders(unreadable).join(bad_dates, wh.ORD, "left_semi")
                            .withColumn("fecha", parse_other_formats(F.col("purchase_date"))))
     loaded, still_refused = (cut_lineage(df) for df in wh.classify(repaired, fact))
 
