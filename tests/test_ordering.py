@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from vitrina.operators.ordering import (carry_forward, distinct_keep_first, first_seen_order, keep_first,
-                                        number_rows, running_totals)
+                                        number_rows, running_totals, whole_number_places)
 
 
 def test_number_rows_matches_sequential_numbering(spark):
@@ -61,3 +62,18 @@ def test_values_are_carried_across_tasks(spark):
             last[group] = value if value is not None else last.get(group)
             want[n] = last[group]
         assert {r.n: r.v for r in carry_forward(df, [order], ["g"], ["v"]).collect()} == want
+
+
+def test_places_order_rows_as_file_and_line_do(spark):
+    rows = [(f, n) for f, lines in {"b": (7, 9, 1 << 40), "a": (-3, 0), "c": (1,), "ba": (5, 5)}.items() for n in lines]
+    df = spark.createDataFrame(rows, "f string, n long").repartition(3)
+    for most_sent in (10, 2):
+        got = [(r.f, r.n) for r in sorted(whole_number_places(df, "f", "n", "place", most_sent).collect(), key=lambda r: r.place)]
+        assert got == sorted(rows)
+
+
+def test_first_rows_by_place_are_found_without_sorting(spark):
+    rows = spark.createDataFrame([("x", "f", 1), ("y", "f", 2), ("x", "e", 3)], "k string, source_file string, line_no long")
+    first = first_seen_order(whole_number_places(rows, "source_file", "line_no", "place"), ["k"], ["place"])
+    assert "SortAggregate" not in plan_text(first)
+    assert [r.k for r in first.orderBy("place").collect()] == ["x", "y"]

@@ -114,12 +114,34 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
             .drop("_upto", "_n"))
 
 
+#: Values whose starts are sent to every task; with more of them the rows are shuffled once.
+MOST_SENT = 500_000
+
+
+def whole_number_places(df: DataFrame, outer: str, inner: str, place: str, most_sent: int = MOST_SENT) -> DataFrame:
+    """Add ``place``, a whole number that orders the rows as ``(outer, inner)`` does.
+
+    The first row of every key is then found in a hash table: with a text in the order, each
+    task would sort all its rows for it. ``inner`` is a whole number and neither is null. Every
+    ``outer`` value gets as many places as its ``inner`` values span. ``df`` is read twice.
+    """
+    spans = df.groupBy(F.col(outer).alias("_of")).agg(F.min(inner).alias("_low"), F.max(inner).alias("_high"))
+    ends = running_totals(spans.withColumn("_span", F.col("_high") - F.col("_low") + 1), ["_of"], weight="_span")
+    starts = cut_lineage(ends.select("_of", (F.col("_upto") - F.col("_high")).alias("_start")))
+    few = starts.count() <= most_sent
+    placed = df.join(F.broadcast(starts) if few else starts, F.col(outer) == F.col("_of")).select(
+        *df.columns, (F.col("_start") + F.col(inner)).alias(place))
+    return placed if few else cut_lineage(placed)
+
+
 def first_seen_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys`` with the smallest ``order_by`` tuple it appears at.
 
     Partial aggregation collapses repeated keys on the map side, so a key that holds a
     large share of the rows does not overload one task.
     """
+    if len(order_by) == 1:
+        return df.groupBy(*keys).agg(F.min(order_by[0]).alias(order_by[0]))
     first = F.min(F.struct(*[F.col(c) for c in order_by])).alias("_first")
     return (df.groupBy(*keys).agg(first)
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by]))

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.dates import date_parts, parse_day_first, weekday_name
 from vitrina.operators.ordering import (distinct_keep_first, first_seen_order, keep_first, number_rows,
-                                        running_totals)
+                                        running_totals, whole_number_places)
 from vitrina.operators.repeats import possibly_repeated
 from vitrina.session import cut_lineage
 from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS
 
 ORD = ["source_file", "line_no"]
+# The same order as a single whole number.
+PLACE = "_place"
 
 NUMERIC_BUSINESS = ["order_id", "customer_id", "customer_age", "product_price", "quantity", "order_total"]
 TEXT_BUSINESS = ["purchase_date", "customer_gender", "product_name", "product_category",
@@ -234,9 +236,14 @@ def _new_keys(firsts: DataFrame, prior: DataFrame | None, keys: list[str], prior
     return firsts.join(known, keys, "left_anti")
 
 
+def _placed(loaded: DataFrame) -> DataFrame:
+    """``loaded`` with the place of every row in the exports, unless it has it already."""
+    return loaded if PLACE in loaded.columns else whole_number_places(loaded, *ORD, PLACE)
+
+
 def _numbered_dim(loaded, prior, keys, prior_keys, id_col):
-    fresh = _new_keys(first_seen_order(loaded, keys, ORD), prior, keys, prior_keys)
-    numbered = number_rows(fresh, ORD, id_col, start=_next_id(prior, id_col))
+    fresh = _new_keys(first_seen_order(_placed(loaded), keys, [PLACE]), prior, keys, prior_keys)
+    numbered = number_rows(fresh, [PLACE], id_col, start=_next_id(prior, id_col))
     return numbered.select(id_col, *[F.col(k).alias(p) for k, p in zip(keys, prior_keys)])
 
 
@@ -248,7 +255,9 @@ def dim_date_rows(loaded: DataFrame, prior: DataFrame | None = None) -> DataFram
 
 
 def dim_customer_rows(loaded: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    first = keep_first(loaded, ["customer_id"], ORD, ["customer_gender", "customer_age"])
+    # Few customers have several profiles, so hardly more than one row for each is compared.
+    profile = ["customer_gender", "customer_age"]
+    first = keep_first(first_seen_order(_placed(loaded), ["customer_id", *profile], [PLACE]), ["customer_id"], [PLACE], profile)
     return _new_keys(first, prior, ["customer_id"], ["cliente_id"]).select(F.col("customer_id").alias("cliente_id"),
                         F.col("customer_gender").alias("genero"), F.col("customer_age").alias("edad"))
 
@@ -284,16 +293,17 @@ def numbered_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None =
     continue after the highest id already stored for that dimension.
     """
     prior = prior or {}
+    loaded = _placed(loaded)
     types = dict(loaded.dtypes)
     columns = list(dict.fromkeys(k for keys, _, _ in NUMBERED_DIMENSIONS.values() for k in keys))
     parts = []
     for name, (keys, dim_keys, _) in NUMBERED_DIMENSIONS.items():
-        fresh = _new_keys(first_seen_order(loaded, keys, ORD), prior.get(name), keys, dim_keys)
+        fresh = _new_keys(first_seen_order(loaded, keys, [PLACE]), prior.get(name), keys, dim_keys)
         parts.append(fresh.select(F.lit(name).alias("_dim"),
                                    *[(F.col(c) if c in keys else F.lit(None).cast(types[c])).alias(c)
-                                     for c in columns], *ORD))
+                                     for c in columns], PLACE))
     stacked = reduce(DataFrame.unionByName, parts)
-    numbered = running_totals(stacked, ORD, ["_dim"], upto="_n", total="_count")
+    numbered = running_totals(stacked, [PLACE], ["_dim"], upto="_n", total="_count")
     out = {}
     for name, (keys, dim_keys, id_col) in NUMBERED_DIMENSIONS.items():
         start = _next_id(prior.get(name), id_col)
@@ -310,6 +320,7 @@ def numbered_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None =
 def all_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """New rows of all five dimensions, in table order."""
     prior = prior or {}
+    loaded = _placed(loaded)
     dims = numbered_dimensions(loaded, prior)
     dims["dim_cliente"] = dim_customer_rows(loaded, prior.get("dim_cliente"))
     return {name: dims[name] for name in DIMENSION_TABLES}
@@ -342,17 +353,18 @@ def fact_rows(loaded: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     Small dimensions become broadcasts at run time through adaptive execution once their
     real size is known; the product dimension can grow with the data and stays a
-    shuffle join, with skewed products split by the skew-join rule.
+    shuffle join, with skewed products split by the skew-join rule. It comes last, so that
+    the shuffled rows hold ids in place of the other keys.
     """
     d, c, p, m, r = (dims[n] for n in DIMENSION_TABLES)
     return (loaded
             .join(d.select("fecha_id", "fecha"), "fecha")
+            .join(m.select("metodo_pago_id", F.col("metodo_pago").alias("payment_method")), "payment_method")
+            .join(r.select("region_envio_id", F.col("region").alias("shipping_region")), "shipping_region")
             .join(p.select("producto_id", F.col("nombre_producto").alias("product_name"),
                            F.col("categoria").alias("product_category"),
                            F.col("precio_unitario").alias("product_price")),
                   ["product_name", "product_category", "product_price"])
-            .join(m.select("metodo_pago_id", F.col("metodo_pago").alias("payment_method")), "payment_method")
-            .join(r.select("region_envio_id", F.col("region").alias("shipping_region")), "shipping_region")
             .select("order_id", "fecha_id", F.col("customer_id").alias("cliente_id"), "producto_id",
                     "metodo_pago_id", "region_envio_id", F.col("quantity").alias("cantidad"),
                     F.col("order_total").alias("total_orden")))
