@@ -42,10 +42,12 @@ def _profile_days(loaded: DataFrame) -> DataFrame:
     """Each known customer's profile on every date they bought, with the number of its version.
 
     Orders are reduced to one row per customer and date before anything is put in order, so
-    a customer with very many orders has no more rows than there are dates.
+    a customer with very many orders has no more rows than there are dates. Few customers buy
+    twice on a date, so the orders are dealt out first and each task sorts only a small part.
     """
     last = F.max_by(F.struct("customer_gender", "customer_age"), F.struct(*wh.ORD)).alias("profile")
-    days = loaded.where("customer_id != 0").groupBy(F.col("customer_id").alias("cliente_id"), "fecha").agg(last)
+    known = loaded.where("customer_id != 0").select(F.col("customer_id").alias("cliente_id"), "fecha", "customer_gender", "customer_age", *wh.ORD)
+    days = known.repartition("cliente_id", "fecha").groupBy("cliente_id", "fecha").agg(last)
     in_order = Window.partitionBy("cliente_id").orderBy("fecha")
     is_new = F.lag("profile").over(in_order).isNull() | (F.lag("profile").over(in_order) != F.col("profile"))
     return days.withColumn("is_new", is_new).withColumn("version", F.sum(F.col("is_new").cast("int")).over(in_order).cast("int"))
