@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from tests.support import data_dir
+from tests.test_plans import plan_text
 from vitrina import jobs
 from vitrina.sources.csv import csv_records, csv_scan, csv_scan_delimited, read_csv_with_bom, write_csv_with_bom
 from vitrina.sources.csv_file import csv_file_figures, joined_crc32, write_csv_file
@@ -109,3 +110,15 @@ def test_exported_catalog_comes_back_unchanged(spark, scratch):
     assert manifest["productos.csv"] == len(catalog)
     back = jobs.import_catalog_files(spark, os.path.join(scratch, "productos.csv"), "catalog_of_the_export").orderBy("product_id").collect()
     assert [tuple(r)[1:] for r in back] == [tuple(r)[1:] for r in catalog]
+
+
+def test_records_are_not_shuffled_to_number_them(spark, scratch):
+    spark.range(100).selectExpr("id AS n").write.option("header", "true").csv(f"{scratch}/numbers")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        records = csv_records(spark, f"{scratch}/numbers", {"n": "n"})
+        assert "SortMergeJoin" not in plan_text(records)
+        assert sorted(int(r.n) for r in records.collect()) == list(range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
