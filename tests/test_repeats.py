@@ -6,6 +6,7 @@ from tests.test_plans import plan_text
 from tests.test_warehouse import orders
 from vitrina.operators.repeats import possibly_repeated
 from vitrina.plans import warehouse as wh
+from vitrina.session import cut_lineage
 
 
 def test_repeated_keys_are_never_missed(spark):
@@ -25,3 +26,19 @@ def test_orders_sent_once_are_not_shuffled(spark):
     judged = wh.judge(clean)
     assert judged.where("reason is null").count() == 49
     assert [tuple(r) for r in judged.where("reason is not null").select("line_no", "reason").collect()] == [(50, "repeated_key")]
+
+
+def test_only_ids_of_earlier_orders_are_shuffled(spark, monkeypatch):
+    seen = cut_lineage(orders(spark, *[{"order_id": n} for n in range(1, 400)], {"order_id": None}))
+    raw = orders(spark, *[{"order_id": n, "line_no": n} for n in range(399, 800)], {"order_id": None}, {"order_id": 398, "quantity": 77})
+    plans = []
+    monkeypatch.setattr(wh, "cut_lineage", lambda df, *a: plans.append((df.columns, plan_text(df))) or cut_lineage(df, *a))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    try:
+        found = wh.plan_increment(raw, wh.StarState(seen=seen))
+        assert sorted(r.order_id for r in found.distinct.collect()) == [398, *range(400, 800)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    history = [text for columns, text in plans if columns == wh.ORDER_BUSINESS_COLUMNS]
+    assert len(history) == 1 and "hashpartitioning" not in history[0]

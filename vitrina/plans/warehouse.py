@@ -334,9 +334,12 @@ def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrem
     # those ids before it meets the new rows. Rows are compared as exported: a null and a 0
     # are no repeats of one another.
     if state.seen is not None:
+        same_id = F.col("order_id").eqNullSafe(F.col("_id"))
         ids = distinct.select(F.col("order_id").alias("_id")).distinct()
-        # Stored, so that its size is known: the new rows are shuffled only if much of it is left.
-        seen = cut_lineage(state.seen.select(*ORDER_BUSINESS_COLUMNS).join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi"))
+        # Both are stored, so that their sizes are known. Few ids come again in a later load: only
+        # ids are shuffled to find them, and rows only if many are left.
+        shared = cut_lineage(state.seen.select("order_id").join(ids, same_id, "left_semi").distinct().withColumnRenamed("order_id", "_id"))
+        seen = cut_lineage(state.seen.select(*ORDER_BUSINESS_COLUMNS).join(shared, same_id, "left_semi"))
         cond = [distinct[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
         distinct = distinct.join(seen, cond, "left_anti")
     # Loaded rows, the quarantine and the de-duplication state all read the clean rows.
