@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.test_plans import plan_text
 from tests.test_warehouse import orders
+from vitrina.operators import repeats
 from vitrina.operators.repeats import possibly_repeated
 from vitrina.plans import warehouse as wh
 from vitrina.session import cut_lineage
@@ -28,6 +29,14 @@ def test_orders_sent_once_are_not_shuffled(spark):
     assert [tuple(r) for r in judged.where("reason is not null").select("line_no", "reason").collect()] == [(50, "repeated_key")]
 
 
+def test_whole_numbers_are_counted_without_hashing_them(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(repeats, "cut_lineage", lambda df: plans.append(plan_text(df)) or cut_lineage(df))
+    for key, counted in (("id", "id"), ("name", "_hash")):
+        possibly_repeated(spark.range(9).repartition(3).selectExpr("id", "string(id) as name"), key)
+        assert f"hashpartitioning({counted}#" in plans.pop()
+
+
 def test_only_ids_of_earlier_orders_are_shuffled(spark, monkeypatch):
     seen = cut_lineage(orders(spark, *[{"order_id": n} for n in range(1, 400)], {"order_id": None}))
     raw = orders(spark, *[{"order_id": n, "line_no": n} for n in range(399, 800)], {"order_id": None}, {"order_id": 398, "quantity": 77})

@@ -1,6 +1,6 @@
 """Tell rows whose key occurs again from rows that have theirs alone, without shuffling the rows.
 
-The first pass counts the hashes of the keys, without the rows, and marks those that occur
+The first pass counts the keys or their hashes, without the rows, and marks those that occur
 more than once in a Bloom filter whose size follows their number. In the second pass a row
 that the filter does not know has a key of its own; only the others need to be compared. At
 any size about one unique key in a hundred is taken for a repeated one.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vitrina.session import cut_lineage
 
@@ -49,10 +50,12 @@ def bloom_filter(hashes: DataFrame, blocks: int) -> DataFrame:
 def possibly_repeated(rows: DataFrame, key: str, places_each: int = PLACES_EACH, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """``rows`` with ``again``: false only where no other row has the same ``key``. Nulls are equal."""
     hashed = rows.withColumn(_HASH, F.xxhash64(key))
-    repeated = cut_lineage(hashed.groupBy(_HASH).count().where("count > 1").select(_HASH))
+    # Whole numbers are counted as they are: given in sequence, they are half as large in a shuffle as their hashes.
+    counted = key if isinstance(rows.schema[key].dataType, IntegralType) else _HASH
+    repeated = cut_lineage(hashed.groupBy(counted).count().where("count > 1").select(F.xxhash64(key).alias(_HASH) if counted == key else _HASH))
     blocks = 1 << (repeated.count() * places_each // BLOCK_PLACES).bit_length()
     if blocks > most_blocks:
-        known = repeated.select(F.col(_HASH).alias("known"))
+        known = repeated.select(F.col(_HASH).alias("known")).distinct()
         return hashed.join(known, F.col(_HASH) == F.col("known"), "left").select(*rows.columns, F.col("known").isNotNull().alias("again"))
     marked = F.lit(True)
     for place in _places():
