@@ -7,8 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_warehouse import BASE, COLS
+from tests.test_plans import plan_text
+from tests.test_warehouse import BASE, COLS, orders
+from vitrina.plans import warehouse as wh
 from vitrina.sources.tables import STORE_ORDERS_SCHEMA
+from vitrina.streaming import batches
 from vitrina.streaming import orders as order_stream
 from vitrina.streaming.batches import read_or_empty, read_table, span_of, write_once
 
@@ -103,3 +106,30 @@ def test_a_write_that_stopped_half_way_leaves_no_rows(spark, scratch):
     for _ in range(2):  # the batch is replayed, and replayed again after it was committed
         write_once(spark.range(6), scratch, "things", 0)
         assert read_or_empty(spark, scratch, "things", "id BIGINT").count() == 6
+
+
+def test_whole_orders_are_kept_for_later_batches_without_shuffling_them(spark, scratch, monkeypatch):
+    writes = {}
+
+    def spy(df, root, table, batch_id, key=None):
+        writes[table] = key, plan_text(df)
+        write_once(df, root, table, batch_id, key)
+
+    monkeypatch.setattr(batches, "write_once", spy)
+    order_stream.load_batch(orders(spark, *[{"order_id": n} for n in range(1, 50)]), 0, scratch)
+    key, plan = writes["seen"]
+    assert key is None and "hashpartitioning(order_id" not in plan
+
+
+def test_repeats_of_loaded_refused_and_unnumbered_orders_are_dropped_in_later_batches(spark, scratch):
+    first = [{"order_id": 7}, {"order_id": 8, "purchase_date": "no date"}, {"order_id": None}, {"order_id": 90_000}]
+    later = [*first, {"order_id": 0}, {"order_id": 8, "quantity": 3}, {"order_id": 70_000}]
+    rows = [dict(r, source_file=name, line_no=n) for name, part in (("a", first), ("b", later)) for n, r in enumerate(part)]
+    order_stream.load_batch(orders(spark, *rows[:len(first)]), 0, scratch)
+    order_stream.load_batch(orders(spark, *rows[len(first):]), 1, scratch)
+    _, fact, quarantine = order_stream.stream_star(spark, scratch)
+    _, want_fact, want_quarantine, _ = wh.build_star(orders(spark, *rows))
+    assert sorted(fact.collect()) == sorted(want_fact.select(*fact.columns).collect())
+    refused = sorted((r.source_file, r.line_no, r.reason) for r in quarantine.collect())
+    assert refused == sorted((r.source_file, r.line_no, r.reason) for r in want_quarantine.collect())
+    assert refused == [("a", 1, "bad_date"), ("b", 4, "repeated_key")]

@@ -11,7 +11,7 @@ a one-shot load and incremental loads (streaming), given what is already stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -169,6 +169,7 @@ def key_violations(clean: DataFrame) -> DataFrame:
 class StarState:
     """What is already stored: loaded order ids, clean rows seen and the dimensions."""
     seen: DataFrame | None = None          # 12 business columns of every clean row seen
+    seen_ids: DataFrame | None = None      # order_id of the same rows, if it is also kept apart; nulls may be 0 there
     fact_ids: DataFrame | None = None      # order_id of every loaded row
     dims: dict[str, DataFrame] = field(default_factory=dict)
 
@@ -326,24 +327,35 @@ def all_dimensions(loaded: DataFrame, prior: dict[str, DataFrame] | None = None)
     return {name: dims[name] for name in DIMENSION_TABLES}
 
 
-def plan_increment(raw: DataFrame, state: StarState | None = None) -> StarIncrement:
-    """Everything a load of ``raw`` adds to a star that already holds ``state``."""
+def plan_increment(raw: DataFrame, state: StarState | None = None,
+                   store: Callable[[DataFrame], DataFrame] | None = None) -> StarIncrement:
+    """Everything a load of ``raw`` adds to a star that already holds ``state``.
+
+    ``store`` writes the rows without repeats and returns a scan of them, for loads that keep
+    them as the history of later ones.
+    """
     state = state or StarState()
     distinct = distinct_orders(raw)
     # History only matters where it shares an order id with this load, so it is cut down to
     # those ids before it meets the new rows. Rows are compared as exported: a null and a 0
     # are no repeats of one another.
     if state.seen is not None:
-        same_id = F.col("order_id").eqNullSafe(F.col("_id"))
-        ids = distinct.select(F.col("order_id").alias("_id")).distinct()
+        order_id = F.coalesce(F.col("order_id"), F.lit(0).cast("long"))
+        ids = distinct.select(order_id.alias("_id")).distinct()
         # Both are stored, so that their sizes are known. Few ids come again in a later load: only
         # ids are shuffled to find them, and rows only if many are left.
-        shared = cut_lineage(state.seen.select("order_id").join(ids, same_id, "left_semi").distinct().withColumnRenamed("order_id", "_id"))
-        seen = cut_lineage(state.seen.select(*ORDER_BUSINESS_COLUMNS).join(shared, same_id, "left_semi"))
+        known = state.seen if state.seen_ids is None else state.seen_ids
+        shared = cut_lineage(known.select(order_id.alias("_id")).join(ids, "_id", "left_semi").distinct())
+        # Ids are given in sequence, so most stored files lie outside the range of the shared ones and are skipped.
+        first, last = shared.agg(F.min("_id"), F.max("_id")).first()
+        near = F.col("order_id").between(first, last)
+        if first is not None and first <= 0 <= last:
+            near = near | F.col("order_id").isNull()
+        seen = cut_lineage(state.seen.select(*ORDER_BUSINESS_COLUMNS).where(near).join(shared, order_id == F.col("_id"), "left_semi"))
         cond = [distinct[c].eqNullSafe(seen[c]) for c in ORDER_BUSINESS_COLUMNS]
         distinct = distinct.join(seen, cond, "left_anti")
     # Loaded rows, the quarantine and the de-duplication state all read the clean rows.
-    distinct = cut_lineage(distinct)
+    distinct = (store or cut_lineage)(distinct)
     clean = fill_and_parse(distinct)
     # Five dimensions, the fact and the quarantine all read the judged rows: materialise them once.
     loaded, quarantine = split_judged(cut_lineage(judge(clean, state.fact_ids)))

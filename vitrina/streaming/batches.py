@@ -79,6 +79,12 @@ def write_once(df: DataFrame, root: str, table: str, batch_id: int, key: str | N
         raise RuntimeError(f"could not move {attempt} to {path}")
 
 
+def store_once(df: DataFrame, root: str, table: str, batch_id: int) -> DataFrame:
+    """Write ``df`` as :func:`write_once` does and return a scan of what the batch has stored."""
+    write_once(df, root, table, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(partition_path(root, table, batch_id))
+
+
 def write_all_once(tables: Mapping[str, DataFrame], root: str, batch_id: int,
                    keys: Mapping[str, str] | None = None) -> None:
     """Write several tables of a batch side by side, each as :func:`write_once` does.

@@ -9,11 +9,12 @@ row, and new dimension keys get ids after those already given. The final star eq
 one-shot load of all files.
 
 Outputs (folder tables under ``state_root``, partitioned by batch): the five
-dimensions, ``facts_ventas``, ``order_quarantine``, ``seen`` (business rows as exported,
+dimensions, ``facts_ventas``, ``order_quarantine``, ``seen`` (rows without repeats as exported,
 the de-duplication state), ``loaded_sales`` (order id, purchase date and total of every
 loaded row, also the input of the monthly totals stream) and ``arrivals`` (the last file
-name of each batch). The two that later batches are judged against are partitioned by
-order id, so a batch reads only the spans its own ids fall into.
+name of each batch). Loaded and refused rows are partitioned by order id, so a batch finds
+the ids that come again in the spans its own ids fall into. Only for those it looks into
+``seen``, whose rows stay in the order they arrived in and are not shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.plans import warehouse as wh
-from vitrina.sources.tables import ORDER_BUSINESS_COLUMNS, STORE_ORDERS_SCHEMA
+from vitrina.sources.tables import STORE_ORDERS_SCHEMA
 from vitrina.streaming.batches import (SPAN_COL, arriving_files, ensure_folder, read_or_empty, read_table, span_of,
-                                       write_all_once, write_once)
+                                       store_once, write_all_once, write_once)
 
 SEEN_SCHEMA = ("order_id BIGINT, purchase_date STRING, customer_id BIGINT, customer_gender STRING, "
                "customer_age INT, product_name STRING, product_category STRING, "
@@ -51,18 +52,22 @@ def load_batch(batch: DataFrame, batch_id: int, state_root: str, any_order: bool
     latest = read_or_empty(spark, state_root, "arrivals", "last_file STRING", before=batch_id).agg(F.max("last_file")).first()[0]
     if not any_order and first_file and latest and first_file < latest:
         raise LateExport(f"{first_file} arrived after {latest}")
+    loaded = read_table(spark, state_root, "loaded_sales", LOADED_SALES_SCHEMA, before=batch_id, spans=spans)
+    refused = read_table(spark, state_root, "order_quarantine", wh.QUARANTINE_DDL, before=batch_id, spans=spans)
     prior = wh.StarState(
-        seen=read_table(spark, state_root, "seen", SEEN_SCHEMA, before=batch_id, spans=spans),
-        fact_ids=read_table(spark, state_root, "loaded_sales", LOADED_SALES_SCHEMA, before=batch_id, spans=spans),
+        seen=read_table(spark, state_root, "seen", SEEN_SCHEMA, before=batch_id),
+        # Every row seen was either loaded or refused.
+        seen_ids=None if loaded is None or refused is None else loaded.select("order_id").union(refused.select("order_id")),
+        fact_ids=loaded,
         dims={d: read_table(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id)
               for d in wh.DIMENSION_TABLES})
-    inc = wh.plan_increment(batch.select(*STORE_ORDERS_COLUMNS), prior)
+    inc = wh.plan_increment(batch.select(*STORE_ORDERS_COLUMNS), prior,
+                            store=lambda rows: store_once(rows, state_root, "seen", batch_id))
     write_all_once({
         **inc.new_dims,
         "order_quarantine": inc.quarantine,
-        "seen": inc.distinct.select(*ORDER_BUSINESS_COLUMNS),
         "arrivals": spark.createDataFrame([(last_file,)], "last_file STRING"),
-    }, state_root, batch_id, keys={"seen": "order_id"})
+    }, state_root, batch_id, keys={"order_quarantine": "order_id"})
     dims = {d: read_or_empty(spark, state_root, d, DIM_SCHEMAS[d], before=batch_id + 1)
             for d in wh.DIMENSION_TABLES}
     write_all_once({
